@@ -9,10 +9,10 @@ with ``g`` the mean gradient over all training rows. The SVM uses hinge loss
 (r = 0.01; gradient ``-y x`` where ``y (w.x) < 1``, y = 2 label - 1); logistic
 regression uses log loss without penalty (gradient ``(sigmoid(w.x) - label) x``).
 
-Each step is one global aggregation: every model of every group (say both
-regimes of the study) advances in the same pass over the cached training rows,
-so T steps cost T jobs however many models train. The only data that reaches
-the driver per step is one gradient sum per model and position.
+Each step is one pass over the cached training rows in which every model of
+every group (say both regimes of the study) advances, so T steps cost T jobs
+however many models train. The only data that reaches the driver per step is
+one gradient sum per partition, model, group and position.
 """
 
 from __future__ import annotations
@@ -39,6 +39,8 @@ class LinearModel:
 SVM = LinearModel("svm", 0.01)
 LOGISTIC = LinearModel("logistic", 0.0)
 ITERATIONS = 100
+# Training rows one task handles per step before more tasks are used.
+ROWS_PER_TASK = 250_000
 
 
 def _gradient_coefficient(model: LinearModel, margin: Column, label: Column) -> Column:
@@ -65,46 +67,94 @@ def fit_linear(
     ``group`` names a column that tags rows with the training set they belong
     to (``groups`` lists its values); without it all rows form one set.
     Repeated rows count each time. A set without rows keeps zero weights.
+
+    Each step is one pass over the cached rows: ``mapInArrow`` computes every
+    model's partial gradient sums per partition with vectorized numpy (feature
+    arrays are read from Arrow without copying), and the driver adds the
+    per-partition sums in partition order, so a fit is repeatable. Compiling a
+    new SQL expression for every step's weights would cost more than the pass.
     """
-    cols = [F.col(features).alias("x"), F.col(label).cast("double").alias("y")]
+    import numpy as np
+
+    def partial_gradients(batches, weights):
+        # Gradient sums of every (group, model) over one partition's Arrow batches;
+        # nested so that it ships with the task and executors need no package.
+        import numpy as np
+        import pyarrow as pa
+
+        n_groups, n_models, _ = weights.shape
+        total = np.zeros((n_groups, n_models, size))
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            xs = batch.column("x")
+            flat = xs.flatten().to_numpy(zero_copy_only=False)
+            if len(flat) != batch.num_rows * size:
+                raise ValueError(f"every feature vector must hold {size} values")
+            x = flat.reshape(batch.num_rows, size)
+            y = batch.column("y").to_numpy(zero_copy_only=False)
+            g = batch.column("g").to_numpy(zero_copy_only=False)
+            for i in range(n_groups):
+                member = g == i
+                if not member.any():
+                    continue
+                xi, yi = x[member], y[member]
+                for j, kind in enumerate(kinds):
+                    margin = xi @ weights[i, j]
+                    if kind == "svm":
+                        sign = 2.0 * yi - 1.0
+                        coef = np.where(sign * margin < 1.0, -sign, 0.0)
+                    else:
+                        coef = 1.0 / (1.0 + np.exp(-margin)) - yi
+                    total[i, j] += coef @ xi
+        yield pa.RecordBatch.from_pylist([{"s": total.ravel().tolist()}])
+
+    spark = train.sparkSession
+    groups = list(groups)
+    tag = F.lit(0)
     if group is not None:
-        cols.append(F.col(group).alias("g"))
-    rows = train.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+        tag = F.lit(-1)
+        for i, g in enumerate(groups):
+            tag = F.when(F.col(group) == F.lit(g), F.lit(i)).otherwise(tag)
+    rows = (
+        train.select(
+            F.col(features).alias("x"), F.col(label).cast("double").alias("y"), tag.cast("int").alias("g")
+        )
+        .where(F.col("g") >= 0)
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    cached = rows
     try:
-        keys = [(g, m) for g in groups for m in models]
-        weights = {(g, m.kind): [0.0] * size for g, m in keys}
-        x = F.col("x")
-        counts = []
-        for g in groups:
-            member = F.lit(True) if g is None else (F.col("g") == F.lit(g))
-            counts.append(F.count(F.when(member, F.lit(1))).alias(f"n_{len(counts)}"))
-        n_row = rows.agg(*counts).collect()[0]
-        n_by_group = {g: int(n_row[i]) for i, g in enumerate(groups)}
+        counts = {int(r["g"]): int(r["n"]) for r in rows.groupBy("g").agg(F.count(F.lit(1)).alias("n")).collect()}
+        n = np.array([counts.get(i, 0) for i in range(len(groups))], dtype=np.float64)
+        # Enough tasks to share the rows, no more: every step pays a fixed cost per task.
+        slots = max(1, spark.sparkContext.defaultParallelism)
+        wanted = int(min(slots, max(1, math.ceil(n.sum() / ROWS_PER_TASK))))
+        if rows.rdd.getNumPartitions() > wanted:
+            rows = rows.coalesce(wanted)
+        kinds = [m.kind for m in models]
+        regs = np.array([m.reg for m in models])
+        w = np.zeros((len(groups), len(models), size))
+        active = n > 0
         for t in range(1, iterations + 1):
-            aggs = []
-            for j, (g, m) in enumerate(keys):
-                if n_by_group[g] == 0:
-                    continue
-                member = F.lit(True) if g is None else (F.col("g") == F.lit(g))
-                coef = _gradient_coefficient(m, dot(x, weights[(g, m.kind)]), F.col("y"))
-                for k in range(size):
-                    aggs.append(F.sum(F.when(member, coef * x.getItem(k))).alias(f"s{j}_{k}"))
-            if not aggs:
-                break
-            sums = rows.agg(*aggs).collect()[0]
+            current = w.copy()
+
+            def step_sums(batches, current=current):
+                return partial_gradients(batches, current)
+
+            parts = rows.mapInArrow(step_sums, "s array<double>").collect()
+            total = np.zeros_like(w)
+            for part in parts:
+                total += np.array(part["s"]).reshape(w.shape)
             step = 1.0 / math.sqrt(t)
-            for j, (g, m) in enumerate(keys):
-                n = n_by_group[g]
-                if n == 0:
-                    continue
-                w = weights[(g, m.kind)]
-                shrink = 1.0 - m.reg * step
-                weights[(g, m.kind)] = [
-                    w[k] * shrink - ((sums[f"s{j}_{k}"] or 0.0) / n) * step for k in range(size)
-                ]
-        return weights
+            mean = np.divide(total, n[:, None, None], out=np.zeros_like(total), where=n[:, None, None] > 0)
+            updated = w * (1.0 - regs[None, :, None] * step) - mean * step
+            w = np.where(active[:, None, None], updated, w)
+        return {
+            (g, m.kind): [float(v) for v in w[i, j]] for i, g in enumerate(groups) for j, m in enumerate(models)
+        }
     finally:
-        rows.unpersist()
+        cached.unpersist()
 
 
 def linear_score(model: LinearModel, weights: Sequence[float], features: str = "features") -> Column:

@@ -54,6 +54,7 @@ def sample_with_replacement(
     key: str = "patient_id",
     label: str = "label",
     draws: int | None = None,
+    sizes: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Draw as many negatives as there are positives, with replacement, repeatably.
 
@@ -64,7 +65,7 @@ def sample_with_replacement(
     nothing passes through the driver but the two class sizes. Returns
     ``draw_id`` and the drawn rows; empty when either class is empty.
     """
-    positives, negatives = _positive_negative_sizes(examples, label)
+    positives, negatives = sizes if sizes is not None else _positive_negative_sizes(examples, label)
     n_draws = positives if draws is None else draws
     spark = examples.sparkSession
     negative_rows = filter_by_class(examples, 0.0, label)
@@ -90,8 +91,8 @@ def balance_classes(
     and test -- the study's own leak, kept here and avoided by the leak-free
     report.
     """
-    drawn = sample_with_replacement(examples, seed, key, label)
     positives, negatives = _positive_negative_sizes(examples, label)
+    drawn = sample_with_replacement(examples, seed, key, label, sizes=(positives, negatives))
     if negatives == 0:
         return drawn
     pos = filter_by_class(examples, 1.0, label).select(

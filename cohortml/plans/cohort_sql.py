@@ -167,3 +167,15 @@ FROM ({curve_areas_sql(_SEVERITY_SOURCE, 'score_name')}) a
 JOIN (SELECT score_name, count(*) AS patients, count(*) FILTER (WHERE label = 1.0) AS deaths
       FROM ({_SEVERITY_SOURCE}) x GROUP BY score_name) s USING (score_name)
 """
+
+# The stay export read back from its CSV stand-in: every column text, NULL as ''.
+CSV_TABLE_SQL = """
+SELECT coalesce(icustay_id, '') AS icustay_id, coalesce(subject_id, '') AS subject_id,
+       coalesce(gender, '') AS gender, coalesce(hospital_expire_flg, '') AS hospital_expire_flg,
+       coalesce(icustay_intime, '') AS icustay_intime, coalesce(icustay_outtime, '') AS icustay_outtime,
+       coalesce(icustay_admit_age, '') AS icustay_admit_age, coalesce(sapsi_first, '') AS sapsi_first,
+       coalesce(sapsi_min, '') AS sapsi_min, coalesce(sapsi_max, '') AS sapsi_max,
+       coalesce(sofa_first, '') AS sofa_first, coalesce(sofa_min, '') AS sofa_min,
+       coalesce(sofa_max, '') AS sofa_max
+FROM icu_stays
+"""

@@ -67,3 +67,10 @@ PATIENT_NOTE_TERM_VECTORS_SQL = _vectors(
     "patient_id",
     "cnt",
 )
+
+# Per-term occurrences and documents, the state the streaming term counts keep.
+TERM_FREQUENCIES_SQL = f"""
+SELECT term, CAST(sum(cnt) AS BIGINT) AS occurrences, count(*) AS documents
+FROM ({_DOC_TERMS}) d GROUP BY term
+"""
+STREAM_NOTE_TERM_COUNTS_SQL = TERM_FREQUENCIES_SQL

@@ -24,6 +24,7 @@ from cohortml.operators.cohort import cohort
 from cohortml.operators.linear import LOGISTIC, SVM, fit_linear, linear_score
 from cohortml.operators.metrics import curve_areas
 from cohortml.plans._io import write_table
+from cohortml.session import materialize
 from cohortml.sources.tables import raw_stays
 
 REGIMES = ("imbalanced", "balanced")
@@ -32,7 +33,9 @@ SIZE = len(feat.FEATURE_NAMES)
 
 
 def _labeled(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feat.standardized_cohort_vectors(cohort(raw_stays(spark, tables_dir)))
+    # Written once: the split, the draw, training and scoring all read it, and
+    # a lost executor then recomputes from the written copy, not from raw text.
+    return materialize(feat.standardized_cohort_vectors(cohort(raw_stays(spark, tables_dir))))
 
 
 def study_sets(labeled: DataFrame) -> DataFrame:
@@ -145,7 +148,7 @@ def leak_free_linear_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     its own training rows and applied to its train and test rows.
     """
     vectors = feat.cohort_vectors(cohort(raw_stays(spark, tables_dir)))
-    tagged = sampling.train_test_split(vectors).persist(StorageLevel.MEMORY_AND_DISK)
+    tagged = materialize(sampling.train_test_split(vectors))
     train = tagged.where(F.col("part") == "train").drop("part")
     test = tagged.where(F.col("part") == "test").drop("part")
     balanced_train = sampling.balance_classes(train).drop("draw_id")

@@ -39,6 +39,11 @@ def _path(tables_dir: str, name: str, ext: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.{ext}"
 
 
+def table_path(tables_dir: str, name: str) -> str:
+    """The Parquet path of table ``name`` in ``tables_dir``."""
+    return _path(tables_dir, name, "parquet")
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``tables_dir`` (Parquet)."""
     return spark.read.parquet(_path(tables_dir, name, "parquet"))
