@@ -5,15 +5,16 @@ its leaf predicts, and the forest predicts 1 when more than half the trees do
 (ties go to 0). Spark ML's own ``prediction`` averages leaf probabilities
 instead, so the votes are counted here: ``leafCol`` gives each row's leaf in
 every tree, and each tree's leaf classes (read from the model description,
-leaves numbered left to right) become one constant lookup array. The count is
-a higher-order-function expression, so scoring stays in the JVM.
+leaves numbered left to right) become one lookup table.
 """
 
 from __future__ import annotations
 
-import json
 import re
 
+import numpy as np
+import pandas as pd
+
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
@@ -87,13 +88,29 @@ def score_forest(
     key: str = "patient_id",
     features: str = "features",
 ) -> DataFrame:
-    """``(key, score, probability, label)``: hard majority vote and mean leaf probability."""
+    """``(key, score, probability, label)``: hard majority vote and mean leaf probability.
+
+    Votes are counted by a pandas UDF over Arrow batches of leaf indices: one
+    vectorized table lookup per batch, with the leaf classes (a few values per
+    tree) shipped in the closure.
+    """
     classes = leaf_classes(model)
     offsets, flat = [], []
     for tree in classes:
         offsets.append(len(flat))
         flat.extend(1.0 if c >= 0.5 else 0.0 for c in tree)
     n_trees = len(classes)
+    flat_arr = np.array(flat, dtype=np.float64)
+    offsets_arr = np.array(offsets, dtype=np.int64)
+
+    @F.pandas_udf("double")
+    def majority_vote(leaves: pd.Series) -> pd.Series:
+        if len(leaves) == 0:
+            return pd.Series([], dtype="float64")
+        idx = np.stack(leaves.to_numpy()).astype(np.int64) + offsets_arr[None, :]
+        votes = flat_arr[idx].sum(axis=1)
+        return pd.Series(np.where(votes * 2 > n_trees, 1.0, 0.0))
+
     data = examples.select(
         F.col(key), F.col("label").cast("double").alias("label"), array_to_vector(F.col(features)).alias("_x")
     )
@@ -101,20 +118,9 @@ def score_forest(
     model.setFeaturesCol("_x").setLeafCol("_leaf").setProbabilityCol("_prob")
     model.setPredictionCol("_pred").setRawPredictionCol("_raw")
     scored = model.transform(data)
-    flat_lit = F.from_json(F.lit(json.dumps(flat)), "array<double>")
-    offsets_lit = F.from_json(F.lit(json.dumps(offsets)), "array<int>")
-    leaves = vector_to_array(F.col("_leaf"))
-    votes = F.aggregate(
-        F.transform(
-            F.sequence(F.lit(0), F.lit(n_trees - 1)),
-            lambda t: F.element_at(flat_lit, F.element_at(offsets_lit, t + 1) + leaves[t].cast("int") + 1),
-        ),
-        F.lit(0.0),
-        lambda acc, v: acc + v,
-    )
     return scored.select(
         F.col(key),
-        F.when(votes * 2 > F.lit(float(n_trees)), F.lit(1.0)).otherwise(F.lit(0.0)).alias("score"),
+        majority_vote(vector_to_array(F.col("_leaf"))).alias("score"),
         vector_to_array(F.col("_prob"))[1].alias("probability"),
         F.col("label"),
     )
