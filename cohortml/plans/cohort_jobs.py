@@ -235,3 +235,55 @@ __all__ = [
     "severity_score_discrimination",
     "stays_typed_ingest",
 ]
+
+
+def cohort_stay_length(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ICU length of stay, in hours, of cohort stays by outcome label.
+
+    Per label: stays, mean, minimum and maximum hours, and an approximate
+    median (a bounded-memory quantile sketch, so no outcome group is ever
+    gathered in one task).
+    """
+    c = cohort(raw_stays(spark, tables_dir))
+    # Wall-clock difference of the zone-less times; no session time zone is involved.
+    hours = F.timestamp_diff("SECOND", F.col("intime"), F.col("outtime")) / F.lit(3600.0)
+    return (
+        c.select(outcome_label("expire_flag").alias("label"), hours.alias("hours"))
+        .groupBy("label")
+        .agg(
+            F.count(F.lit(1)).alias("stays"),
+            F.avg("hours").alias("mean_hours"),
+            F.min("hours").alias("min_hours"),
+            F.max("hours").alias("max_hours"),
+            F.percentile_approx("hours", 0.5, 10000).alias("approx_median_hours"),
+        )
+    )
+
+
+def note_patient_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many kept notes, and how many patients with notes, have no cohort stay.
+
+    Notes are first reduced to one row per patient (partial aggregation, so a
+    patient with a tenth of all notes is split over tasks), and only that
+    table is joined to the cohort's patients.
+    """
+    per_patient = (
+        kept_notes(raw_notes(spark, tables_dir))
+        .groupBy(F.coalesce(F.col("subject_id"), F.lit("")).alias("patient_id"))
+        .agg(F.count(F.lit(1)).alias("notes"))
+    )
+    in_cohort = cohort(raw_stays(spark, tables_dir)).select("patient_id", F.lit(True).alias("_stay"))
+    linked = per_patient.join(in_cohort, "patient_id", "left")
+    unlinked = F.col("_stay").isNull()
+    return linked.agg(
+        F.sum("notes").alias("notes"),
+        F.coalesce(F.sum(F.when(unlinked, F.col("notes"))), F.lit(0)).cast("long").alias("notes_without_stay"),
+        F.count(F.lit(1)).alias("patients"),
+        F.count(F.when(unlinked, F.lit(1))).alias("patients_without_stay"),
+    ).select(
+        "notes",
+        "notes_without_stay",
+        (F.col("notes_without_stay") / F.col("notes")).alias("notes_without_stay_share"),
+        "patients",
+        "patients_without_stay",
+    )

@@ -179,3 +179,22 @@ SELECT coalesce(icustay_id, '') AS icustay_id, coalesce(subject_id, '') AS subje
        coalesce(sofa_max, '') AS sofa_max
 FROM icu_stays
 """
+
+COHORT_STAY_LENGTH_EXACT_SQL = f"""
+SELECT CASE WHEN expire_flag = 'Y' THEN 1.0 ELSE 0.0 END AS label, count(*) AS stays,
+       avg(epoch(outtime) - epoch(intime)) / 3600.0 AS mean_hours,
+       min(epoch(outtime) - epoch(intime)) / 3600.0 AS min_hours,
+       max(epoch(outtime) - epoch(intime)) / 3600.0 AS max_hours
+FROM ({COHORT_SQL}) c GROUP BY 1
+"""
+
+NOTE_PATIENT_LINKS_SQL = f"""
+WITH p AS (SELECT coalesce(subject_id, '') AS patient_id, count(*) AS notes
+           FROM note_events WHERE text IS NOT NULL AND text <> '' GROUP BY 1),
+     l AS (SELECT p.*, c.patient_id IS NULL AS unlinked FROM p LEFT JOIN ({COHORT_SQL}) c USING (patient_id))
+SELECT CAST(sum(notes) AS BIGINT) AS notes,
+       CAST(coalesce(sum(notes) FILTER (WHERE unlinked), 0) AS BIGINT) AS notes_without_stay,
+       coalesce(sum(notes) FILTER (WHERE unlinked), 0) / sum(notes) AS notes_without_stay_share,
+       count(*) AS patients, count(*) FILTER (WHERE unlinked) AS patients_without_stay
+FROM l
+"""

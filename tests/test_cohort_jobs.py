@@ -32,3 +32,14 @@ def test_job_matches_reference_sql(spark, sf01, name, job, query):
 def test_cohort_size_is_one_row_per_patient(spark, sf01):
     c = jobs.latest_stay_job(spark, sf01)
     assert c.count() == c.select("patient_id").distinct().count()
+
+
+def test_note_patient_links(spark, sf01):
+    assert_same(jobs.note_patient_links(spark, sf01), duckdb_rows(sf01, sql.NOTE_PATIENT_LINKS_SQL))
+
+
+def test_cohort_stay_length(spark, sf01):
+    got = jobs.cohort_stay_length(spark, sf01).drop("approx_median_hours")
+    assert_same(got, duckdb_rows(sf01, sql.COHORT_STAY_LENGTH_EXACT_SQL))
+    medians = jobs.cohort_stay_length(spark, sf01).collect()
+    assert all(r["min_hours"] <= r["approx_median_hours"] <= r["max_hours"] for r in medians)
