@@ -62,7 +62,11 @@ def strict_decimal(c: Column | str, column_name: str) -> Column:
 
 
 def _lenient_time(c: Column, pattern: str, n_fields: int, column_name: str) -> Column:
-    fields = [F.regexp_extract(c, pattern, i + 1).try_cast("int") for i in range(n_fields)]
+    # One regex match finds the leading fields; splitting that prefix on its
+    # separators yields all of them without matching again per field.
+    prefix = F.regexp_extract(c, pattern, 0)
+    parts = F.split(prefix, "[^0-9]+")
+    fields = [parts.getItem(i).try_cast("int") for i in range(n_fields)]
     if n_fields == 5:
         fields.append(F.lit(0))
     year, month, day, hour, minute, second = fields
@@ -72,8 +76,8 @@ def _lenient_time(c: Column, pattern: str, n_fields: int, column_name: str) -> C
     value = origin + F.make_interval(
         F.lit(0), month - 1, F.lit(0), day - 1, hour, minute, second
     )
-    unreadable = year.isNull()
-    for f in (month, day, hour, minute):
+    unreadable = prefix == F.lit("")
+    for f in fields[:n_fields]:
         unreadable = unreadable | f.isNull()
     return F.when(unreadable, _fail(column_name, "time")).otherwise(value)
 
