@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortml.functions.encoding import gender_code, outcome_label
-from cohortml.functions.parsing import MISSING_SCORE, decimal_or_marker, text_or_empty
+from cohortml.functions.parsing import (
+    MISSING_SCORE,
+    decimal_or_marker,
+    lenient_chart_time,
+    lenient_stay_time,
+    strict_decimal,
+    text_or_empty,
+)
 from cohortml.operators import features as feat
 from cohortml.operators.cleaning import (
     SCORE_COLUMNS,
@@ -220,6 +227,15 @@ def approx_distinct_patients(spark: SparkSession, tables_dir: str, rsd: float =
 
 __all__ = [
     "approx_distinct_patients",
+    "cast_age_strict",
+    "coerce_scores",
+    "cohort_stay_length",
+    "distinct_patients",
+    "filter_nonempty_notes",
+    "note_patient_links",
+    "parse_note_times",
+    "parse_stay_times",
+    "row_counts",
     "cohort_counts",
     "cohort_feature_stats",
     "cohort_labeled_vectors",
@@ -287,3 +303,51 @@ def note_patient_links(spark: SparkSession, tables_dir: str) -> DataFrame:
         "patients",
         "patients_without_stay",
     )
+
+
+def filter_nonempty_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw notes whose text is neither NULL nor ''; whitespace-only text stays."""
+    return kept_notes(raw_notes(spark, tables_dir))
+
+
+def coerce_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stay's six severity scores as doubles, unreadable text as the missing marker."""
+    raw = raw_stays(spark, tables_dir)
+    return raw.select(
+        text_or_empty("icustay_id").alias("stay_id"), *[decimal_or_marker(c).alias(c) for c in SCORE_COLUMNS]
+    )
+
+
+def cast_age_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stay's age as a double; an unreadable age fails the job naming the column."""
+    raw = raw_stays(spark, tables_dir)
+    return raw.select(
+        text_or_empty("icustay_id").alias("stay_id"),
+        strict_decimal("icustay_admit_age", "icustay_admit_age").alias("age"),
+    )
+
+
+def parse_stay_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stay's admission and discharge times, read leniently; unreadable times fail the job."""
+    raw = raw_stays(spark, tables_dir)
+    return raw.select(
+        text_or_empty("icustay_id").alias("stay_id"),
+        lenient_stay_time("icustay_intime", "icustay_intime").alias("intime"),
+        lenient_stay_time("icustay_outtime", "icustay_outtime").alias("outtime"),
+    )
+
+
+def parse_note_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chart times of kept notes, read leniently; an unreadable one fails the job."""
+    notes = kept_notes(raw_notes(spark, tables_dir))
+    return notes.select("note_id", lenient_chart_time("charttime", "charttime").alias("charttime"))
+
+
+def row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept notes and cohort stays."""
+    return cohort_counts(spark, tables_dir).select("notes", "stays")
+
+
+def distinct_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct patients among kept notes and in the cohort."""
+    return cohort_counts(spark, tables_dir).select("note_patients", "stay_patients")

@@ -198,3 +198,26 @@ SELECT CAST(sum(notes) AS BIGINT) AS notes,
        count(*) AS patients, count(*) FILTER (WHERE unlinked) AS patients_without_stay
 FROM l
 """
+
+FILTER_NONEMPTY_NOTES_SQL = """
+SELECT note_id, subject_id, hadm_id, charttime, text FROM note_events WHERE text IS NOT NULL AND text <> ''
+"""
+
+COERCE_SCORES_SQL = f"""
+SELECT coalesce(icustay_id, '') AS stay_id, {', '.join(_score(c) for c in _SCORES)} FROM icu_stays
+"""
+
+CAST_AGE_STRICT_SQL = f"""
+SELECT stay_id, age FROM ({TYPED_STAYS_SQL}) t
+"""
+
+PARSE_STAY_TIMES_SQL = f"""
+SELECT stay_id, intime, outtime FROM ({TYPED_STAYS_SQL}) t
+"""
+
+PARSE_NOTE_TIMES_SQL = f"""
+SELECT note_id, charttime FROM ({TYPED_NOTES_SQL}) t
+"""
+
+ROW_COUNTS_SQL = f"SELECT notes, stays FROM ({COHORT_COUNTS_SQL}) c"
+DISTINCT_PATIENTS_SQL = f"SELECT note_patients, stay_patients FROM ({COHORT_COUNTS_SQL}) c"

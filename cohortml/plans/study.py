@@ -38,12 +38,13 @@ def _labeled(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(feat.standardized_cohort_vectors(cohort(raw_stays(spark, tables_dir))))
 
 
-def study_sets(labeled: DataFrame) -> DataFrame:
-    """Both regimes' rows tagged ``regime`` and ``part``.
+def study_sets(labeled: DataFrame, regimes=REGIMES) -> DataFrame:
+    """The regimes' rows tagged ``regime`` and ``part``.
 
     Columns: regime, part, patient_id, draw_id, label, features. Imbalanced
     rows have draw_id NULL.
     """
+    parts = []
     imbalanced = sampling.train_test_split(labeled).select(
         F.lit("imbalanced").alias("regime"),
         "part",
@@ -52,19 +53,26 @@ def study_sets(labeled: DataFrame) -> DataFrame:
         "label",
         "features",
     )
-    balanced = sampling.train_test_split(
-        sampling.balance_classes(labeled), key=sampling.draw_key()
-    ).select(F.lit("balanced").alias("regime"), "part", "patient_id", "draw_id", "label", "features")
-    return imbalanced.unionByName(balanced)
-
-
-def _linear_rows(sets: DataFrame) -> tuple[DataFrame, dict]:
+    if "imbalanced" in regimes:
+        parts.append(imbalanced)
+    if "balanced" in regimes:
+        balanced = sampling.train_test_split(
+            sampling.balance_classes(labeled), key=sampling.draw_key()
+        ).select(F.lit("balanced").alias("regime"), "part", "patient_id", "draw_id", "label", "features")
+        parts.append(balanced)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _linear_rows(sets: DataFrame, regimes=REGIMES) -> tuple[DataFrame, dict]:
     train = sets.where(F.col("part") == "train")
-    weights = fit_linear(train, LINEAR_MODELS, size=SIZE, group="regime", groups=REGIMES)
+    weights = fit_linear(train, LINEAR_MODELS, size=SIZE, group="regime", groups=regimes)
     test = sets.where(F.col("part") == "test")
     scored = None
     for m in LINEAR_MODELS:
-        for regime in REGIMES:
+        for regime in regimes:
             part = test.where(F.col("regime") == regime).select(
                 "regime",
                 F.lit(m.kind).alias("model"),
@@ -75,9 +83,9 @@ def _linear_rows(sets: DataFrame) -> tuple[DataFrame, dict]:
     return scored, weights
 
 
-def _forest_rows(sets: DataFrame) -> DataFrame:
+def _forest_rows(sets: DataFrame, regimes=REGIMES) -> DataFrame:
     scored = None
-    for regime in REGIMES:
+    for regime in regimes:
         rows = sets.where(F.col("regime") == regime)
         train = rows.where(F.col("part") == "train")
         test = rows.where(F.col("part") == "test")
@@ -91,8 +99,10 @@ def _forest_rows(sets: DataFrame) -> DataFrame:
     return scored
 
 
-def _report(spark: SparkSession, scores: DataFrame, models: list[str], weights: dict | None = None) -> DataFrame:
-    keys = [(r, m) for r in REGIMES for m in models]
+def _report(
+    spark: SparkSession, scores: DataFrame, models: list[str], weights: dict | None = None, regimes=REGIMES
+) -> DataFrame:
+    keys = [(r, m) for r in regimes for m in models]
     frame = spark.createDataFrame(keys, "regime string, model string")
     areas = curve_areas(scores, by=("regime", "model"))
     report = frame.join(areas, ["regime", "model"], "left")
@@ -129,6 +139,25 @@ def mortality_model_report(spark: SparkSession, tables_dir: str, output: str | N
         sets.unpersist()
 
 
+def _experiment(spark: SparkSession, tables_dir: str, regime: str) -> DataFrame:
+    regimes = (regime,)
+    sets = study_sets(_labeled(spark, tables_dir), regimes).persist(StorageLevel.MEMORY_AND_DISK)
+    linear_scores, _ = _linear_rows(sets, regimes)
+    forest_scores = _forest_rows(sets, regimes)
+    scores = linear_scores if forest_scores is None else linear_scores.unionByName(forest_scores)
+    return _report(spark, scores, [m.kind for m in LINEAR_MODELS] + ["forest"], regimes=regimes)
+
+
+def experiment_imbalanced(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three models on one split at the natural class ratio (three rows)."""
+    return _experiment(spark, tables_dir, "imbalanced")
+
+
+def experiment_balanced(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three models after 1:1 balancing by drawn survivors; the test part is balanced too."""
+    return _experiment(spark, tables_dir, "balanced")
+
+
 def split_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, deaths and distinct patients of each (regime, part)."""
     sets = study_sets(_labeled(spark, tables_dir))
