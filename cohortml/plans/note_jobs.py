@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortml.operators import text
 from cohortml.plans._io import write_table
+from cohortml.session import materialize
 from cohortml.sources.tables import raw_notes
 
 
@@ -18,7 +18,8 @@ class _Corpus:
         docs = text.note_documents(raw_notes(spark, tables_dir))
         extra = ("patient_id",) if by_patient else ()
         self.extra = extra
-        self.doc_terms = text.document_term_counts(docs, extra).persist(StorageLevel.MEMORY_AND_DISK)
+        # Written once and read by the vocabulary, the counts and the sizes.
+        self.doc_terms = materialize(text.document_term_counts(docs, extra))
         self.frequencies = text.term_frequencies(self.doc_terms)
         self._index = None
 

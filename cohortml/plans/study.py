@@ -141,7 +141,7 @@ def mortality_model_report(spark: SparkSession, tables_dir: str, output: str | N
 
 def _experiment(spark: SparkSession, tables_dir: str, regime: str) -> DataFrame:
     regimes = (regime,)
-    sets = study_sets(_labeled(spark, tables_dir), regimes).persist(StorageLevel.MEMORY_AND_DISK)
+    sets = materialize(study_sets(_labeled(spark, tables_dir), regimes))
     linear_scores, _ = _linear_rows(sets, regimes)
     forest_scores = _forest_rows(sets, regimes)
     scores = linear_scores if forest_scores is None else linear_scores.unionByName(forest_scores)
