@@ -155,12 +155,17 @@ def join_labels(labels: DataFrame, vectors: DataFrame, key: str = "patient_id")
     return labels.select(key, "label").join(vectors.select(key, "features"), key, "inner")
 
 
-def standardized_cohort_vectors(cohort: DataFrame) -> DataFrame:
+def standardized_cohort_vectors(cohort: DataFrame, keep=None) -> DataFrame:
     """Cohort to labelled vectors standardized over the whole cohort.
 
     The statistics are fitted on every cohort row before any split, as the
-    study does; a held-out row therefore influences its own scaling.
+    study does; a held-out row therefore influences its own scaling. ``keep``
+    (for example :func:`cohortml.session.materialize`) may store the unscaled
+    vectors once, so the fit and the transform read them instead of
+    computing the cohort twice.
     """
     vectors = cohort_vectors(cohort)
+    if keep is not None:
+        vectors = keep(vectors)
     stats = scaler_fit(vectors, size=len(COHORT_FEATURES))
     return scaler_transform(vectors, stats)

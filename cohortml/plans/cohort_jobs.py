@@ -27,6 +27,7 @@ from cohortml.operators.cleaning import (
 from cohortml.operators.cohort import cohort, latest_stay
 from cohortml.operators.metrics import curve_areas
 from cohortml.plans._io import write_table
+from cohortml.session import materialize
 from cohortml.sources.tables import raw_notes, raw_stays
 
 
@@ -82,7 +83,7 @@ def encode_label(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cohort_labeled_vectors(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """One labelled, standardized eight-value vector per cohort patient, written as a table."""
-    labeled = feat.standardized_cohort_vectors(cohort(raw_stays(spark, tables_dir)))
+    labeled = feat.standardized_cohort_vectors(cohort(raw_stays(spark, tables_dir)), keep=materialize)
     return write_table(spark, labeled, "cohort_labeled_vectors", output)
 
 

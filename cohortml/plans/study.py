@@ -33,9 +33,10 @@ SIZE = len(feat.FEATURE_NAMES)
 
 
 def _labeled(spark: SparkSession, tables_dir: str) -> DataFrame:
-    # Written once: the split, the draw, training and scoring all read it, and
-    # a lost executor then recomputes from the written copy, not from raw text.
-    return materialize(feat.standardized_cohort_vectors(cohort(raw_stays(spark, tables_dir))))
+    # The unscaled vectors are written once: the scaler fit, the split, the
+    # draw, training and scoring all read them, and a lost executor then
+    # recomputes from the written copy, not from raw text.
+    return feat.standardized_cohort_vectors(cohort(raw_stays(spark, tables_dir)), keep=materialize)
 
 
 def study_sets(labeled: DataFrame, regimes=REGIMES) -> DataFrame:
