@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortml.functions.encoding import gender_code, outcome_label
@@ -66,8 +66,6 @@ def feature_dictionary(tuples: DataFrame) -> DataFrame:
     names = tuples.select("feature").distinct()
     # The dictionary has one row per distinct name, far fewer than the tuples;
     # a global rank over it runs in one small task.
-    from pyspark.sql import Window
-
     w = Window.orderBy(F.col("feature"))
     return names.select("feature", (F.row_number().over(w) - 1).cast("int").alias("position"))
 

@@ -59,11 +59,13 @@ def sample_with_replacement(
     """Draw as many negatives as there are positives, with replacement, repeatably.
 
     Negatives are numbered 0..N-1 by ``key`` in code-point order (a distributed
-    global rank); draw ``i`` takes the negative numbered ``h(i) mod N`` with
-    ``h(i)`` the first 15 hex digits of ``md5('<seed>:draw:<i>')``. The draws
-    are generated by ``spark.range`` and matched to ranks by an equi-join, so
-    nothing passes through the driver but the two class sizes. Returns
-    ``draw_id`` and the drawn rows; empty when either class is empty.
+    global rank over the keys alone, which must be unique among negatives);
+    draw ``i`` takes the negative numbered ``h(i) mod N`` with ``h(i)`` the
+    first 15 hex digits of ``md5('<seed>:draw:<i>')``. The draws are generated
+    by ``spark.range``, matched to ranked keys by an equi-join and only then
+    joined to the full rows by key, so the ranking moves keys, not feature
+    vectors, and nothing passes through the driver but the two class sizes.
+    Returns ``draw_id`` and the drawn rows; empty when either class is empty.
     """
     positives, negatives = sizes if sizes is not None else _positive_negative_sizes(examples, label)
     n_draws = positives if draws is None else draws
@@ -72,12 +74,13 @@ def sample_with_replacement(
     columns = [c for c in examples.columns]
     if n_draws == 0 or negatives == 0:
         return negative_rows.limit(0).select(F.lit(0).cast("bigint").alias("draw_id"), *columns)
-    ranked = global_rank(negative_rows, [F.col(key)], name="_rank")
+    ranked = global_rank(negative_rows.select(key), [F.col(key)], name="_rank")
     picks = spark.range(n_draws).select(
         F.col("id").alias("draw_id"),
         F.pmod(draw_number(F.col("id"), seed), F.lit(negatives)).alias("_rank"),
     )
-    drawn = picks.join(ranked, "_rank", "inner")
+    chosen = picks.join(ranked, "_rank", "inner").select("draw_id", key)
+    drawn = chosen.join(negative_rows, key, "inner")
     return drawn.select("draw_id", *columns)
 
 

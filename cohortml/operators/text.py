@@ -14,7 +14,7 @@ execution turns into a broadcast when the measured vocabulary is small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortml.operators.cleaning import kept_notes
@@ -34,7 +34,7 @@ def note_documents(raw_notes: DataFrame) -> DataFrame:
     return docs.dropDuplicates(["doc_id"])
 
 
-def terms_of(text) -> "F.Column":
+def terms_of(text: Column) -> Column:
     """The array of lower-cased terms of a text column."""
     return F.regexp_extract_all(F.lower(text), F.lit(TERM_PATTERN), 0)
 
