@@ -34,12 +34,21 @@ def train_forest(
     seed: int = SEED,
     features: str = "features",
     label: str = "label",
+    key: str | None = "patient_id",
+    num_partitions: int | None = None,
 ) -> RandomForestClassificationModel:
     """Fit a Gini forest, square-root feature subsets per node, all features continuous.
 
-    Bootstrap samples follow the seed and the partitioning, so a forest is
-    repeatable only on the same partitioned input.
+    Bootstrap samples follow the seed and the order of rows in each
+    partition. With ``key`` set (and present), rows are first hash-partitioned
+    by it into ``num_partitions`` (default: the session's shuffle partitions)
+    and sorted within each partition, so the same rows give the same forest
+    however the input happened to be partitioned.
     """
+    if key is not None and key in train.columns:
+        n = num_partitions or int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        order = [F.col(key)] + [F.col(c) for c in ("draw_id",) if c in train.columns]
+        train = train.repartition(n, F.col(key)).sortWithinPartitions(*order)
     data = train.select(array_to_vector(F.col(features)).alias("_x"), F.col(label).cast("double").alias("_y"))
     rf = RandomForestClassifier(
         featuresCol="_x",

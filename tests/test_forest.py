@@ -36,3 +36,10 @@ def test_votes_match_per_tree_predictions_and_quality(spark, sf01):
         scored.select(F.lit("p").alias("run_id"), F.col("probability").alias("score"), "label")
     ).collect()[0]["auroc"]
     assert prob_auc > 0.7
+
+
+def test_forest_does_not_depend_on_input_partitioning(spark, sf01):
+    examples = read_table(spark, sf01, "labeled_points")
+    a = forest.train_forest(examples.repartition(3), num_trees=5)
+    b = forest.train_forest(examples.repartition(5).orderBy(F.rand(1)), num_trees=5)
+    assert a.toDebugString.split("\n", 1)[1] == b.toDebugString.split("\n", 1)[1]
