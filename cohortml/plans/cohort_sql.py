@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the cohort and profiling jobs.
+"""Expected-result SQL (DuckDB dialect) for the cohort and profiling jobs.
 
 Each constant states, as plain SQL over the raw tables registered under their
 own names, what the matching job in :mod:`cohortml.plans.cohort_jobs`

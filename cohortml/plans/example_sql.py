@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the feature, example and metric jobs.
+"""Expected-result SQL (DuckDB dialect) for the feature, example and metric jobs.
 
 Each constant states, over the tables registered under their own names, what
 the matching job returns; the tests run both and compare.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the note text jobs."""
+"""Expected-result SQL (DuckDB dialect) for the note text jobs."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the study jobs over the raw stay export."""
+"""Expected-result SQL (DuckDB dialect) for the study jobs over the raw stay export."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Cohort and profiling jobs against their reference SQL, on generated tables."""
+"""Cohort and profiling jobs against their expected-result SQL, on generated tables."""
 
 from __future__ import annotations
 
@@ -25,7 +25,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,query", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, sf01, name, job, query):
+def test_job_matches_expected_sql(spark, sf01, name, job, query):
     assert_same(job(spark, sf01), duckdb_rows(sf01, query))
 
 

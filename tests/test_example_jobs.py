@@ -1,4 +1,4 @@
-"""Feature, example, model and metric jobs against their reference SQL."""
+"""Feature, example, model and metric jobs against their expected-result SQL."""
 
 from __future__ import annotations
 
@@ -33,5 +33,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,query", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, sf01, name, job, query):
+def test_job_matches_expected_sql(spark, sf01, name, job, query):
     assert_same(job(spark, sf01), duckdb_rows(sf01, query), digits=5)

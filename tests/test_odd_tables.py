@@ -31,7 +31,7 @@ def odd(data_root):
 
 
 @pytest.mark.parametrize("job,query", CASES, ids=[c[0].__name__ for c in CASES])
-def test_odd_rows_match_reference_sql(spark, odd, job, query):
+def test_odd_rows_match_expected_sql(spark, odd, job, query):
     assert_same(job(spark, odd), duckdb_rows(odd, query), digits=5)
 
 

@@ -1,4 +1,4 @@
-"""Study jobs against reference SQL and their own invariants."""
+"""Study jobs against expected-result SQL and their own invariants."""
 
 from __future__ import annotations
 
