@@ -101,3 +101,36 @@ def approx_curve_areas(
     """
     q = quantized(F.col(score).cast("double"), mantissa_bits)
     return areas_from_counts(score_counts(scores, by, q, label), by)
+
+
+def score_deciles(
+    scores: DataFrame, by: Sequence[str] = ("run_id",), score: str = "score", label: str = "label", bins: int = 10
+) -> DataFrame:
+    """Calibration table: ``(by..., decile, rows, deaths, mean_score, observed_rate)``.
+
+    Within each group, rows are ordered by ascending score and a distinct
+    score's rows all go to the decile ``floor(bins * lower / N)``, with
+    ``lower`` the rows of strictly lower score and ``N`` the group's rows, so
+    tied scores never straddle two deciles.
+    """
+    by = list(by)
+    y = F.col(label).cast("double")
+    counts = scores.groupBy(*[F.col(c) for c in by], F.col(score).cast("double").alias("score")).agg(
+        F.count(F.lit(1)).cast("long").alias("rows"),
+        F.count(F.when(y == 1.0, F.lit(1))).cast("long").alias("deaths"),
+    )
+    cum = running_totals(counts, [F.col("score").asc()], ["rows"], partition_by=by)
+    totals = counts.groupBy(*by).agg(F.sum("rows").alias("_n"))
+    placed = cum.join(totals, by, "inner").select(
+        *by,
+        F.floor(F.lit(float(bins)) * (F.col("cum_rows") - F.col("rows")) / F.col("_n")).cast("int").alias("decile"),
+        "rows",
+        "deaths",
+        (F.col("score") * F.col("rows")).alias("_weighted"),
+    )
+    return placed.groupBy(*by, "decile").agg(
+        F.sum("rows").alias("rows"),
+        F.sum("deaths").alias("deaths"),
+        (F.sum("_weighted") / F.sum("rows")).alias("mean_score"),
+        (F.sum("deaths") / F.sum("rows")).alias("observed_rate"),
+    )

@@ -142,3 +142,15 @@ LOGISTIC_SCORE_SQL = _scores_sql("logistic")
 _RUN_SCORES = "SELECT run_id, score, label FROM model_scores"
 AREA_UNDER_ROC_SQL = f"SELECT run_id, auroc FROM ({curve_areas_sql(_RUN_SCORES, 'run_id')}) a"
 AREA_UNDER_PR_SQL = f"SELECT run_id, aupr FROM ({curve_areas_sql(_RUN_SCORES, 'run_id')}) a"
+
+SCORE_CALIBRATION_SQL = """
+WITH g AS (SELECT run_id, score, count(*) AS rows, count(*) FILTER (WHERE label = 1.0) AS deaths
+           FROM model_scores GROUP BY run_id, score),
+     c AS (SELECT *, sum(rows) OVER (PARTITION BY run_id ORDER BY score) - rows AS lower,
+                  sum(rows) OVER (PARTITION BY run_id) AS n
+           FROM g)
+SELECT run_id, CAST(floor(10.0 * lower / n) AS INTEGER) AS decile, CAST(sum(rows) AS BIGINT) AS rows,
+       CAST(sum(deaths) AS BIGINT) AS deaths, sum(score * rows) / sum(rows) AS mean_score,
+       sum(deaths) / sum(rows) AS observed_rate
+FROM c GROUP BY run_id, decile
+"""

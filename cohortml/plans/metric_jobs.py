@@ -25,3 +25,8 @@ def area_under_pr(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_curve_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Histogram estimates of AUROC and AUPR per model run."""
     return metrics.approx_curve_areas(_scores(spark, tables_dir))
+
+
+def score_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per model run and score decile: rows, deaths, mean score and observed death rate."""
+    return metrics.score_deciles(_scores(spark, tables_dir))

@@ -29,6 +29,7 @@ CASES = [
     ("logistic_score", ex.logistic_score, sql.LOGISTIC_SCORE_SQL),
     ("area_under_roc", mj.area_under_roc, sql.AREA_UNDER_ROC_SQL),
     ("area_under_pr", mj.area_under_pr, sql.AREA_UNDER_PR_SQL),
+    ("score_calibration", mj.score_calibration, sql.SCORE_CALIBRATION_SQL),
 ]
 
 
