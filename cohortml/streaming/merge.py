@@ -9,8 +9,9 @@ table as it was, and merging the same delivery again changes nothing.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortml.operators.cleaning import TYPED_STAY_COLUMNS, filter_scored_stays, typed_stays
 from cohortml.operators.cohort import latest_stay
@@ -22,6 +23,9 @@ _TYPED_SCHEMA = (
 )
 
 
+_VERSION = re.compile(r"/version=(\d+)/")
+
+
 def _versions(spark: SparkSession, table_path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(table_path)
@@ -30,12 +34,15 @@ def _versions(spark: SparkSession, table_path: str) -> DataFrame | None:
 
 
 def current_version(spark: SparkSession, table_path: str) -> int:
-    """The newest version number of the table, 0 when it does not exist yet."""
+    """The newest version number of the table, 0 when it does not exist yet.
+
+    Read from the file listing alone; no job scans the stored versions.
+    """
     data = _versions(spark, table_path)
     if data is None:
         return 0
-    row = data.select(F.max("version").alias("v")).collect()[0]
-    return int(row["v"] or 0)
+    found = [int(m.group(1)) for f in data.inputFiles() if (m := _VERSION.search(f))]
+    return max(found, default=0)
 
 
 def read_cohort(spark: SparkSession, table_path: str) -> DataFrame:
