@@ -85,21 +85,46 @@ def _linear_rows(sets: DataFrame, regimes=REGIMES) -> tuple[DataFrame, dict]:
 
 
 def _forest_rows(sets: DataFrame, regimes=REGIMES) -> DataFrame:
+    """Forest scores of every regime's test rows.
+
+    The regimes' forests are independent, so they are fitted as concurrent
+    Spark jobs from separate driver threads; each fit alone leaves most task
+    slots idle while its driver-side tree bookkeeping runs.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    def fit(regime):
+        train = sets.where((F.col("regime") == regime) & (F.col("part") == "train"))
+        if not train.head(1):
+            return regime, None
+        return regime, rf.train_forest(train)
+
+    with ThreadPoolExecutor(max_workers=max(1, len(regimes))) as pool:
+        models = dict(pool.map(fit, regimes))
     scored = None
     for regime in regimes:
-        rows = sets.where(F.col("regime") == regime)
-        train = rows.where(F.col("part") == "train")
-        test = rows.where(F.col("part") == "test")
-        if not train.head(1):
+        if models[regime] is None:
             continue
-        model = rf.train_forest(train)
-        part = rf.score_forest(model, test).select(
+        test = sets.where((F.col("regime") == regime) & (F.col("part") == "test"))
+        part = rf.score_forest(models[regime], test).select(
             F.lit(regime).alias("regime"), F.lit("forest").alias("model"), "score", "label"
         )
         scored = part if scored is None else scored.unionByName(part)
     return scored
 
 
+def _all_model_rows(sets: DataFrame, regimes) -> tuple[DataFrame, DataFrame | None]:
+    """Linear and forest test scores; the linear descent (many small jobs) runs
+    in its own driver thread while the forests are fitted."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        linear = pool.submit(_linear_rows, sets, regimes)
+        forest_scores = _forest_rows(sets, regimes)
+        linear_scores, _ = linear.result()
+    return linear_scores, forest_scores
+
+
 def _report(
     spark: SparkSession, scores: DataFrame, models: list[str], weights: dict | None = None, regimes=REGIMES
 ) -> DataFrame:
@@ -131,8 +156,7 @@ def mortality_model_report(spark: SparkSession, tables_dir: str, output: str | N
     """
     sets = study_sets(_labeled(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        linear_scores, _ = _linear_rows(sets)
-        forest_scores = _forest_rows(sets)
+        linear_scores, forest_scores = _all_model_rows(sets, REGIMES)
         scores = linear_scores if forest_scores is None else linear_scores.unionByName(forest_scores)
         report = _report(spark, scores, [m.kind for m in LINEAR_MODELS] + ["forest"])
         return write_table(spark, report, "mortality_model_report", output)
@@ -143,8 +167,7 @@ def mortality_model_report(spark: SparkSession, tables_dir: str, output: str | N
 def _experiment(spark: SparkSession, tables_dir: str, regime: str) -> DataFrame:
     regimes = (regime,)
     sets = materialize(study_sets(_labeled(spark, tables_dir), regimes))
-    linear_scores, _ = _linear_rows(sets, regimes)
-    forest_scores = _forest_rows(sets, regimes)
+    linear_scores, forest_scores = _all_model_rows(sets, regimes)
     scores = linear_scores if forest_scores is None else linear_scores.unionByName(forest_scores)
     return _report(spark, scores, [m.kind for m in LINEAR_MODELS] + ["forest"], regimes=regimes)
 
