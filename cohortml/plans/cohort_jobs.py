@@ -250,6 +250,7 @@ __all__ = [
     "notes_typed_ingest",
     "score_missing_profile",
     "severity_score_discrimination",
+    "stays_by_admission_year",
     "stays_typed_ingest",
 ]
 
@@ -352,3 +353,28 @@ def row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def distinct_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct patients among kept notes and in the cohort."""
     return cohort_counts(spark, tables_dir).select("note_patients", "stay_patients")
+
+
+def stays_by_admission_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed stays, scored stays and cohort stays per admission year.
+
+    Shows the de-identification shift: a share of stays sits centuries ahead
+    of the rest. One aggregation by year counts typed and scored stays; the
+    cohort is counted by year separately; both results hold one row per year.
+    """
+    typed = checked_stays(raw_stays(spark, tables_dir))
+    all_years = typed.groupBy(F.year("intime").alias("year")).agg(
+        F.count(F.lit(1)).alias("stays"), F.count(F.when(is_scored(), F.lit(1))).alias("scored_stays")
+    )
+    in_cohort = cohort(raw_stays(spark, tables_dir)).groupBy(F.year("intime").alias("year")).agg(
+        F.count(F.lit(1)).alias("cohort_stays")
+    )
+    return (
+        all_years.join(in_cohort, "year", "left")
+        .select(
+            F.col("year").cast("int").alias("year"),
+            "stays",
+            F.coalesce("scored_stays", F.lit(0)).alias("scored_stays"),
+            F.coalesce("cohort_stays", F.lit(0)).alias("cohort_stays"),
+        )
+    )

@@ -215,3 +215,23 @@ def leak_free_linear_report(spark: SparkSession, tables_dir: str) -> DataFrame:
             sets = scaled if sets is None else sets.unionByName(scaled)
     scores, weights = _linear_rows(sets)
     return _report(spark, scores, [m.kind for m in LINEAR_MODELS], weights)
+
+
+def cohort_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Split importance of each of the eight features in each regime's forest.
+
+    ``(regime, position, feature, importance)``: Spark ML's impurity-based
+    importances of the forest fitted on the regime's training rows, summing
+    to 1 per regime. Forest randomness moves the values between fits.
+    """
+    sets = materialize(study_sets(_labeled(spark, tables_dir)))
+    rows = []
+    for regime in REGIMES:
+        train = sets.where((F.col("regime") == regime) & (F.col("part") == "train"))
+        if not train.head(1):
+            continue
+        importances = rf.train_forest(train).featureImportances.toArray()
+        rows += [
+            (regime, k, name, float(importances[k])) for k, name in enumerate(feat.FEATURE_NAMES)
+        ]
+    return spark.createDataFrame(rows, "regime string, position int, feature string, importance double")

@@ -18,6 +18,7 @@ CASES = [
     ("latest_stay", jobs.latest_stay_job, sql.LATEST_STAY_SQL),
     ("feature_tuples", jobs.feature_tuples_job, sql.FEATURE_TUPLES_SQL),
     ("encode_gender", jobs.encode_gender, sql.ENCODE_GENDER_SQL),
+    ("stays_by_admission_year", jobs.stays_by_admission_year, sql.STAYS_BY_ADMISSION_YEAR_SQL),
     ("encode_label", jobs.encode_label, sql.ENCODE_LABEL_SQL),
     ("stays_typed_ingest", jobs.stays_typed_ingest, sql.STAYS_TYPED_INGEST_SQL),
     ("notes_typed_ingest", jobs.notes_typed_ingest, sql.NOTES_TYPED_INGEST_SQL),

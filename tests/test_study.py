@@ -37,3 +37,12 @@ def test_leak_free_report_scales_on_training_rows(spark, sf001):
     rows = rows_of(study.leak_free_linear_report(spark, sf001).collect())
     assert len(rows) == 4
     assert all(len(r[2]) == 8 for r in rows)
+
+
+def test_feature_importance_sums_to_one_per_regime(spark, sf001):
+    rows = study.cohort_feature_importance(spark, sf001).collect()
+    for regime in ("imbalanced", "balanced"):
+        values = [r["importance"] for r in rows if r["regime"] == regime]
+        assert len(values) == 8
+        assert all(v >= 0.0 for v in values)
+        assert sum(values) == pytest.approx(1.0)
