@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortml.functions.encoding import outcome_label
 from cohortml.operators import text
+from cohortml.operators.cohort import cohort
 from cohortml.plans._io import write_table
 from cohortml.session import materialize
-from cohortml.sources.tables import raw_notes
+from cohortml.sources.tables import raw_notes, raw_stays
 
 
 class _Corpus:
@@ -98,3 +100,34 @@ def patient_note_term_vectors(spark: SparkSession, tables_dir: str) -> DataFrame
     terms, _ = corpus.sizes()
     per_patient = corpus.counts().groupBy("patient_id", "term_index").agg(F.sum("cnt").alias("cnt"))
     return text.sparse_vectors(per_patient, "patient_id", terms)
+
+
+def note_length_by_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Notes and terms per cohort patient, by outcome label.
+
+    ``(label, patients, patients_with_notes, notes, terms, notes_per_patient,
+    terms_per_note)`` over cohort patients; notes are the documents (kept,
+    once per note id). Notes are reduced to one row per patient before the
+    join with the cohort, so a patient with a tenth of all notes is
+    aggregated across many tasks and joins as a single row.
+    """
+    docs = text.note_documents(raw_notes(spark, tables_dir))
+    per_patient = docs.groupBy("patient_id").agg(
+        F.count(F.lit(1)).alias("notes"), F.sum(F.size(text.terms_of(F.col("text")))).alias("terms")
+    )
+    labels = cohort(raw_stays(spark, tables_dir)).select("patient_id", outcome_label("expire_flag").alias("label"))
+    joined = labels.join(per_patient, "patient_id", "left")
+    return joined.groupBy("label").agg(
+        F.count(F.lit(1)).alias("patients"),
+        F.count("notes").alias("patients_with_notes"),
+        F.coalesce(F.sum("notes"), F.lit(0)).cast("long").alias("notes"),
+        F.coalesce(F.sum("terms"), F.lit(0)).cast("long").alias("terms"),
+    ).select(
+        "label",
+        "patients",
+        "patients_with_notes",
+        "notes",
+        "terms",
+        (F.col("notes") / F.col("patients")).alias("notes_per_patient"),
+        F.when(F.col("notes") > 0, F.col("terms") / F.col("notes")).alias("terms_per_note"),
+    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from cohortml.plans.cohort_sql import COHORT_SQL
+
 _DOCS = """
 SELECT DISTINCT note_id AS doc_id, coalesce(subject_id, '') AS patient_id, text
 FROM note_events WHERE text IS NOT NULL AND text <> ''
@@ -74,3 +76,19 @@ SELECT term, CAST(sum(cnt) AS BIGINT) AS occurrences, count(*) AS documents
 FROM ({_DOC_TERMS}) d GROUP BY term
 """
 STREAM_NOTE_TERM_COUNTS_SQL = TERM_FREQUENCIES_SQL
+
+
+def _note_length_sql() -> str:
+    return f"""
+WITH p AS (SELECT patient_id, count(*) AS notes, sum(len(t)) AS terms FROM ({_TERM_ARRAYS}) a GROUP BY patient_id),
+     j AS (SELECT CASE WHEN c.expire_flag = 'Y' THEN 1.0 ELSE 0.0 END AS label, p.notes, p.terms
+           FROM ({COHORT_SQL}) c LEFT JOIN p USING (patient_id))
+SELECT label, count(*) AS patients, count(notes) AS patients_with_notes,
+       CAST(coalesce(sum(notes), 0) AS BIGINT) AS notes, CAST(coalesce(sum(terms), 0) AS BIGINT) AS terms,
+       coalesce(sum(notes), 0) / count(*) AS notes_per_patient,
+       CASE WHEN coalesce(sum(notes), 0) > 0 THEN sum(terms) / sum(notes) END AS terms_per_note
+FROM j GROUP BY label
+"""
+
+
+NOTE_LENGTH_BY_OUTCOME_SQL = _note_length_sql()

@@ -18,6 +18,7 @@ CASES = [
     ("note_term_vectors", nj.note_term_vectors, sql.NOTE_TERM_VECTORS_SQL),
     ("note_tfidf_vectors", nj.note_tfidf_vectors, sql.NOTE_TFIDF_VECTORS_SQL),
     ("patient_note_term_vectors", nj.patient_note_term_vectors, sql.PATIENT_NOTE_TERM_VECTORS_SQL),
+    ("note_length_by_outcome", nj.note_length_by_outcome, sql.NOTE_LENGTH_BY_OUTCOME_SQL),
 ]
 
 
