@@ -7,8 +7,7 @@ all-text, the shape a CSV reader produces.
 
 from __future__ import annotations
 
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,11 +49,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def _raw(spark: SparkSession, tables_dir: str, name: str, columns, multi_line: bool) -> DataFrame:
-    csv_path = _path(tables_dir, name, "csv")
-    if "://" not in tables_dir and not os.path.exists(_path(tables_dir, name, "parquet")) and os.path.exists(csv_path):
-        df = read_csv_text(spark, csv_path, multi_line=multi_line)
-    else:
+    try:
         df = read_table(spark, tables_dir, name)
+    except AnalysisException:
+        # No Parquet table of that name: read the headered CSV export instead.
+        df = read_csv_text(spark, _path(tables_dir, name, "csv"), multi_line=multi_line)
     return df.select([F.col(c) for c in columns])
 
 

@@ -19,6 +19,7 @@ from cohortml.operators.cleaning import typed_notes
 from cohortml.operators.cohort import cohort
 from cohortml.operators.ordering import global_rank, running_totals
 from cohortml.sources.csv import load_csv_table, table_name_from_path
+from cohortml.sources.tables import raw_stays
 
 STAYS_CSV = """icustay_id,subject_id,gender,hospital_expire_flg,icustay_intime,icustay_outtime,icustay_admit_age,sapsi_first,sapsi_min,sapsi_max,sofa_first,sofa_min,sofa_max
 s01,p1,F,N,2010-01-01 08:00:00,2010-01-03 08:00:00,60,10,8,12,4,2,5
@@ -157,3 +158,12 @@ def test_constant_feature_scales_to_zero(spark):
     stats = feat.scaler_fit(df)
     out = {r["patient_id"]: r["features"] for r in feat.scaler_transform(df, stats).collect()}
     assert out["a"][1] == 0.0 and out["a"][0] == pytest.approx(-0.7071067811865475)
+
+
+def test_raw_exports_fall_back_to_headered_csv(spark):
+    folder = tempfile.mkdtemp()
+    with io.open(os.path.join(folder, "icu_stays.csv"), "w", encoding="utf-8") as f:
+        f.write(STAYS_CSV)
+    stays = raw_stays(spark, folder)
+    assert stays.count() == 9
+    assert [r["patient_id"] for r in cohort(stays).orderBy("patient_id").collect()] == ["p1", "p2", "p3", "p4", "p6"]
