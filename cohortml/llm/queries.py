@@ -8,7 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortml.llm.bpe import decode, encode, read_ranks
+from cohortml.llm.licences import find_licences
 from cohortml.llm.near_copies import near_copies
+from cohortml.llm.packing import pack
+from cohortml.llm.passages import repeated_passages
+from cohortml.llm.privacy import find_personal_data, span_list
 from cohortml.llm.quality import judge_quality
 from cohortml.llm.repeats import remove_repeats
 from cohortml.llm.vector_search import scaled_vectors, top_products
@@ -52,3 +56,31 @@ def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality measures and verdict of every document."""
     return judge_quality(read_table(spark, tables_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts, the spans, and a digest of those found by form."""
+    found = find_personal_data(read_table(spark, tables_dir, "documents"))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    by_form = F.filter("spans", lambda s: s["kind"] != "term")
+    return found.select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(span_list(by_form), 256).alias("base_sha256"),
+        span_list(F.col("spans")).alias("spans"),
+    )
+
+
+def fuzzy_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that nearly repeat an earlier document's."""
+    return repeated_passages(read_table(spark, tables_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The training batch of every document."""
+    return pack(read_table(spark, tables_dir, "documents"))
+
+
+def declared_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that every document declares."""
+    return find_licences(read_table(spark, tables_dir, "documents"))
