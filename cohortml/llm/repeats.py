@@ -11,7 +11,8 @@ strings are unique, so each pass keeps only groups that span documents:
    occurrence are gathered by anchor and sorted eight bytes a pass.
 3. Strings that repeat within a block are found by the same passes there.
 
-A passage in a third of all documents costs one row per block.
+A passage in a third of all documents costs one row per block. Later copies of a
+whole document are known by their digest and take no part in the passes.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortml.llm.arrays import joined, mix, sliding_minimum, text_chunks, whole_groups
+from cohortml.session import materialize
 
 ANCHOR = 20
 BLOCK_BYTES = 8 << 20
@@ -102,24 +104,28 @@ def _rows(table: pa.Table) -> tuple[np.ndarray, pa.Array]:
     return table["doc_id"].to_numpy(), joined(table["body"])
 
 
+def _without(docs: pa.Table, copies: np.ndarray) -> pa.Table:
+    return docs.filter(pa.array(~np.isin(docs["doc_id"].to_numpy(), copies)))
+
+
 def _anchor_keys(length: int):
-    def keys(table: pa.Table) -> pa.Table:
+    def keys(docs: pa.Table, copies: pa.Table) -> pa.Table:
         found = [np.zeros(0, np.uint64)]
-        for _, data, bounds in text_chunks(_rows(table)[1]):
+        for _, data, bounds in text_chunks(_rows(_without(docs, copies["copy"].to_numpy()))[1]):
             found.append(np.unique(_anchored(data, bounds, length)[0]))
         anchors = np.unique(np.concatenate(found)).view(np.int64)
-        block = pa.array(np.full(len(anchors), table["block"][0].as_py()), pa.int32())
+        block = pa.array(np.full(len(anchors), docs["block"][0].as_py() if docs.num_rows else 0), pa.int32())
         return pa.table({"anchor": anchors, "block": block})
 
     return keys
 
 
 def _first_strings(length: int):
-    def strings(docs: pa.Table, anchors: pa.Table) -> pa.Table:
+    def strings(docs: pa.Table, told: pa.Table) -> pa.Table:
         out = {"anchor": [], "doc_id": [], "start": [], "piece": []}
-        shared = np.sort(anchors["anchor"].to_numpy().view(np.uint64))
+        shared = np.sort(told["anchor"].drop_null().to_numpy().view(np.uint64))
         if docs.num_rows and len(shared):
-            ids, text = _rows(docs)
+            ids, text = _rows(_without(docs, told["copy"].drop_null().to_numpy()))
             seen: set[tuple[int, bytes]] = set()
             for row, data, bounds in text_chunks(text):
                 anchor, first, last, own = _anchored(data, bounds, length)
@@ -236,22 +242,26 @@ def remove_repeats(docs: DataFrame, length: int = 50, whole_characters: bool = F
         raise ValueError(f"length must be at least {ANCHOR + 8}")
     body = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = docs.select(
-        F.pmod(F.xxhash64("doc_id"), F.lit(total // BLOCK_BYTES + 1)).cast("int").alias("block"), "doc_id", body.alias("body")
-    )
-    by_block = blocks.groupBy("block")
-    anchors = by_block.applyInArrow(_anchor_keys(length), "anchor long, block int")
+    block = F.pmod(F.xxhash64("doc_id"), F.lit(total // BLOCK_BYTES + 1)).cast("int")
+    by_block = docs.select(block.alias("block"), "doc_id", body.alias("body")).groupBy("block")
+    long = docs.where(F.octet_length("text") >= length).select("doc_id", F.octet_length("text").alias("stop"), F.sha2("text", 256).alias("digest"))
+    firsts = long.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    copies = materialize(long.join(firsts, "digest").where("doc_id > first").select(block.alias("block"), "doc_id", "stop"))
+    copy = copies.select("block", F.col("doc_id").alias("copy"))
+    anchors = by_block.cogroup(copy.groupBy("block")).applyInArrow(_anchor_keys(length), "anchor long, block int")
     shared = (
         anchors.withColumn("blocks", F.count("*").over(Window.partitionBy("anchor"))).where("blocks > 1").drop("blocks")
     )
-    strings = by_block.cogroup(shared.groupBy("block")).applyInArrow(
+    told = shared.unionByName(copy, allowMissingColumns=True)
+    strings = by_block.cogroup(told.groupBy("block")).applyInArrow(
         _first_strings(length), "anchor long, doc_id long, start long, piece binary"
     )
     found = (
         strings.repartition("anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(_across_blocks(length), "doc_id long, start long, stop long")
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(total // BLOCK_BYTES + 1)).cast("int"))
+        .withColumn("block", block)
+        .unionByName(copies.select("doc_id", F.lit(0).cast("long").alias("start"), F.col("stop").cast("long"), "block"))
     )
     return by_block.cogroup(found.groupBy("block")).applyInArrow(
         _cut(length, whole_characters),
