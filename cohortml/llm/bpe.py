@@ -70,7 +70,7 @@ def sentencepiece_model(tokens: list[bytes]) -> bytes:
 
 
 class Encoder:
-    """Encodes texts piece by piece, remembering frequent pieces."""
+    """Encodes texts piece by piece, each different piece once while it is remembered."""
 
     def __init__(self, tokens: list[bytes], pattern: str = SPLIT_PATTERN):
         import regex
@@ -81,18 +81,18 @@ class Encoder:
         self._whole = {t: i for i, t in enumerate(tokens)}
         self._known: dict[str, list[int]] = {}
 
-    def __call__(self, text: str) -> Iterator[int]:
-        pieces = self._split(text)
-        new = [p for p in set(pieces) if p not in self._known]
-        if new:
-            if len(self._known) > CACHED_PIECES:
-                self._known = {}
-                new = list(set(pieces))
-            raw = [p.encode() for p in new]
-            for piece, data, ids in zip(new, raw, self._model.encode([letters(r) for r in raw])):
-                whole = self._whole.get(data)
-                self._known[piece] = ids if whole is None else [whole]
-        return chain.from_iterable(map(self._known.__getitem__, pieces))
+    def __call__(self, texts: list[str]) -> Iterator[Iterator[int]]:
+        split = [self._split(text) for text in texts]
+        pieces = set(chain.from_iterable(split))
+        if len(self._known) > CACHED_PIECES:
+            self._known = {}
+        new = [p for p in pieces if p not in self._known]
+        raw = [p.encode() for p in new]
+        # One thread: Spark already runs a task per core.
+        for piece, data, ids in zip(new, raw, self._model.encode([letters(r) for r in raw], num_threads=1)):
+            whole = self._whole.get(data)
+            self._known[piece] = ids if whole is None else [whole]
+        return (chain.from_iterable(map(self._known.__getitem__, x)) for x in split)
 
 
 def encode(docs: DataFrame, tokens: list[bytes], pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -105,9 +105,9 @@ def encode(docs: DataFrame, tokens: list[bytes], pattern: str = SPLIT_PATTERN) -
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(tokens, pattern)
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                ids = [np.fromiter(encoder(t.as_py() or ""), np.int32) for t in part["text"]]
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                ids = [np.fromiter(x, np.int32) for x in encoder([t or "" for t in part["text"].to_pylist()])]
                 bounds = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 values = np.concatenate(ids) if ids else np.zeros(0, np.int32)
                 yield pa.RecordBatch.from_arrays([part["doc_id"], pa.ListArray.from_arrays(bounds, values)], ["doc_id", "tokens"])
