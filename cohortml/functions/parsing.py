@@ -47,15 +47,20 @@ def _fail(column_name: str, what: str) -> Column:
     return F.raise_error(F.lit(f"unreadable {what} in column {column_name}"))
 
 
+def _trimmed(c: Column | str) -> Column:
+    """Text without white space at either end, tabs and line breaks included."""
+    return F.btrim(text_or_empty(c), F.lit(" \t\n\r\f\v"))
+
+
 def decimal_or_marker(c: Column | str, marker: float = MISSING_SCORE) -> Column:
     """Trimmed decimal text as a double; anything else becomes ``marker``."""
-    t = F.trim(text_or_empty(c))
+    t = _trimmed(c)
     return F.when(t.rlike(DECIMAL_PATTERN), t.cast("double")).otherwise(F.lit(marker))
 
 
 def strict_decimal(c: Column | str, column_name: str) -> Column:
     """Trimmed decimal text as a double; a value that is not a number fails the job."""
-    t = F.trim(text_or_empty(c))
+    t = _trimmed(c)
     return F.when(t.rlike(DECIMAL_PATTERN), t.cast("double")).otherwise(
         _fail(column_name, "number")
     )

@@ -80,8 +80,8 @@ def assemble_vectors(tuples: DataFrame, names: list[str] | None = None) -> DataF
 
     Position ``i`` holds feature ``names[i]`` (default: the dictionary order);
     an absent pair or a NULL value gives 0.0, and exact repeated rows count
-    once. A pivot over the known names is a single grouped aggregation with
-    map-side partial aggregation.
+    once. One grouped aggregation over the known names, with map-side partial
+    aggregation.
     """
     if names is None:
         names = feature_names(tuples)
@@ -89,9 +89,11 @@ def assemble_vectors(tuples: DataFrame, names: list[str] | None = None) -> DataF
         return tuples.select("patient_id").distinct().select(
             "patient_id", F.array().cast("array<double>").alias("features")
         )
-    pivoted = tuples.groupBy("patient_id").pivot("feature", names).agg(F.max("value"))
-    cols = [F.coalesce(F.col(f"`{n}`"), F.lit(0.0)) for n in names]
-    return pivoted.select("patient_id", F.array(*cols).alias("features"))
+    # Columns are named by position: names may differ only in case or hold any character.
+    values = [F.max(F.when(F.col("feature") == F.lit(n), F.col("value"))).alias(f"p{i}") for i, n in enumerate(names)]
+    wide = tuples.groupBy("patient_id").agg(*values)
+    cols = [F.coalesce(F.col(f"p{i}"), F.lit(0.0)) for i in range(len(names))]
+    return wide.select("patient_id", F.array(*cols).alias("features"))
 
 
 @dataclass(frozen=True)
@@ -121,10 +123,11 @@ def scaler_fit(vectors: DataFrame, features: str = "features", size: int | None
     aggs = [F.count(F.lit(1)).alias("n")]
     for k in range(size):
         x = F.col(features).getItem(k)
-        aggs += [F.avg(x).alias(f"m{k}"), F.stddev_samp(x).alias(f"s{k}")]
+        aggs += [F.avg(x).alias(f"m{k}"), F.stddev_samp(x).alias(f"s{k}"), (F.min(x) == F.max(x)).alias(f"c{k}")]
     row = vectors.agg(*aggs).collect()[0]
     means = tuple(row[f"m{k}"] for k in range(size))
-    stds = tuple(row[f"s{k}"] if row["n"] > 1 else None for k in range(size))
+    # Merged partial sums leave a constant feature a tiny deviation; it has none.
+    stds = tuple((0.0 if row[f"c{k}"] else row[f"s{k}"]) if row["n"] > 1 else None for k in range(size))
     return ScalerStats(means, stds, int(row["n"]))
 
 

@@ -39,17 +39,6 @@ class LinearModel:
 SVM = LinearModel("svm", 0.01)
 LOGISTIC = LinearModel("logistic", 0.0)
 ITERATIONS = 100
-# Training rows one task handles per step before more tasks are used.
-ROWS_PER_TASK = 250_000
-
-
-def _gradient_coefficient(model: LinearModel, margin: Column, label: Column) -> Column:
-    if model.kind == "svm":
-        y = F.lit(2.0) * label - F.lit(1.0)
-        return F.when(y * margin < F.lit(1.0), -y).otherwise(F.lit(0.0))
-    if model.kind == "logistic":
-        return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)) - label
-    raise ValueError(f"unknown linear model kind {model.kind!r}")
 
 
 def fit_linear(
@@ -109,7 +98,6 @@ def fit_linear(
                     total[i, j] += coef @ xi
         yield pa.RecordBatch.from_pylist([{"s": total.ravel().tolist()}])
 
-    spark = train.sparkSession
     groups = list(groups)
     tag = F.lit(0)
     if group is not None:
@@ -123,15 +111,9 @@ def fit_linear(
         .where(F.col("g") >= 0)
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    cached = rows
     try:
         counts = {int(r["g"]): int(r["n"]) for r in rows.groupBy("g").agg(F.count(F.lit(1)).alias("n")).collect()}
         n = np.array([counts.get(i, 0) for i in range(len(groups))], dtype=np.float64)
-        # Enough tasks to share the rows, no more: every step pays a fixed cost per task.
-        slots = max(1, spark.sparkContext.defaultParallelism)
-        wanted = int(min(slots, max(1, math.ceil(n.sum() / ROWS_PER_TASK))))
-        if rows.rdd.getNumPartitions() > wanted:
-            rows = rows.coalesce(wanted)
         kinds = [m.kind for m in models]
         regs = np.array([m.reg for m in models])
         w = np.zeros((len(groups), len(models), size))
@@ -154,7 +136,7 @@ def fit_linear(
             (g, m.kind): [float(v) for v in w[i, j]] for i, g in enumerate(groups) for j, m in enumerate(models)
         }
     finally:
-        cached.unpersist()
+        rows.unpersist()
 
 
 def linear_score(model: LinearModel, weights: Sequence[float], features: str = "features") -> Column:

@@ -73,34 +73,38 @@ def curve_areas(
     return areas_from_counts(score_counts(scores, by, F.col(score).cast("double"), label), by)
 
 
-def quantized(score: Column, mantissa_bits: int = 16) -> Column:
-    """An order-preserving rounding of ``score`` to ``mantissa_bits`` significant bits.
+# Quantiles taken from each class of a run, and how many edges are compared at once.
+CURVE_QUANTILES = 512
+_EDGE_GROUP = 32
 
-    Scores that differ by less than about 2^-bits relative may merge into one
-    point; different points keep their order, and the number of points is
-    bounded by the value range, not by the number of rows.
-    """
-    a = F.abs(score)
-    e = F.floor(F.log2(a))
-    scale = F.pow(F.lit(2.0), e - F.lit(mantissa_bits))
-    rounded = F.floor(a / scale) * scale
-    return F.when(a == 0.0, F.lit(0.0)).otherwise(F.signum(score) * rounded)
+
+def _bin(edges: Column, score: Column) -> Column:
+    """How many of the sorted ``edges`` are at most ``score``."""
+    groups = F.filter(edges, lambda e, i: (i % _EDGE_GROUP == 0) & (e <= score))
+    start = F.greatest(F.size(groups) - 1, F.lit(0)) * _EDGE_GROUP
+    return start + F.size(F.filter(F.slice(edges, start + 1, _EDGE_GROUP), lambda e: e <= score))
 
 
 def approx_curve_areas(
-    scores: DataFrame,
-    by: Sequence[str] = ("run_id",),
-    score: str = "score",
-    label: str = "label",
-    mantissa_bits: int = 16,
+    scores: DataFrame, by: Sequence[str] = ("run_id",), score: str = "score", label: str = "label"
 ) -> DataFrame:
-    """Approximate ``(by..., auroc, aupr)`` from a score histogram with relative bins.
+    """Approximate ``(by..., auroc, aupr)`` from a histogram with bins of its own for each run.
 
-    Exact for runs with a single distinct score; NULL exactly where the exact
-    value is NULL.
+    The bins' edges are quantiles of the run's positive and of its negative
+    scores, from sketches of bounded size, so no bin between two edges holds
+    more than a small share of either class, whatever the scores' scale. Exact
+    for runs with a single distinct score; NULL exactly where the exact value is.
     """
-    q = quantized(F.col(score).cast("double"), mantissa_bits)
-    return areas_from_counts(score_counts(scores, by, q, label), by)
+    by = list(by)
+    value, y = F.col(score).cast("double"), F.col(label).cast("double")
+    points = [i / CURVE_QUANTILES for i in range(CURVE_QUANTILES + 1)]
+    none = F.array().cast("array<double>")
+    quantiles = [
+        F.coalesce(F.percentile_approx(F.when(c, value), points, 20 * CURVE_QUANTILES), none) for c in (y == 1.0, y != 1.0)
+    ]
+    edges = scores.groupBy(*by).agg(F.array_sort(F.array_distinct(F.concat(*quantiles))).alias("_edges"))
+    binned = scores.join(edges, by).select(*by, _bin(F.col("_edges"), value).cast("double").alias("_bin"), F.col(label))
+    return areas_from_counts(score_counts(binned, by, F.col("_bin"), label), by)
 
 
 def score_deciles(

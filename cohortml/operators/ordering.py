@@ -122,10 +122,15 @@ def running_totals(
         *groups,
         *[F.coalesce(F.sum(f"_tot_{c}").over(w), F.lit(0)).alias(f"_off_{c}") for c in sums],
     )
-    joined = local.join(offsets, [PART, *groups], "inner")
+    # Only a partition's first group can have begun before it, so at most one
+    # offset per partition is not zero: a table of bounded size.
+    begun = F.lit(False)
+    for c in sums:
+        begun = begun | (F.col(f"_off_{c}") != 0)
+    joined = local.join(F.broadcast(offsets.where(begun)), [PART, *groups], "left")
     return joined.select(
         *[F.col(f"`{f.name}`") for f in base_fields],
-        *[(F.col(f"{prefix}{c}") + F.col(f"_off_{c}")).alias(f"{prefix}{c}") for c in sums],
+        *[(F.col(f"{prefix}{c}") + F.coalesce(F.col(f"_off_{c}"), F.lit(0))).alias(f"{prefix}{c}") for c in sums],
     )
 
 

@@ -359,12 +359,12 @@ def stays_by_admission_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed stays, scored stays and cohort stays per admission year.
 
     Shows the de-identification shift: a share of stays sits centuries ahead
-    of the rest. One aggregation by year counts typed and scored stays; the
+    of the rest. One aggregation by year counts typed and scored stays, each stay id once; the
     cohort is counted by year separately; both results hold one row per year.
     """
     typed = checked_stays(raw_stays(spark, tables_dir))
     all_years = typed.groupBy(F.year("intime").alias("year")).agg(
-        F.count(F.lit(1)).alias("stays"), F.count(F.when(is_scored(), F.lit(1))).alias("scored_stays")
+        F.count_distinct("stay_id").alias("stays"), F.count_distinct(F.when(is_scored(), F.col("stay_id"))).alias("scored_stays")
     )
     in_cohort = cohort(raw_stays(spark, tables_dir)).groupBy(F.year("intime").alias("year")).agg(
         F.count(F.lit(1)).alias("cohort_stays")

@@ -224,8 +224,8 @@ DISTINCT_PATIENTS_SQL = f"SELECT note_patients, stay_patients FROM ({COHORT_COUN
 
 STAYS_BY_ADMISSION_YEAR_SQL = f"""
 WITH t AS ({TYPED_STAYS_SQL}),
-     a AS (SELECT year(intime) AS year, count(*) AS stays FROM t GROUP BY 1),
-     s AS (SELECT year(intime) AS year, count(*) AS scored_stays FROM t
+     a AS (SELECT year(intime) AS year, count(DISTINCT stay_id) AS stays FROM t GROUP BY 1),
+     s AS (SELECT year(intime) AS year, count(DISTINCT stay_id) AS scored_stays FROM t
            WHERE sapsi_first <> -999999.0 AND sofa_first <> -999999.0 GROUP BY 1),
      c AS (SELECT year(intime) AS year, count(*) AS cohort_stays FROM ({COHORT_SQL}) x GROUP BY 1)
 SELECT CAST(a.year AS INTEGER) AS year, a.stays, coalesce(s.scored_stays, 0) AS scored_stays,

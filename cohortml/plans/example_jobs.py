@@ -93,9 +93,8 @@ def logistic_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def forest_train(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A 500-tree forest fitted on the training part, described tree by tree."""
-    train, _ = _train_test(spark, tables_dir)
-    return rf.tree_summary(spark, rf.train_forest(train))
+    """A 500-tree forest fitted on every example, described tree by tree."""
+    return rf.tree_summary(spark, rf.train_forest(read_table(spark, tables_dir, "labeled_points")))
 
 
 def forest_score(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 
 
 def table_name_from_path(path: str) -> str:
-    """The view name for a CSV path: the last run of word characters once a
-    lower-case ``.csv`` is removed; the whole path when there is none.
+    """The view name for a CSV path: the word characters before a final ``.csv``, or
+    at the very end; the path itself when it ends otherwise.
 
-    ``data/icustay_detail.csv`` gives ``icustay_detail``, ``my-file.csv``
-    gives ``file`` and ``a.csv.gz`` gives ``gz``.
+    ``data/icustay_detail.csv`` gives ``icustay_detail``, ``my-file.csv`` gives
+    ``file``, ``a.csv.gz`` gives ``gz`` and ``dir/`` stays ``dir/``.
     """
-    matches = re.findall(r"\w+", path.replace(".csv", ""))
-    return matches[-1] if matches else path
+    match = re.search(r"([A-Za-z0-9_]+)(\.csv)?\Z", path)
+    return match[1] if match else path
 
 
 def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:

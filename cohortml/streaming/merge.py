@@ -1,17 +1,19 @@
 """Merging deliveries of stays into a stored cohort table.
 
-The table is a Parquet dataset of versions, ``version=<n>`` folders; a merge
-reads the newest version, adds the delivery's typed and score-filtered stays,
-keeps each patient's latest stay and writes the result as the next version.
-Readers always take the newest complete version, so a failed merge leaves the
-table as it was, and merging the same delivery again changes nothing.
+The table is a folder of versions; a merge reads the newest one, adds the
+delivery's typed and score-filtered stays, keeps each patient's latest stay and
+writes the result into a folder of its own. One row in ``commits``, written last,
+makes it the newest version. A failed merge therefore leaves the table as it
+was, and merging the same delivery again changes nothing.
 """
 
 from __future__ import annotations
 
-import re
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortml.operators.cleaning import TYPED_STAY_COLUMNS, filter_scored_stays, typed_stays
 from cohortml.operators.cohort import latest_stay
@@ -21,36 +23,32 @@ _TYPED_SCHEMA = (
     "outtime timestamp_ntz, age double, sapsi_first double, sapsi_min double, sapsi_max double, "
     "sofa_first double, sofa_min double, sofa_max double"
 )
+_COMMIT_SCHEMA = "version int, folder string"
 
 
-_VERSION = re.compile(r"/version=(\d+)/")
-
-
-def _versions(spark: SparkSession, table_path: str) -> DataFrame | None:
+def _current(spark: SparkSession, table_path: str) -> tuple[int, str | None]:
+    """The newest committed version and its folder; 0 and None before the first merge."""
     try:
-        return spark.read.parquet(table_path)
-    except Exception:
-        return None
+        commits = spark.read.schema(_COMMIT_SCHEMA).parquet(f"{table_path}/commits")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0, None
+    newest = commits.orderBy(F.desc("version")).first()
+    return (newest.version, newest.folder) if newest else (0, None)
 
 
 def current_version(spark: SparkSession, table_path: str) -> int:
-    """The newest version number of the table, 0 when it does not exist yet.
-
-    Read from the file listing alone; no job scans the stored versions.
-    """
-    data = _versions(spark, table_path)
-    if data is None:
-        return 0
-    found = [int(m.group(1)) for f in data.inputFiles() if (m := _VERSION.search(f))]
-    return max(found, default=0)
+    """The newest committed version number of the table, 0 when it does not exist yet."""
+    return _current(spark, table_path)[0]
 
 
 def read_cohort(spark: SparkSession, table_path: str) -> DataFrame:
     """The newest version of the stored cohort table (empty before the first merge)."""
-    v = current_version(spark, table_path)
-    if v == 0:
+    _, folder = _current(spark, table_path)
+    if folder is None:
         return spark.createDataFrame([], _TYPED_SCHEMA)
-    return spark.read.parquet(f"{table_path}/version={v}").select(*TYPED_STAY_COLUMNS)
+    return spark.read.parquet(f"{table_path}/{folder}").select(*TYPED_STAY_COLUMNS)
 
 
 def merge_delivery(spark: SparkSession, table_path: str, raw_delivery: DataFrame) -> DataFrame:
@@ -63,5 +61,8 @@ def merge_delivery(spark: SparkSession, table_path: str, raw_delivery: DataFrame
     stored = read_cohort(spark, table_path)
     incoming = filter_scored_stays(typed_stays(raw_delivery)).select(*TYPED_STAY_COLUMNS)
     merged = latest_stay(stored.unionByName(incoming))
-    merged.write.mode("errorifexists").parquet(f"{table_path}/version={v + 1}")
+    folder = f"version-{v + 1}-{uuid.uuid4().hex}"
+    merged.write.parquet(f"{table_path}/{folder}")
+    commit = spark.createDataFrame([(v + 1, folder)], _COMMIT_SCHEMA)
+    commit.coalesce(1).write.mode("append").parquet(f"{table_path}/commits")
     return read_cohort(spark, table_path)

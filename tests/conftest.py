@@ -85,9 +85,18 @@ def duckdb_rows(tables_dir: str, sql: str, tables=None):
     return con.execute(sql).fetchall()
 
 
+def _close(a, b, tolerance: float) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, tolerance) for x, y in zip(a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return abs(a - b) <= tolerance
+    return a == b
+
+
 def assert_same(df, expected_rows, digits: int = 6):
     got = rows_of(df.collect(), digits)
     want = rows_of(expected_rows, digits)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"
+        # Rounding may go either way at the last digit.
+        assert _close(g, w, 1.5 * 10.0**-digits), f"{g} != {w}"

@@ -46,3 +46,12 @@ def test_approx_distinct_patients_within_five_percent(spark, sf01):
     )[0][0]
     assert got["note_patients"] == pytest.approx(notes, rel=0.05)
     assert got["stay_patients"] == pytest.approx(stays, rel=0.05)
+
+
+@pytest.mark.parametrize("scale", ["1 - 0.00001 * s", "1000 + 0.001 * s", "pow(10, 30 * s - 15)", "-pow(10, 8 * s)"])
+def test_approx_areas_at_any_scale(spark, scale):
+    made_up = spark.range(20000).select(F.lit("r").alias("run_id"), (F.col("id") % 7 == 0).cast("double").alias("label"), F.rand(5).alias("u"))
+    df = made_up.withColumn("s", F.col("label") * 0.3 + F.col("u")).withColumn("score", F.expr(scale))
+    exact, approx = metrics.curve_areas(df).first(), metrics.approx_curve_areas(df).first()
+    assert approx["auroc"] == pytest.approx(exact["auroc"], rel=0.02)
+    assert approx["aupr"] == pytest.approx(exact["aupr"], rel=0.02)

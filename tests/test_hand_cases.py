@@ -13,6 +13,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from cohortml.functions import parsing
 from cohortml.operators import features as feat
 from cohortml.operators import metrics, sampling
 from cohortml.operators.cleaning import typed_notes
@@ -20,6 +21,7 @@ from cohortml.operators.cohort import cohort
 from cohortml.operators.ordering import global_rank, running_totals
 from cohortml.sources.csv import load_csv_table, table_name_from_path
 from cohortml.sources.tables import raw_stays
+from cohortml.streaming import merge
 
 STAYS_CSV = """icustay_id,subject_id,gender,hospital_expire_flg,icustay_intime,icustay_outtime,icustay_admit_age,sapsi_first,sapsi_min,sapsi_max,sofa_first,sofa_min,sofa_max
 s01,p1,F,N,2010-01-01 08:00:00,2010-01-03 08:00:00,60,10,8,12,4,2,5
@@ -118,7 +120,7 @@ def test_areas_are_null_without_a_class_and_exact_for_one_score(spark):
 @pytest.mark.parametrize(
     "path,name",
     [("data/icustay_detail.csv", "icustay_detail"), ("my-file.csv", "file"), ("a.csv.gz", "gz"),
-     ("A.CSV", "CSV"), ("dir/t", "t"), ("dir/", "dir")],
+     ("A.CSV", "CSV"), ("dir/t", "t"), ("dir/", "dir/"), ("stays(1)", "stays(1)")],
 )
 def test_table_names_from_paths(path, name):
     assert table_name_from_path(path) == name
@@ -167,3 +169,35 @@ def test_raw_exports_fall_back_to_headered_csv(spark):
     stays = raw_stays(spark, folder)
     assert stays.count() == 9
     assert [r["patient_id"] for r in cohort(stays).orderBy("patient_id").collect()] == ["p1", "p2", "p3", "p4", "p6"]
+
+
+def test_feature_names_are_compared_exactly(spark):
+    rows = [("a", "hr", 1.0), ("a", "HR", 2.0), ("b", "h`r", 3.0), ("b", "hr", None)]
+    vectors = feat.assemble_vectors(spark.createDataFrame(rows, "patient_id string, feature string, value double"))
+    assert {r.patient_id: r.features for r in vectors.collect()} == {"a": [2.0, 0.0, 1.0], "b": [0.0, 3.0, 0.0]}
+
+
+def test_constant_feature_has_no_deviation(spark):
+    vectors = spark.range(0, 266, 1, 2).select(F.array(F.lit(67.532), F.col("id").cast("double")).alias("features"))
+    stats = feat.scaler_fit(vectors)
+    assert stats.stds[0] == 0.0 and stats.stds[1] > 0
+    assert {r.features[0] for r in feat.scaler_transform(vectors, stats).collect()} == {0.0}
+
+
+def test_csv_keeps_line_breaks(spark):
+    df = _csv(spark, 'a,b\n"one\ntwo",x\n"q ""y""",\n', name="breaks", multi_line=True)
+    assert sorted(tuple(r) for r in df.collect()) == [("one\ntwo", "x"), ('q "y"', "")]
+
+
+def test_numbers_may_be_padded_with_any_white_space(spark):
+    df = spark.createDataFrame([("\t9\n",), ("67\t",)], "v string")
+    assert [r[0] for r in df.select(parsing.strict_decimal("v", "v")).collect()] == [9.0, 67.0]
+
+
+def test_half_written_merge_is_ignored(spark, sf001, tmp_path):
+    table = str(tmp_path / "cohort")
+    merged = merge.merge_delivery(spark, table, raw_stays(spark, sf001))
+    want = merged.count()
+    merged.limit(5).write.parquet(f"{table}/version-2-interrupted")
+    assert merge.read_cohort(spark, table).count() == want
+    assert merge.merge_delivery(spark, table, raw_stays(spark, sf001)).count() == want
