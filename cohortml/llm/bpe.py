@@ -14,10 +14,11 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_PIECES = 200_000
+CACHED_PIECES = 500_000
 
 _LETTERS = {i: 0x100 + i for i in range(256)}
 _NORMAL, _UNKNOWN, _BPE = 1, 2, 2
@@ -119,8 +120,18 @@ def decode(encoded: DataFrame, tokens: list[bytes]) -> DataFrame:
     """Add ``decoded``, the bytes that a row's ``tokens`` stand for."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        letters_of = np.frombuffer(b"".join(tokens), np.uint8)
+        sizes = np.array([len(t) for t in tokens], np.int64)
+        starts = np.cumsum(sizes) - sizes
         for batch in batches:
-            out = [b"".join(map(tokens.__getitem__, ids.values.to_pylist())) for ids in batch["tokens"]]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(out, pa.binary())], [*batch.schema.names, "decoded"])
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                ids = part["tokens"].flatten().to_numpy()
+                ends = np.append(0, np.cumsum(sizes[ids]))
+                place = np.repeat(starts[ids] - ends[:-1], sizes[ids]) + np.arange(ends[-1])
+                rows = np.append(0, np.cumsum(pc.list_value_length(part["tokens"]).to_numpy()))
+                buffers = [None, pa.py_buffer(ends[rows].astype(np.int32)), pa.py_buffer(letters_of[place])]
+                out = pa.Array.from_buffers(pa.binary(), part.num_rows, buffers)
+                yield pa.RecordBatch.from_arrays([*part.columns, out], [*part.schema.names, "decoded"])
 
     return encoded.select("doc_id", "tokens").mapInArrow(run, "doc_id long, tokens array<int>, decoded binary")
