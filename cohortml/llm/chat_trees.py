@@ -10,14 +10,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from hashlib import blake2b
+from functools import lru_cache
+from itertools import accumulate, chain, pairwise
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortml.llm.arrays import whole_groups
-
 BEGIN, END = "<s>", "</s>"
 # Control strings of common chat templates; texts must not be able to forge them.
 _CONTROL = re.compile(r"([<\[])(\\*)(/?(?:s>|INST\]))")
@@ -28,6 +28,14 @@ SEQUENCE_SCHEMA = (
     "sees:array<struct<start:int,stop:int>>>>, conversations array<struct<conv_id:long,last:int>>"
 )
 _TURNS = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
+_STRETCHES = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
+_PLACES = [(name, pa.int32()) for name in ("start", "body", "stop")]
+_WRITTEN = pa.list_(
+    pa.struct([*_PLACES, ("position", pa.int64()), ("parent", pa.int32()), ("loss", pa.bool_()), ("sees", _STRETCHES)])
+)
+_MEMBERS = pa.list_(pa.struct([("conv_id", pa.int64()), ("last", pa.int32())]))
+# Characters of text handed back to Spark at a time.
+BATCH_CHARS = 1 << 20
 
 
 def escape(text: str) -> str:
@@ -40,25 +48,32 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(r"\1\2\3", text)
 
 
+@lru_cache(1024)
 def _heading(role: str) -> str:
     return escape(role.replace("\\", "\\\\").replace("\n", "\\n")) + "\n"
 
 
+@lru_cache(1024)
 def _role(heading: str) -> str:
     return re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], unescape(heading))
 
 
-def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per conversation: its turns, and a digest per turn to sort by."""
-    for table in whole_groups(batches, ["conv_id"], 8 << 20):
-        out: dict[int, list] = {}
-        for conv, role, text in zip(*(table[k].to_pylist() for k in ("conv_id", "role", "text"))):
-            out.setdefault(conv, []).append({"role": role or "", "text": text or ""})
-        keys = [b"".join(blake2b(f"{t['role']}\n{t['text']}".encode(), digest_size=8).digest() for t in x) for x in out.values()]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(out), pa.int64()), pa.array(keys, pa.binary()), pa.array(list(out.values()), _TURNS)],
-            ["conv_id", "path", "turns"],
-        )
+def _lists(rows: list[list[tuple]], kind: pa.ListType) -> pa.ListArray:
+    """Lists of tuples as an Arrow array of lists of structs."""
+    fields = [kind.value_type.field(i) for i in range(kind.value_type.num_fields)]
+    columns = list(zip(*chain.from_iterable(rows))) or [()] * len(fields)
+    arrays = [_lists(c, f.type) if pa.types.is_list(f.type) else pa.array(c, f.type) for c, f in zip(columns, fields)]
+    bounds = pa.array(list(accumulate(map(len, rows), initial=0)), pa.int32())
+    return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(arrays, fields=fields))
+
+
+def _tuples(lists: pa.ListArray) -> list[list[tuple]]:
+    """The reverse of ``_lists``."""
+    inner = lists.flatten()
+    fields = [inner.field(i) for i in range(inner.type.num_fields)]
+    rows = list(zip(*(_tuples(f) if pa.types.is_list(f.type) else f.to_pylist() for f in fields)))
+    ends = list(accumulate(pc.list_value_length(lists).to_pylist(), initial=0))
+    return [rows[a:b] for a, b in pairwise(ends)]
 
 
 class _Sequence:
@@ -67,42 +82,62 @@ class _Sequence:
     def __init__(self):
         self.parts, self.length, self.turns, self.conversations, self.path = [], 0, [], [], []
 
-    def shared(self, turns: list[dict]) -> int:
+    def shared(self, turns: list[tuple]) -> int:
         n = 0
         while n < min(len(turns), len(self.path)) and self.path[n][0] == turns[n]:
             n += 1
         return n
 
-    def add(self, conv: int, turns: list[dict]) -> None:
+    def add(self, conv: int, turns: list[tuple]) -> None:
         del self.path[self.shared(turns) :]
         for turn in turns[len(self.path) :]:
-            parent = self.path[-1][1] if self.path else -1
-            before = self.turns[parent] if self.path else None
-            sees = [dict(x) for x in before["sees"]] if before else []
-            if before and sees and sees[-1]["stop"] == before["start"]:
-                sees[-1]["stop"] = before["stop"]
-            elif before:
-                sees.append({"start": before["start"], "stop": before["stop"]})
-            head = BEGIN + _heading(turn["role"])
-            text = head + escape(turn["text"]) + END
-            self.turns.append(
-                {
-                    "start": self.length,
-                    "body": self.length + len(head),
-                    "stop": self.length + len(text),
-                    "position": before["position"] + before["stop"] - before["start"] if before else 0,
-                    "parent": parent,
-                    "loss": turn["role"] == "assistant",
-                    "sees": sees,
-                }
-            )
-            self.path.append((turn, len(self.turns) - 1))
-            self.parts.append(text)
-            self.length += len(text)
-        self.conversations.append({"conv_id": conv, "last": self.path[-1][1] if self.path else -1})
-
-    def row(self) -> dict:
-        return {"text": "".join(self.parts), "turns": self.turns, "conversations": self.conversations}
+            parent, position, sees = -1, 0, []
+            if self.path:
+                parent = self.path[-1][1]
+                start, _, stop, position, _, _, sees = self.turns[parent]
+                position += stop - start
+                if sees and sees[-1][1] == start:
+                    sees = [*sees[:-1], (sees[-1][0], stop)]
+                else:
+                    sees = [*sees, (start, stop)]
+            role, text = turn
+            head = BEGIN + _heading(role)
+            written = head + escape(text) + END
+            end = self.length + len(written)
+            self.path.append((turn, len(self.turns)))
+            self.turns.append((self.length, self.length + len(head), end, position, parent, role == "assistant", sees))
+            self.parts.append(written)
+            self.length = end
+        self.conversations.append((conv, self.path[-1][1]))
+
+
+def _written(sequences: list[_Sequence]) -> pa.RecordBatch:
+    columns = [
+        pa.array(["".join(s.parts) for s in sequences], pa.string()),
+        _lists([s.turns for s in sequences], _WRITTEN),
+        _lists([s.conversations for s in sequences], _MEMBERS),
+    ]
+    return pa.RecordBatch.from_arrays(columns, ["text", "turns", "conversations"])
+
+
+def _build(max_chars: int, max_conversations: int):
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done, chars, now = [], 0, _Sequence()
+        for batch in batches:
+            for conv, turns in zip(batch["conv_id"].to_pylist(), _tuples(batch["turns"])):
+                full = now.length >= max_chars or len(now.conversations) >= max_conversations
+                if now.conversations and (full or not now.shared(turns)):
+                    done.append(now)
+                    chars += now.length
+                    now = _Sequence()
+                    if chars >= BATCH_CHARS:
+                        yield _written(done)
+                        done, chars = [], 0
+                now.add(conv, turns)
+        if now.conversations:
+            yield _written([*done, now])
+
+    return build
 
 
 def format_conversations(rows: DataFrame, max_chars: int = 1 << 18, max_conversations: int = 1024) -> DataFrame:
@@ -121,45 +156,16 @@ def format_conversations(rows: DataFrame, max_chars: int = 1 << 18, max_conversa
     ``sees`` besides itself; and the ``conversations``, each with its last turn.
     """
 
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now = _Sequence()
-        schema = pa.schema([("text", pa.string()), ("turns", _SEQUENCE_TURNS), ("conversations", _MEMBERS)])
-        for batch in batches:
-            for conv, turns in zip(batch["conv_id"].to_pylist(), batch["turns"]):
-                turns = turns.as_py()
-                full = now.length >= max_chars or len(now.conversations) >= max_conversations
-                if now.conversations and (full or not now.shared(turns)):
-                    yield pa.RecordBatch.from_pylist([now.row()], schema)
-                    now = _Sequence()
-                now.add(conv, turns)
-        if now.conversations:
-            yield pa.RecordBatch.from_pylist([now.row()], schema)
-
-    whole = (
-        rows.select("conv_id", "turn", "role", "text")
-        .repartition("conv_id")
-        .sortWithinPartitions("conv_id", "turn", "role", "text")
-        .mapInArrow(_gather, "conv_id long, path binary, turns array<struct<role:string,text:string>>")
+    turn = F.struct("turn", "role", "text")
+    said = F.transform(
+        F.sort_array(F.collect_list(turn)),
+        lambda t: F.struct(F.coalesce(t["role"], F.lit("")).alias("role"), F.coalesce(t["text"], F.lit("")).alias("text")),
     )
-    ordered = whole.repartitionByRange("path", "conv_id").sortWithinPartitions("path", "conv_id")
-    return ordered.mapInArrow(build, SEQUENCE_SCHEMA)
-
-
-_STRETCH = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
-_SEQUENCE_TURNS = pa.list_(
-    pa.struct(
-        [
-            ("start", pa.int32()),
-            ("body", pa.int32()),
-            ("stop", pa.int32()),
-            ("position", pa.int64()),
-            ("parent", pa.int32()),
-            ("loss", pa.bool_()),
-            ("sees", _STRETCH),
-        ]
-    )
-)
-_MEMBERS = pa.list_(pa.struct([("conv_id", pa.int64()), ("last", pa.int32())]))
+    # Equal beginnings have equal digests, so sorting by them brings them together.
+    path = F.transform("turns", lambda t: F.xxhash64(t["role"], t["text"]))
+    whole = rows.groupBy("conv_id").agg(said.alias("turns")).select("conv_id", "turns", path.alias("path"))
+    ordered = whole.repartitionByRange("path", "conv_id").sortWithinPartitions("path", "conv_id").select("conv_id", "turns")
+    return ordered.mapInArrow(_build(max_chars, max_conversations), SEQUENCE_SCHEMA)
 
 
 def read_conversations(sequences: DataFrame) -> DataFrame:
@@ -171,25 +177,23 @@ def read_conversations(sequences: DataFrame) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, turns, members in zip(*(batch[k] for k in ("text", "turns", "conversations"))):
-                text, turns = text.as_py(), turns.as_py()
-                out = {"conv_id": [], "turns": [], "loss_text": [], "formatted_chars": []}
-                for member in members.as_py():
-                    last = turns[member["last"]] if member["last"] >= 0 else None
-                    seen = [*last["sees"], {"start": last["start"], "stop": last["stop"]}] if last else []
-                    formatted = "".join(text[s["start"] : s["stop"]] for s in seen)
+            out = []
+            for text, turns, members in zip(batch["text"].to_pylist(), _tuples(batch["turns"]), _tuples(batch["conversations"])):
+                for conv, at in members:
+                    start, _, stop, *_, sees = turns[at]
+                    formatted = "".join([text[a:b] for a, b in [*sees, (start, stop)]])
                     pieces = [x.split("\n", 1) for x in formatted.replace(END, "").split(BEGIN)[1:]]
-                    path, at = [], member["last"]
+                    loss = []
                     while at >= 0:
-                        path.append(turns[at])
-                        at = turns[at]["parent"]
-                    loss = [text[t["body"] : t["stop"] - len(END)] for t in reversed(path) if t["loss"]]
-                    out["conv_id"].append(member["conv_id"])
-                    out["turns"].append([{"role": _role(head), "text": unescape(body)} for head, body in pieces])
-                    out["loss_text"].append("".join(map(unescape, loss)))
-                    out["formatted_chars"].append(len(formatted))
-                kinds = {"conv_id": pa.int64(), "turns": _TURNS, "loss_text": pa.string(), "formatted_chars": pa.int64()}
-                yield pa.RecordBatch.from_arrays([pa.array(v, kinds[k]) for k, v in out.items()], list(out))
+                        _, body, stop, _, parent, counts, _ = turns[at]
+                        if counts:
+                            loss.append(unescape(text[body : stop - len(END)]))
+                        at = parent
+                    said = [(_role(head), unescape(body)) for head, body in pieces]
+                    out.append((conv, said, "".join(reversed(loss)), len(formatted)))
+            convs, said, loss, chars = zip(*out) if out else [()] * 4
+            columns = [pa.array(convs, pa.int64()), _lists(said, _TURNS), pa.array(loss, pa.string()), pa.array(chars, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["conv_id", "turns", "loss_text", "formatted_chars"])
 
     return sequences.mapInArrow(
         read, "conv_id long, turns array<struct<role:string,text:string>>, loss_text string, formatted_chars long"
