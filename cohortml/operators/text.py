@@ -8,8 +8,8 @@ term from 0 by descending total occurrences, ties by term in code-point order.
 Plan shape: one shuffle deduplicates documents by id; per-document term counts
 then aggregate without another shuffle (the data is already clustered by
 document). The vocabulary is a partial aggregation by term followed by a
-distributed rank; attaching indices is an equi-join on term that adaptive
-execution turns into a broadcast when the measured vocabulary is small.
+distributed rank; indices and weights are attached in one equi-join on term,
+with the few common terms, of which every document has a row, broadcast.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from cohortml.operators.ordering import global_rank
 
 # Maximal runs of Unicode letters and digits.
 TERM_PATTERN = r"[\p{L}\p{N}]+"
+# A term with over one part in this many of all rows is common; there are fewer of them than this.
+COMMON_PART = 5000
 
 
 def note_documents(raw_notes: DataFrame) -> DataFrame:
@@ -70,25 +72,28 @@ def term_index(frequencies: DataFrame) -> DataFrame:
 
 
 def indexed_counts(doc_terms: DataFrame, index: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """``(doc_id, extra..., term_index, cnt)`` with ``cnt`` a double."""
-    return doc_terms.join(index.select("term", "term_index"), "term", "inner").select(
+    """``(doc_id, extra..., term_index, cnt)`` with ``cnt`` a double.
+
+    ``extra`` may name columns of either input. Common terms would fill single
+    join partitions, so they are joined by broadcast and the others by shuffle.
+    """
+    rows = index.agg(F.sum("documents")).first()[0] or 0
+    is_common = F.col("documents") > rows / COMMON_PART
+    common = F.broadcast(index.where(is_common))
+    rest = doc_terms.join(common.select("term"), "term", "left_anti").join(index.where(~is_common), "term")
+    return doc_terms.join(common, "term").unionByName(rest).select(
         "doc_id", *extra, "term_index", F.col("cnt").cast("double").alias("cnt")
     )
 
 
-def vocabulary_stats(frequencies: DataFrame, doc_terms: DataFrame) -> tuple[int, int]:
+def vocabulary_stats(doc_terms: DataFrame) -> tuple[int, int]:
     """``(terms, documents)``: vocabulary size and the number of documents with a term."""
-    terms = frequencies.count()
-    documents = doc_terms.select("doc_id").distinct().count()
-    return terms, documents
+    return tuple(doc_terms.select(c).distinct().count() for c in ("term", "doc_id"))
 
 
-def idf_weights(frequencies: DataFrame, documents: int) -> DataFrame:
-    """``(term, idf)`` with ``idf = ln((D + 1) / (df + 1))``; a term in every document gets 0."""
-    d = float(documents)
-    return frequencies.select(
-        "term", F.log((F.lit(d) + 1.0) / (F.col("documents").cast("double") + 1.0)).alias("idf")
-    )
+def idf(documents: int) -> Column:
+    """``ln((D + 1) / (documents + 1))`` of an index row; a term in every document gets 0."""
+    return F.log((F.lit(float(documents)) + 1.0) / (F.col("documents").cast("double") + 1.0))
 
 
 def sparse_vectors(entries: DataFrame, key: str, size: int, value: str = "cnt") -> DataFrame:

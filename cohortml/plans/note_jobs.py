@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortml.functions.encoding import outcome_label
 from cohortml.operators import text
+from cohortml.operators.cleaning import kept_notes
 from cohortml.operators.cohort import cohort
 from cohortml.plans._io import write_table
 from cohortml.session import materialize
@@ -22,20 +25,17 @@ class _Corpus:
         self.extra = extra
         # Written once and read by the vocabulary, the counts and the sizes.
         self.doc_terms = materialize(text.document_term_counts(docs, extra))
-        self.frequencies = text.term_frequencies(self.doc_terms)
-        self._index = None
 
-    @property
+    @cached_property
     def index(self) -> DataFrame:
-        if self._index is None:
-            self._index = text.term_index(self.frequencies)
-        return self._index
+        return text.term_index(text.term_frequencies(self.doc_terms))
 
     def counts(self) -> DataFrame:
         return text.indexed_counts(self.doc_terms, self.index, self.extra)
 
+    @cached_property
     def sizes(self) -> tuple[int, int]:
-        return text.vocabulary_stats(self.frequencies, self.doc_terms)
+        return text.vocabulary_stats(self.doc_terms)
 
 
 def tokenize_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,17 +55,17 @@ def term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct terms and documents with at least one term."""
-    terms, documents = _Corpus(spark, tables_dir).sizes()
+    notes = kept_notes(raw_notes(spark, tables_dir)).select(F.col("note_id").alias("doc_id"), text.terms_of(F.col("text")).alias("terms"))
+    # Repeated rows change neither count, so no text is shuffled to remove them.
+    documents = notes.where(F.size("terms") > 0).select("doc_id").distinct().count()
+    terms = notes.select(F.explode("terms").alias("term")).distinct().count()
     return spark.createDataFrame([(int(terms), int(documents))], "terms int, documents bigint")
 
 
 def _tfidf(corpus: _Corpus) -> DataFrame:
-    _, documents = corpus.sizes()
-    idf = text.idf_weights(corpus.frequencies, documents)
-    return corpus.counts().join(
-        idf.join(corpus.index.select("term", "term_index"), "term").select("term_index", "idf"),
-        "term_index",
-    ).select("doc_id", "term_index", "cnt", "idf", (F.col("cnt") * F.col("idf")).alias("weight"))
+    _, documents = corpus.sizes
+    weighted = text.indexed_counts(corpus.doc_terms, corpus.index.withColumn("idf", text.idf(documents)), ("idf",))
+    return weighted.select("doc_id", "term_index", "cnt", "idf", (F.col("cnt") * F.col("idf")).alias("weight"))
 
 
 def tfidf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def tfidf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 def note_term_vectors(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """A sparse term-count vector per note, written as a table."""
     corpus = _Corpus(spark, tables_dir)
-    terms, _ = corpus.sizes()
+    terms, _ = corpus.sizes
     vectors = text.sparse_vectors(corpus.counts(), "doc_id", terms)
     return write_table(spark, vectors, "note_term_vectors", output)
 
@@ -84,7 +84,7 @@ def note_term_vectors(spark: SparkSession, tables_dir: str, output: str | None =
 def note_tfidf_vectors(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """A sparse TF-IDF vector per note, written as a table."""
     corpus = _Corpus(spark, tables_dir)
-    terms, _ = corpus.sizes()
+    terms, _ = corpus.sizes
     vectors = text.sparse_vectors(_tfidf(corpus), "doc_id", terms, value="weight")
     return write_table(spark, vectors, "note_tfidf_vectors", output)
 
@@ -97,7 +97,7 @@ def patient_note_term_vectors(spark: SparkSession, tables_dir: str) -> DataFrame
     -- and only then collected into one vector per patient.
     """
     corpus = _Corpus(spark, tables_dir, by_patient=True)
-    terms, _ = corpus.sizes()
+    terms, _ = corpus.sizes
     per_patient = corpus.counts().groupBy("patient_id", "term_index").agg(F.sum("cnt").alias("cnt"))
     return text.sparse_vectors(per_patient, "patient_id", terms)
 
@@ -111,9 +111,12 @@ def note_length_by_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
     join with the cohort, so a patient with a tenth of all notes is
     aggregated across many tasks and joins as a single row.
     """
-    docs = text.note_documents(raw_notes(spark, tables_dir))
-    per_patient = docs.groupBy("patient_id").agg(
-        F.count(F.lit(1)).alias("notes"), F.sum(F.size(text.terms_of(F.col("text")))).alias("terms")
+    # Terms are counted before repeated notes are removed, so no text is shuffled.
+    lengths = kept_notes(raw_notes(spark, tables_dir)).select(
+        "note_id", F.coalesce("subject_id", F.lit("")).alias("patient_id"), F.size(text.terms_of(F.col("text"))).alias("terms")
+    )
+    per_patient = lengths.dropDuplicates(["note_id"]).groupBy("patient_id").agg(
+        F.count(F.lit(1)).alias("notes"), F.sum("terms").alias("terms")
     )
     labels = cohort(raw_stays(spark, tables_dir)).select("patient_id", outcome_label("expire_flag").alias("label"))
     joined = labels.join(per_patient, "patient_id", "left")

@@ -21,7 +21,7 @@ from cohortml.operators import features as feat
 from cohortml.operators import forest as rf
 from cohortml.operators import sampling
 from cohortml.operators.cohort import cohort
-from cohortml.operators.linear import LOGISTIC, SVM, fit_linear, linear_score
+from cohortml.operators.linear import ITERATIONS, LOGISTIC, SVM, fit_linear, linear_score
 from cohortml.operators.metrics import curve_areas
 from cohortml.plans._io import write_table
 from cohortml.session import materialize
@@ -67,24 +67,19 @@ def study_sets(labeled: DataFrame, regimes=REGIMES) -> DataFrame:
     return out
 
 
-def _linear_rows(sets: DataFrame, regimes=REGIMES) -> tuple[DataFrame, dict]:
+def _linear_rows(sets: DataFrame, regimes=REGIMES, iterations: int = ITERATIONS) -> tuple[DataFrame, dict]:
+    """Test scores of all linear models, from one pass over the test rows, and the weights."""
     train = sets.where(F.col("part") == "train")
-    weights = fit_linear(train, LINEAR_MODELS, size=SIZE, group="regime", groups=regimes)
-    test = sets.where(F.col("part") == "test")
-    scored = None
+    weights = fit_linear(train, LINEAR_MODELS, size=SIZE, iterations=iterations, group="regime", groups=regimes)
+    scores = []
     for m in LINEAR_MODELS:
-        for regime in regimes:
-            part = test.where(F.col("regime") == regime).select(
-                "regime",
-                F.lit(m.kind).alias("model"),
-                linear_score(m, weights[(regime, m.kind)]).alias("score"),
-                "label",
-            )
-            scored = part if scored is None else scored.unionByName(part)
-    return scored, weights
+        own = [F.when(F.col("regime") == r, linear_score(m, weights[(r, m.kind)])) for r in regimes]
+        scores.append(F.struct(F.lit(m.kind).alias("model"), F.coalesce(*own).alias("score")))
+    test = sets.where(F.col("part") == "test").select("regime", "label", F.explode(F.array(*scores)).alias("s"))
+    return test.select("regime", "s.model", "s.score", "label"), weights
 
 
-def _forest_rows(sets: DataFrame, regimes=REGIMES) -> DataFrame:
+def _forest_rows(sets: DataFrame, regimes=REGIMES, trees: int = rf.NUM_TREES) -> DataFrame:
     """Forest scores of every regime's test rows.
 
     The regimes' forests are independent, so they are fitted as concurrent
@@ -97,7 +92,7 @@ def _forest_rows(sets: DataFrame, regimes=REGIMES) -> DataFrame:
         train = sets.where((F.col("regime") == regime) & (F.col("part") == "train"))
         if not train.head(1):
             return regime, None
-        return regime, rf.train_forest(train)
+        return regime, rf.train_forest(train, num_trees=trees)
 
     with ThreadPoolExecutor(max_workers=max(1, len(regimes))) as pool:
         models = dict(pool.map(fit, regimes))
@@ -113,14 +108,14 @@ def _forest_rows(sets: DataFrame, regimes=REGIMES) -> DataFrame:
     return scored
 
 
-def _all_model_rows(sets: DataFrame, regimes) -> tuple[DataFrame, DataFrame | None]:
+def _all_model_rows(sets: DataFrame, regimes, iterations: int, trees: int) -> tuple[DataFrame, DataFrame | None]:
     """Linear and forest test scores; the linear descent (many small jobs) runs
     in its own driver thread while the forests are fitted."""
     from concurrent.futures import ThreadPoolExecutor
 
     with ThreadPoolExecutor(max_workers=1) as pool:
-        linear = pool.submit(_linear_rows, sets, regimes)
-        forest_scores = _forest_rows(sets, regimes)
+        linear = pool.submit(_linear_rows, sets, regimes, iterations)
+        forest_scores = _forest_rows(sets, regimes, trees)
         linear_scores, _ = linear.result()
     return linear_scores, forest_scores
 
@@ -142,21 +137,27 @@ def _report(
     return report.select("regime", "model", "auroc", "aupr")
 
 
-def linear_model_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def linear_model_report(spark: SparkSession, tables_dir: str, iterations: int = ITERATIONS) -> DataFrame:
     """SVM and logistic weights and held-out AUROC and AUPR in both regimes (4 rows)."""
-    sets = study_sets(_labeled(spark, tables_dir))
-    scores, weights = _linear_rows(sets)
+    sets = materialize(study_sets(_labeled(spark, tables_dir)))
+    scores, weights = _linear_rows(sets, iterations=iterations)
     return _report(spark, scores, [m.kind for m in LINEAR_MODELS], weights)
 
 
-def mortality_model_report(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def mortality_model_report(
+    spark: SparkSession,
+    tables_dir: str,
+    output: str | None = None,
+    iterations: int = ITERATIONS,
+    trees: int = rf.NUM_TREES,
+) -> DataFrame:
     """The study's six-row report: (regime, model, auroc, aupr) for SVM, logistic and forest.
 
     Written as a table. Forest values depend on bootstrap randomness.
     """
     sets = study_sets(_labeled(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        linear_scores, forest_scores = _all_model_rows(sets, REGIMES)
+        linear_scores, forest_scores = _all_model_rows(sets, REGIMES, iterations, trees)
         scores = linear_scores if forest_scores is None else linear_scores.unionByName(forest_scores)
         report = _report(spark, scores, [m.kind for m in LINEAR_MODELS] + ["forest"])
         return write_table(spark, report, "mortality_model_report", output)
@@ -164,22 +165,26 @@ def mortality_model_report(spark: SparkSession, tables_dir: str, output: str | N
         sets.unpersist()
 
 
-def _experiment(spark: SparkSession, tables_dir: str, regime: str) -> DataFrame:
+def _experiment(spark: SparkSession, tables_dir: str, regime: str, iterations: int, trees: int) -> DataFrame:
     regimes = (regime,)
     sets = materialize(study_sets(_labeled(spark, tables_dir), regimes))
-    linear_scores, forest_scores = _all_model_rows(sets, regimes)
+    linear_scores, forest_scores = _all_model_rows(sets, regimes, iterations, trees)
     scores = linear_scores if forest_scores is None else linear_scores.unionByName(forest_scores)
     return _report(spark, scores, [m.kind for m in LINEAR_MODELS] + ["forest"], regimes=regimes)
 
 
-def experiment_imbalanced(spark: SparkSession, tables_dir: str) -> DataFrame:
+def experiment_imbalanced(
+    spark: SparkSession, tables_dir: str, iterations: int = ITERATIONS, trees: int = rf.NUM_TREES
+) -> DataFrame:
     """The three models on one split at the natural class ratio (three rows)."""
-    return _experiment(spark, tables_dir, "imbalanced")
+    return _experiment(spark, tables_dir, "imbalanced", iterations, trees)
 
 
-def experiment_balanced(spark: SparkSession, tables_dir: str) -> DataFrame:
+def experiment_balanced(
+    spark: SparkSession, tables_dir: str, iterations: int = ITERATIONS, trees: int = rf.NUM_TREES
+) -> DataFrame:
     """The three models after 1:1 balancing by drawn survivors; the test part is balanced too."""
-    return _experiment(spark, tables_dir, "balanced")
+    return _experiment(spark, tables_dir, "balanced", iterations, trees)
 
 
 def split_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -213,7 +218,7 @@ def leak_free_linear_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                 F.lit(regime).alias("regime"), F.lit(part).alias("part"), "patient_id", "label", "features"
             )
             sets = scaled if sets is None else sets.unionByName(scaled)
-    scores, weights = _linear_rows(sets)
+    scores, weights = _linear_rows(materialize(sets))
     return _report(spark, scores, [m.kind for m in LINEAR_MODELS], weights)
 
 

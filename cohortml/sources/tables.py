@@ -48,24 +48,29 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(_path(tables_dir, name, "parquet"))
 
 
-def _raw(spark: SparkSession, tables_dir: str, name: str, columns, multi_line: bool) -> DataFrame:
+def _raw(spark: SparkSession, tables_dir: str, name: str, multi_line: bool) -> DataFrame:
     try:
-        df = read_table(spark, tables_dir, name)
+        return read_table(spark, tables_dir, name)
     except AnalysisException:
         # No Parquet table of that name: read the headered CSV export instead.
-        df = read_csv_text(spark, _path(tables_dir, name, "csv"), multi_line=multi_line)
-    return df.select([F.col(c) for c in columns])
+        return read_csv_text(spark, _path(tables_dir, name, "csv"), multi_line=multi_line)
 
 
 def raw_stays(spark: SparkSession, tables_dir: str, name: str = "icu_stays") -> DataFrame:
     """The raw stay export, all text."""
-    df = _raw(spark, tables_dir, name, STAY_COLUMNS, multi_line=False)
+    df = _raw(spark, tables_dir, name, multi_line=False)
     return df.select([F.col(c).cast("string").alias(c) for c in STAY_COLUMNS])
 
 
 def raw_notes(spark: SparkSession, tables_dir: str, name: str = "note_events") -> DataFrame:
-    """The raw note export; ``note_id`` is a bigint, the rest text."""
-    df = _raw(spark, tables_dir, name, NOTE_COLUMNS, multi_line=True)
+    """The raw note export; ``note_id`` is a bigint, the rest text.
+
+    An export without note ids gets them from a 64-bit hash of each note's
+    columns, so that a note delivered twice still counts once.
+    """
+    df = _raw(spark, tables_dir, name, multi_line=True)
+    if "note_id" not in df.columns:
+        df = df.withColumn("note_id", F.xxhash64(*NOTE_COLUMNS[1:]))
     return df.select(
         F.col("note_id").cast("bigint").alias("note_id"),
         *[F.col(c).cast("string").alias(c) for c in NOTE_COLUMNS[1:]],

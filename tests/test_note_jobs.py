@@ -31,3 +31,11 @@ def test_terms_split_on_everything_but_letters_and_digits(spark):
     df = spark.createDataFrame([(1, 'Pain, "ache" 2L\t°C µg–ïx ≥3')], "doc_id long, text string")
     got = [r["term"] for r in text.tokenize(df).orderBy("pos").collect()]
     assert got == ["pain", "ache", "2l", "c", "µg", "ïx", "3"]
+
+
+def test_notes_without_ids_count_once_per_content(spark, sf001, tmp_path):
+    notes = spark.read.parquet(f"{sf001}/note_events.parquet")
+    notes.drop("note_id").write.parquet(f"{tmp_path}/note_events.parquet")
+    distinct = notes.where("text <> ''").drop("note_id").distinct().count()
+    assert nj.tokenize_notes(spark, str(tmp_path)).select("doc_id").distinct().count() <= distinct
+    assert nj.vocabulary_size(spark, str(tmp_path)).first().terms == nj.vocabulary_size(spark, sf001).first().terms

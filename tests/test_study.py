@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
+from cohortml.operators import features, sampling
+from cohortml.operators.cohort import cohort
+from cohortml.operators.linear import fit_linear
 from cohortml.plans import cohort_jobs, study
 from cohortml.plans import study_sql as sql
-from tests.conftest import assert_same, duckdb_rows, rows_of
+from cohortml.sources.tables import raw_stays
+from tests.conftest import assert_same, duckdb_rows
 
 
 def test_cohort_labeled_vectors(spark, sf01):
@@ -34,9 +39,25 @@ def test_mortality_report_has_six_rows_and_matches_linear_areas(spark, sf001):
 
 
 def test_leak_free_report_scales_on_training_rows(spark, sf001):
-    rows = rows_of(study.leak_free_linear_report(spark, sf001).collect())
-    assert len(rows) == 4
-    assert all(len(r[2]) == 8 for r in rows)
+    rows = study.leak_free_linear_report(spark, sf001).where("regime = 'imbalanced'").collect()
+    vectors = sampling.train_test_split(features.cohort_vectors(cohort(raw_stays(spark, sf001))))
+    train = vectors.where("part = 'train'").select("patient_id", "label", "features").toPandas()
+    x = np.array(train["features"].tolist())
+    train["features"] = list(((x - x.mean(0)) / x.std(0, ddof=1)).tolist())
+    weights = fit_linear(spark.createDataFrame(train), size=8)
+    assert len(rows) == 2
+    for r in rows:
+        assert r["weights"] == pytest.approx(list(weights[(None, r["model"])]), abs=1e-6)
+
+
+def test_experiments_match_the_linear_report(spark, sf001):
+    linear = {(r["regime"], r["model"]): r for r in study.linear_model_report(spark, sf001, iterations=5).collect()}
+    for job in (study.experiment_imbalanced, study.experiment_balanced):
+        rows = [r for r in job(spark, sf001, iterations=5, trees=3).collect() if r["model"] != "forest"]
+        assert len(rows) == 2
+        for r in rows:
+            want = linear[(r["regime"], r["model"])]
+            assert (r["auroc"], r["aupr"]) == pytest.approx((want["auroc"], want["aupr"]))
 
 
 def test_feature_importance_sums_to_one_per_regime(spark, sf001):
