@@ -90,9 +90,11 @@ def typed_notes(raw: DataFrame) -> DataFrame:
 
     ``admission_id`` NULL becomes ``''``; the text is kept byte for byte; an
     unreadable chart time on a kept note raises an error naming ``charttime``.
+    The result has a ``note_id`` only if ``raw`` has one.
     """
+    ids = [F.col("note_id").cast("bigint").alias("note_id")] if "note_id" in raw.columns else []
     return kept_notes(raw).select(
-        F.col("note_id").cast("bigint").alias("note_id"),
+        *ids,
         text_or_empty("subject_id").alias("patient_id"),
         text_or_empty("hadm_id").alias("admission_id"),
         lenient_chart_time("charttime", "charttime").alias("charttime"),

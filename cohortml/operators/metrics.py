@@ -73,6 +73,33 @@ def curve_areas(
     return areas_from_counts(score_counts(scores, by, F.col(score).cast("double"), label), by)
 
 
+def operating_points(
+    scores: DataFrame, by: Sequence[str] = ("run_id",), score: str = "score", label: str = "label"
+) -> DataFrame:
+    """Outcomes of an alarm at every distinct score of a run: ``(by..., threshold,
+    tp, fp, fn, tn, recall, false_alarm_rate, precision)``.
+
+    Rows with ``score >= threshold`` raise the alarm. A rate whose denominator is
+    0 is NULL.
+    """
+    by = list(by)
+    counts = score_counts(scores, by, F.col(score).cast("double"), label)
+    cum = running_totals(counts, [F.col("score").desc()], ["p", "n"], partition_by=by)
+    totals = cum.groupBy(*by).agg(F.max("cum_p").alias("_p"), F.max("cum_n").alias("_n"))
+    tp, fp = F.col("cum_p"), F.col("cum_n")
+    return cum.join(totals, by).select(
+        *by,
+        F.col("score").alias("threshold"),
+        tp.alias("tp"),
+        fp.alias("fp"),
+        (F.col("_p") - tp).alias("fn"),
+        (F.col("_n") - fp).alias("tn"),
+        F.try_divide(tp, F.col("_p")).alias("recall"),
+        F.try_divide(fp, F.col("_n")).alias("false_alarm_rate"),
+        F.try_divide(tp, tp + fp).alias("precision"),
+    )
+
+
 # Quantiles taken from each class of a run, and how many edges are compared at once.
 CURVE_QUANTILES = 512
 _EDGE_GROUP = 32

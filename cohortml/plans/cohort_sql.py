@@ -69,6 +69,7 @@ FROM (SELECT * FROM note_events WHERE text IS NOT NULL AND text <> '') k
 
 STAYS_TYPED_INGEST_SQL = TYPED_STAYS_SQL
 NOTES_TYPED_INGEST_SQL = TYPED_NOTES_SQL
+NOTES_CSV_INGEST_SQL = f"SELECT patient_id, admission_id, charttime, text FROM ({TYPED_NOTES_SQL}) n"
 FILTER_SCORED_STAYS_SQL = SCORED_STAYS_SQL
 LATEST_STAY_SQL = COHORT_SQL
 

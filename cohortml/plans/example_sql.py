@@ -154,3 +154,15 @@ SELECT run_id, CAST(floor(10.0 * lower / n) AS INTEGER) AS decile, CAST(sum(rows
        sum(deaths) / sum(rows) AS observed_rate
 FROM c GROUP BY run_id, decile
 """
+
+OPERATING_POINTS_SQL = """
+WITH r AS (SELECT run_id, count(*) FILTER (WHERE label = 1.0) AS p, count(*) FILTER (WHERE label = 0.0) AS n
+           FROM model_scores GROUP BY run_id),
+     g AS (SELECT run_id, score, count(*) FILTER (WHERE label = 1.0) AS p, count(*) FILTER (WHERE label = 0.0) AS n
+           FROM model_scores GROUP BY run_id, score),
+     c AS (SELECT run_id, score, CAST(sum(p) OVER w AS BIGINT) AS tp, CAST(sum(n) OVER w AS BIGINT) AS fp
+           FROM g WINDOW w AS (PARTITION BY run_id ORDER BY score DESC))
+SELECT run_id, score AS threshold, tp, fp, p - tp AS fn, n - fp AS tn,
+       tp / nullif(p, 0) AS recall, fp / nullif(n, 0) AS false_alarm_rate, tp / nullif(tp + fp, 0) AS precision
+FROM c JOIN r USING (run_id)
+"""

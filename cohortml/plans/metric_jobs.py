@@ -27,6 +27,11 @@ def approx_curve_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.approx_curve_areas(_scores(spark, tables_dir))
 
 
+def operating_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deaths caught and false alarms of each model run at every possible alarm threshold."""
+    return metrics.operating_points(_scores(spark, tables_dir))
+
+
 def score_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per model run and score decile: rows, deaths, mean score and observed death rate."""
     return metrics.score_deciles(_scores(spark, tables_dir))

@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 
 from cohortml.functions.encoding import outcome_label
 from cohortml.operators import text
-from cohortml.operators.cleaning import kept_notes
+from cohortml.operators.cleaning import kept_notes, typed_notes
 from cohortml.operators.cohort import cohort
 from cohortml.plans._io import write_table
 from cohortml.session import materialize
+from cohortml.sources.csv import read_csv_text
 from cohortml.sources.tables import raw_notes, raw_stays
 
+# Notes charted later than this after admission may already tell the outcome.
+EARLY_HOURS = 24
+
 
 class _Corpus:
     """Documents, their per-document term counts and the term frequencies of one run."""
@@ -134,3 +138,101 @@ def note_length_by_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("notes") / F.col("patients")).alias("notes_per_patient"),
         F.when(F.col("notes") > 0, F.col("terms") / F.col("notes")).alias("terms_per_note"),
     )
+
+
+def notes_csv_ingest(spark: SparkSession, csv_path: str, output: str | None = None) -> DataFrame:
+    """Type a notes export without note ids, a headered CSV, and write it as a table.
+
+    Columns are picked by name: ``subject_id``, ``hadm_id``, ``charttime`` and
+    ``text``, which may span lines. Every note with text gives one row, repeats
+    included; an unreadable chart time on one of them fails the job.
+    """
+    raw = read_csv_text(spark, csv_path, multi_line=True).select("subject_id", "hadm_id", "charttime", "text")
+    return write_table(spark, typed_notes(raw), "notes_csv_ingest", output)
+
+
+def mortality_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How strongly each term of early notes goes with death in hospital.
+
+    ``(term, deaths, survivors, log_odds, z)``: cohort patients by outcome with
+    the term in a note charted at most ``EARLY_HOURS`` after admission, the log
+    odds ratio (0.5 added to each count) and the ratio over its standard error.
+    """
+    notes = typed_notes(raw_notes(spark, tables_dir))
+    # A patient's first use of a term decides, so repeated notes need no removal and
+    # a patient with very many notes is aggregated across tasks. Notes without terms
+    # stay in, as their chart times are checked too.
+    terms = notes.select("patient_id", "charttime", F.explode_outer(F.array_distinct(text.terms_of(F.col("text")))).alias("term"))
+    first_use = materialize(terms.groupBy("patient_id", "term").agg(F.min("charttime").alias("first")))
+    patients = cohort(raw_stays(spark, tables_dir)).select(
+        "patient_id", outcome_label("expire_flag").alias("label"), (F.col("intime") + F.make_dt_interval(hours=F.lit(EARLY_HOURS))).alias("until")
+    )
+    early = materialize(
+        first_use.where("term IS NOT NULL").join(patients, "patient_id").where("first <= until").select("patient_id", "label", "term")
+    )
+    died, lived = F.count_if(F.col("label") == 1.0), F.count_if(F.col("label") == 0.0)
+    all_died, all_lived = early.select("patient_id", "label").distinct().agg(died, lived).first()
+    a, b = F.col("deaths") + 0.5, F.col("survivors") + 0.5
+    c, d = F.lit(all_died + 0.5) - F.col("deaths"), F.lit(all_lived + 0.5) - F.col("survivors")
+    return (
+        early.groupBy("term")
+        .agg(died.alias("deaths"), lived.alias("survivors"))
+        .withColumn("log_odds", F.log(a * d / (b * c)))
+        .withColumn("z", F.col("log_odds") / F.sqrt(1 / a + 1 / b + 1 / c + 1 / d))
+    )
+
+
+def note_vocabulary_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each term's share of all text changes between admission years.
+
+    ``(term, occurrences, drift, high_year, high_share, low_year, low_share)``.
+    A note belongs to the year of its admission's first note, or to its own year
+    without an admission. ``drift`` sums, over the years, how far the term's
+    occurrences are from those at a constant share, divided by all occurrences of
+    all terms. The high and low years are those furthest above and below it.
+    """
+    notes = typed_notes(raw_notes(spark, tables_dir)).dropDuplicates(["note_id"])
+    own_year = F.when(F.col("admission_id") == "", F.year("charttime")).alias("own_year")
+    # Counts per admission, not notes, are joined with the years, so a long
+    # admission has at most one row for each term. Notes without terms still date it.
+    counts = materialize(
+        notes.select("admission_id", "charttime", own_year, F.explode_outer(text.terms_of(F.col("text"))).alias("term"))
+        .groupBy("admission_id", "own_year", "term")
+        .agg(F.count("term").alias("cnt"), F.min("charttime").alias("first"))
+    )
+    admitted = counts.where("admission_id <> ''")
+    years = admitted.groupBy("admission_id").agg(F.year(F.min("first")).alias("year"))
+    dated = admitted.join(years, "admission_id").select("term", "year", "cnt").unionByName(
+        counts.where("admission_id = ''").select("term", F.col("own_year").alias("year"), "cnt")
+    )
+    by_year = materialize(dated.where("term IS NOT NULL").groupBy("term", "year").agg(F.sum("cnt").alias("cnt")))
+    # One row for each calendar year.
+    sizes = by_year.groupBy("year").agg(F.sum("cnt").alias("n")).orderBy("year").collect()
+    total = sum(r.n for r in sizes)
+    exact = lambda c: c.cast("decimal(18,0)")
+    year_sizes = F.array(*[F.struct(F.lit(r.year).alias("year"), F.lit(r.n).cast("long").alias("n")) for r in sizes])
+    if not sizes:
+        year_sizes = year_sizes.cast("array<struct<year:int,n:bigint>>")
+
+    def gap(y):
+        """The year's occurrences less those at a constant share, times ``total``."""
+        own = F.coalesce(F.col("own")[y["year"]], F.lit(0))
+        above = exact(own) * exact(F.lit(total)) - exact(y["n"]) * exact(F.col("occurrences"))
+        return F.struct(above.alias("above"), y["year"].alias("year"), (own / y["n"]).alias("share"))
+
+    terms = by_year.groupBy("term").agg(
+        F.sum("cnt").alias("occurrences"), F.map_from_entries(F.collect_list(F.struct("year", "cnt"))).alias("own")
+    )
+    gaps = terms.select("term", "occurrences", F.transform(year_sizes, gap).alias("gaps"))
+    low = F.array_min("gaps")
+    high = F.array_min(F.transform("gaps", lambda g: F.struct((-g["above"]).alias("below"), g["year"].alias("year"), g["share"].alias("share"))))
+    apart = F.aggregate("gaps", F.lit(0.0), lambda s, g: s + F.abs(g["above"]).cast("double"))
+    return gaps.select(
+        "term",
+        "occurrences",
+        (apart / float(total or 1) / float(total or 1)).alias("drift"),
+        high["year"].alias("high_year"),
+        high["share"].alias("high_share"),
+        low["year"].alias("low_year"),
+        low["share"].alias("low_share"),
+    )

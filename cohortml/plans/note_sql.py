@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from cohortml.plans.cohort_sql import COHORT_SQL
+from cohortml.plans.cohort_sql import COHORT_SQL, TYPED_NOTES_SQL
 
 _DOCS = """
 SELECT DISTINCT note_id AS doc_id, coalesce(subject_id, '') AS patient_id, text
@@ -92,3 +92,44 @@ FROM j GROUP BY label
 
 
 NOTE_LENGTH_BY_OUTCOME_SQL = _note_length_sql()
+
+MORTALITY_TERMS_SQL = f"""
+WITH e AS (
+  SELECT DISTINCT patient_id, expire_flag = 'Y' AS died, unnest(regexp_extract_all(lower(text), '[\\p{{L}}\\p{{N}}]+')) AS term
+  FROM ({TYPED_NOTES_SQL}) n JOIN ({COHORT_SQL}) c USING (patient_id)
+  WHERE charttime <= intime + INTERVAL 24 HOUR
+), t AS (
+  SELECT count(DISTINCT patient_id) FILTER (WHERE died) AS d, count(DISTINCT patient_id) FILTER (WHERE NOT died) AS s FROM e
+), k AS (
+  SELECT term, count(*) FILTER (WHERE died) AS deaths, count(*) FILTER (WHERE NOT died) AS survivors FROM e GROUP BY term
+), o AS (
+  SELECT *, ln((deaths + 0.5) * (s - survivors + 0.5) / ((survivors + 0.5) * (d - deaths + 0.5))) AS log_odds FROM k, t
+)
+SELECT term, deaths, survivors, log_odds,
+       log_odds / sqrt(1 / (deaths + 0.5) + 1 / (survivors + 0.5) + 1 / (d - deaths + 0.5) + 1 / (s - survivors + 0.5)) AS z
+FROM o
+"""
+
+NOTE_VOCABULARY_DRIFT_SQL = f"""
+WITH docs AS (SELECT DISTINCT note_id, admission_id, charttime, text FROM ({TYPED_NOTES_SQL}) n),
+dated AS (
+  SELECT text, CAST(year(CASE WHEN admission_id = '' THEN charttime
+                         ELSE min(charttime) OVER (PARTITION BY admission_id) END) AS INTEGER) AS year FROM docs
+), tokens AS (SELECT year, unnest(regexp_extract_all(lower(text), '[\\p{{L}}\\p{{N}}]+')) AS term FROM dated),
+years AS (SELECT year, count(*) AS n FROM tokens GROUP BY year),
+terms AS (SELECT term, count(*) AS occurrences FROM tokens GROUP BY term),
+own AS (SELECT term, year, count(*) AS c FROM tokens GROUP BY term, year),
+total AS (SELECT count(*) AS t FROM tokens),
+gaps AS (
+  SELECT term, occurrences, year, coalesce(c, 0) / n AS share, t,
+         CAST(coalesce(c, 0) AS HUGEINT) * t - CAST(n AS HUGEINT) * occurrences AS above
+  FROM terms CROSS JOIN years CROSS JOIN total LEFT JOIN own USING (term, year)
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY term ORDER BY above DESC, year) AS h,
+         row_number() OVER (PARTITION BY term ORDER BY above, year) AS l FROM gaps
+)
+SELECT term, any_value(occurrences) AS occurrences, CAST(sum(abs(above)) AS DOUBLE) / any_value(t) / any_value(t) AS drift,
+       max(year) FILTER (WHERE h = 1) AS high_year, max(share) FILTER (WHERE h = 1) AS high_share,
+       max(year) FILTER (WHERE l = 1) AS low_year, max(share) FILTER (WHERE l = 1) AS low_share
+FROM ranked GROUP BY term
+"""

@@ -30,6 +30,7 @@ CASES = [
     ("area_under_roc", mj.area_under_roc, sql.AREA_UNDER_ROC_SQL),
     ("area_under_pr", mj.area_under_pr, sql.AREA_UNDER_PR_SQL),
     ("score_calibration", mj.score_calibration, sql.SCORE_CALIBRATION_SQL),
+    ("operating_points", mj.operating_points, sql.OPERATING_POINTS_SQL),
 ]
 
 

@@ -19,6 +19,8 @@ CASES = [
     ("note_tfidf_vectors", nj.note_tfidf_vectors, sql.NOTE_TFIDF_VECTORS_SQL),
     ("patient_note_term_vectors", nj.patient_note_term_vectors, sql.PATIENT_NOTE_TERM_VECTORS_SQL),
     ("note_length_by_outcome", nj.note_length_by_outcome, sql.NOTE_LENGTH_BY_OUTCOME_SQL),
+    ("mortality_terms", nj.mortality_terms, sql.MORTALITY_TERMS_SQL),
+    ("note_vocabulary_drift", nj.note_vocabulary_drift, sql.NOTE_VOCABULARY_DRIFT_SQL),
 ]
 
 
@@ -39,3 +41,29 @@ def test_notes_without_ids_count_once_per_content(spark, sf001, tmp_path):
     distinct = notes.where("text <> ''").drop("note_id").distinct().count()
     assert nj.tokenize_notes(spark, str(tmp_path)).select("doc_id").distinct().count() <= distinct
     assert nj.vocabulary_size(spark, str(tmp_path)).first().terms == nj.vocabulary_size(spark, sf001).first().terms
+
+
+def test_notes_csv_keeps_texts_and_names_unreadable_times(spark, tmp_path):
+    # Texts made up for the test, with every character that CSV treats specially.
+    texts = [' "a", b\r\nc\n\td\\ ', "x\ry", '""', " ", "\\"]
+    quoted = "".join('2101/3/4 05:06,"%s",7,,x\n' % t.replace('"', '""') for t in texts)
+    path = tmp_path / "notes.csv"
+    path.write_bytes(("charttime,text,subject_id,hadm_id,more\n" + quoted + "never,,7,,x\n").encode())
+    got = nj.notes_csv_ingest(spark, str(path)).collect()
+    assert sorted(r.text for r in got) == sorted(texts)
+    assert {(r.patient_id, r.admission_id, str(r.charttime)) for r in got} == {("7", "", "2101-03-04 05:06:00")}
+    path.write_text("charttime,text,subject_id,hadm_id\nnever,words,7,\n")
+    with pytest.raises(Exception, match="charttime"):
+        nj.notes_csv_ingest(spark, str(path))
+
+
+@pytest.mark.parametrize("job", [nj.mortality_terms, nj.note_vocabulary_drift])
+def test_unreadable_chart_time_of_a_note_without_terms_fails(spark, sf001, tmp_path, job):
+    spark.read.parquet(f"{sf001}/icu_stays.parquet").write.parquet(f"{tmp_path}/icu_stays.parquet")
+    notes = spark.createDataFrame(
+        [(1, "1", "5", "2101/01/01 00:00", "pain"), (2, "1", "5", "never", " - ")],
+        "note_id long, subject_id string, hadm_id string, charttime string, text string",
+    )
+    notes.write.parquet(f"{tmp_path}/note_events.parquet")
+    with pytest.raises(Exception, match="charttime"):
+        job(spark, str(tmp_path)).collect()
