@@ -52,10 +52,15 @@ def _trimmed(c: Column | str) -> Column:
     return F.btrim(text_or_empty(c), F.lit(" \t\n\r\f\v"))
 
 
-def decimal_or_marker(c: Column | str, marker: float = MISSING_SCORE) -> Column:
-    """Trimmed decimal text as a double; anything else becomes ``marker``."""
+def decimal_or_marker(c: Column | str, marker: float | None = MISSING_SCORE) -> Column:
+    """Trimmed decimal text as a double; anything else becomes ``marker``.
+
+    With ``marker`` None a missing value is NULL, also where the text holds the
+    export's own marker.
+    """
     t = _trimmed(c)
-    return F.when(t.rlike(DECIMAL_PATTERN), t.cast("double")).otherwise(F.lit(marker))
+    number = F.when(t.rlike(DECIMAL_PATTERN), t.cast("double"))
+    return F.nullif(number, F.lit(MISSING_SCORE)) if marker is None else number.otherwise(F.lit(marker))
 
 
 def strict_decimal(c: Column | str, column_name: str) -> Column:

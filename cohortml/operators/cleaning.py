@@ -38,12 +38,12 @@ TYPED_STAY_COLUMNS = (
 TYPED_NOTE_COLUMNS = ("note_id", "patient_id", "admission_id", "charttime", "text")
 
 
-def typed_stays(raw: DataFrame, marker: float = MISSING_SCORE) -> DataFrame:
+def typed_stays(raw: DataFrame, marker: float | None = MISSING_SCORE) -> DataFrame:
     """Raw stay text to typed stays, one row per input row.
 
     Ids, gender and the outcome flag stay text (NULL becomes ``''``); times
     become wall-clock ``TIMESTAMP_NTZ``; age a double; a score that is not a
-    decimal number becomes ``marker``. An unreadable age or time raises an
+    decimal number becomes ``marker`` (None: NULL). An unreadable age or time raises an
     error naming the raw column when the row is evaluated.
     """
     return raw.select(
@@ -65,12 +65,14 @@ def strict_fields_checked(typed: DataFrame) -> Column:
     return F.col("age").isNotNull() & F.col("intime").isNotNull() & F.col("outtime").isNotNull()
 
 
-def is_scored(marker: float = MISSING_SCORE) -> Column:
+def is_scored(marker: float | None = MISSING_SCORE) -> Column:
     """Both admission scores, SAPS-I and SOFA, are recorded."""
+    if marker is None:
+        return F.col("sapsi_first").isNotNull() & F.col("sofa_first").isNotNull()
     return (F.col("sapsi_first") != F.lit(marker)) & (F.col("sofa_first") != F.lit(marker))
 
 
-def filter_scored_stays(typed: DataFrame, marker: float = MISSING_SCORE) -> DataFrame:
+def filter_scored_stays(typed: DataFrame, marker: float | None = MISSING_SCORE) -> DataFrame:
     """Keep typed stays whose ``sapsi_first`` and ``sofa_first`` are both recorded.
 
     Minimum and maximum scores pass unchanged even when they hold the marker;

@@ -28,7 +28,7 @@ def latest_stay(stays: DataFrame, key: str = "patient_id", order=("intime", "sta
     )
 
 
-def cohort(raw_stays: DataFrame, marker: float = MISSING_SCORE) -> DataFrame:
+def cohort(raw_stays: DataFrame, marker: float | None = MISSING_SCORE) -> DataFrame:
     """Raw stays to the cohort: typed, score-filtered, latest stay per patient.
 
     The score filter runs first, so a patient whose last stay is unscored is

@@ -132,7 +132,7 @@ def scaler_fit(vectors: DataFrame, features: str = "features", size: int | None
 
 
 def scaler_transform(vectors: DataFrame, stats: ScalerStats, features: str = "features") -> DataFrame:
-    """``(x - mean) / std`` at each position; 0.0 where std is 0 or undefined."""
+    """``(x - mean) / std`` at each position; 0.0 where std is 0 or undefined, NULL where ``x`` is."""
     scaled = []
     for k, (m, s) in enumerate(zip(stats.means, stats.stds)):
         x = F.col(features).getItem(k)

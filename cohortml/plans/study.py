@@ -144,6 +144,22 @@ def linear_model_report(spark: SparkSession, tables_dir: str, iterations: int =
     return _report(spark, scores, [m.kind for m in LINEAR_MODELS], weights)
 
 
+def imputed_score_report(
+    spark: SparkSession, tables_dir: str, output: str | None = None, iterations: int = ITERATIONS
+) -> DataFrame:
+    """The linear report with missing scores filled in, not scaled as numbers (4 rows).
+
+    Each feature is standardized over the patients who have it; a missing one then
+    becomes 0.0, the mean. The filled vectors are written as a table.
+    """
+    vectors = materialize(feat.cohort_vectors(cohort(raw_stays(spark, tables_dir), marker=None)))
+    scaled = feat.scaler_transform(vectors, feat.scaler_fit(vectors, size=SIZE))
+    filled = scaled.withColumn("features", F.transform("features", lambda x: F.coalesce(x, F.lit(0.0))))
+    sets = materialize(study_sets(write_table(spark, filled, "imputed_vectors", output)))
+    scores, weights = _linear_rows(sets, iterations=iterations)
+    return _report(spark, scores, [m.kind for m in LINEAR_MODELS], weights)
+
+
 def mortality_model_report(
     spark: SparkSession,
     tables_dir: str,

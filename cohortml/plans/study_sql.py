@@ -27,7 +27,7 @@ FROM ({COHORT_SQL}) c
 def _scaled(source: str, stats_source: str) -> str:
     stats = ", ".join(f"avg(f{k}) AS m{k}, stddev_samp(f{k}) AS s{k}" for k in range(8))
     cells = ", ".join(
-        f"CASE WHEN st.s{k} IS NULL OR st.s{k} = 0 THEN 0.0 ELSE (u.f{k} - st.m{k}) / st.s{k} END" for k in range(8)
+        f"CASE WHEN st.s{k} IS NULL OR st.s{k} = 0 THEN 0.0 ELSE coalesce((u.f{k} - st.m{k}) / st.s{k}, 0.0) END" for k in range(8)
     )
     return f"""
 SELECT u.patient_id, u.label, [{cells}] AS features
@@ -38,29 +38,30 @@ FROM ({source}) u, (SELECT {stats} FROM ({stats_source}) z) st
 # One labelled vector per cohort patient, standardized over the whole cohort.
 COHORT_LABELED_VECTORS_SQL = _scaled(_UNSCALED, _UNSCALED)
 
-_IMBALANCED = f"""
-SELECT 'imbalanced' AS regime, CASE WHEN {_U.format(key='patient_id')} < 0.7 THEN 'train' ELSE 'test' END AS part,
-       patient_id, label, features
-FROM ({COHORT_LABELED_VECTORS_SQL}) l
-"""
 
-_BALANCED_ROWS = f"""
-SELECT CAST(-1 AS BIGINT) AS draw_id, patient_id, label, features FROM ({COHORT_LABELED_VECTORS_SQL}) l
-WHERE label = 1.0 AND EXISTS (SELECT 1 FROM ({COHORT_LABELED_VECTORS_SQL}) m WHERE label = 0.0)
-UNION ALL ({_draws_sql(COHORT_LABELED_VECTORS_SQL)})
+def _sets(vectors: str) -> str:
+    """The rows of both regimes, drawn and split."""
+    balanced = f"""
+SELECT CAST(-1 AS BIGINT) AS draw_id, patient_id, label, features FROM ({vectors}) l
+WHERE label = 1.0 AND EXISTS (SELECT 1 FROM ({vectors}) m WHERE label = 0.0)
+UNION ALL ({_draws_sql(vectors)})
 """
-
-_BALANCED = f"""
+    return f"""
+SELECT 'imbalanced' AS regime, CASE WHEN {_U.format(key='patient_id')} < 0.7 THEN 'train' ELSE 'test' END AS part,
+       patient_id, label, features
+FROM ({vectors}) l
+UNION ALL
 SELECT 'balanced' AS regime,
        CASE WHEN {_U.format(key="patient_id || ':' || CAST(draw_id AS VARCHAR)")} < 0.7 THEN 'train' ELSE 'test' END AS part,
        patient_id, label, features
-FROM ({_BALANCED_ROWS}) b
+FROM ({balanced}) b
 """
 
+
 SPLIT_SIZES_SQL = f"""
 SELECT regime, part, count(*) AS rows, count(*) FILTER (WHERE label = 1.0) AS deaths,
        count(DISTINCT patient_id) AS patients
-FROM ({_IMBALANCED} UNION ALL {_BALANCED}) s GROUP BY regime, part
+FROM ({_sets(COHORT_LABELED_VECTORS_SQL)}) s GROUP BY regime, part
 """
 
 
@@ -88,4 +89,7 @@ LEFT JOIN ({areas}) a ON a.run = w.regime || '/' || w.model
 """
 
 
-LINEAR_MODEL_REPORT_SQL = _report(f"{_IMBALANCED} UNION ALL {_BALANCED}")
+LINEAR_MODEL_REPORT_SQL = _report(_sets(COHORT_LABELED_VECTORS_SQL))
+
+_WITH_GAPS = f"SELECT * REPLACE ({', '.join(f'nullif(f{k}, -999999.0) AS f{k}' for k in (3, 4, 6, 7))}) FROM ({_UNSCALED}) v"
+IMPUTED_SCORE_REPORT_SQL = _report(_sets(_scaled(_WITH_GAPS, _WITH_GAPS)))

@@ -34,8 +34,9 @@ def stream_source(
 
 
 def _changelog_writer(path: str):
+    # A retried batch adds its rows again, which changes no reader's result.
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        batch.write.mode("append").parquet(f"{path}/batch={batch_id}")
 
     return write
 
@@ -50,8 +51,10 @@ def _run(query_writer, checkpoint: str, available_now: bool = True):
 
 def _read_changelog(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         # No batch has produced a change yet.
         return spark.createDataFrame([], schema)
 
@@ -149,7 +152,10 @@ def stream_cohort_counts(
     checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Kept notes, their patients, cohort stays and their patients, kept current by two streams."""
+    """Kept notes, their patients, cohort stays and their patients, kept current by two streams.
+
+    Every run adds its counts, with the time, as a row to ``counts`` in the output folder.
+    """
     paths = StreamPaths(spark, "stream_cohort_counts", output, checkpoint)
     run_note_patient_stream(
         spark, notes_path, f"{paths.output}/note_patients", f"{paths.checkpoint}/notes", max_files_per_trigger
@@ -170,7 +176,10 @@ def stream_cohort_counts(
                         F.lit(None).cast("long").alias("stay_patients")).unionByName(
         stays.select(F.lit(None).cast("long").alias("notes"), F.lit(None).cast("long").alias("note_patients"),
                      "stays", "stay_patients"))
-    return both.agg(*[F.max(c).alias(c) for c in ("notes", "note_patients", "stays", "stay_patients")])
+    names = ("notes", "note_patients", "stays", "stay_patients")
+    counts = both.agg(*[F.max(c).alias(c) for c in names], F.current_timestamp().alias("counted_at"))
+    counts.write.mode("append").parquet(f"{paths.output}/counts")
+    return spark.read.parquet(f"{paths.output}/counts").orderBy(F.desc("counted_at")).limit(1).select(*names)
 
 
 def stream_note_term_counts(

@@ -71,8 +71,12 @@ def test_cohort_counts_stream_equals_batch(spark, sf001):
     stays, notes = tempfile.mkdtemp(), tempfile.mkdtemp()
     _write_chunks(stays, _split(os.path.join(sf001, "icu_stays.parquet"), 3))
     _write_chunks(notes, _split(os.path.join(sf001, "note_events.parquet"), 3))
-    streamed = jobs.stream_cohort_counts(spark, stays, notes, max_files_per_trigger=1)
-    assert_same(streamed, cohort_jobs.cohort_counts(spark, sf001).collect())
+    out = tempfile.mkdtemp()
+    table, ckpt = os.path.join(out, "table"), os.path.join(out, "ckpt")
+    expected = cohort_jobs.cohort_counts(spark, sf001).collect()
+    for runs in (1, 2):
+        assert_same(jobs.stream_cohort_counts(spark, stays, notes, table, ckpt, max_files_per_trigger=1), expected)
+        assert spark.read.parquet(f"{table}/counts").count() == runs
 
 
 def test_merging_deliveries_equals_batch_cohort_and_repeats_are_harmless(spark, sf001):

@@ -26,6 +26,10 @@ def test_linear_model_report(spark, sf01):
     assert_same(study.linear_model_report(spark, sf01), duckdb_rows(sf01, sql.LINEAR_MODEL_REPORT_SQL), digits=5)
 
 
+def test_imputed_score_report(spark, sf01):
+    assert_same(study.imputed_score_report(spark, sf01), duckdb_rows(sf01, sql.IMPUTED_SCORE_REPORT_SQL), digits=5)
+
+
 def test_mortality_report_has_six_rows_and_matches_linear_areas(spark, sf001):
     report = {(r["regime"], r["model"]): r for r in study.mortality_model_report(spark, sf001).collect()}
     assert set(report) == {(r, m) for r in ("imbalanced", "balanced") for m in ("svm", "logistic", "forest")}
