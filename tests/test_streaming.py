@@ -90,3 +90,14 @@ def test_merging_deliveries_equals_batch_cohort_and_repeats_are_harmless(spark,
     assert rows_of(read_cohort(spark, table).collect()) == once
     batch = cohort(raw)
     assert once == rows_of(batch.collect())
+
+
+def test_merge_rewrites_only_the_patients_buckets(spark, sf001):
+    raw = raw_stays(spark, sf001)
+    table = os.path.join(tempfile.mkdtemp(), "cohort")
+    before = rows_of(merge_delivery(spark, table, raw, buckets=4).collect())
+    folders = set(os.listdir(table))
+    patient = cohort(raw).first().patient_id
+    assert rows_of(merge_delivery(spark, table, raw.where(raw.subject_id == patient)).collect()) == before
+    (new,) = set(os.listdir(table)) - folders
+    assert sum(name.startswith("bucket=") for name in os.listdir(os.path.join(table, new))) == 1
