@@ -7,8 +7,8 @@ strings are unique, so each pass keeps only groups that span documents:
 1. Of every ``length`` consecutive bytes the smallest-hashing ``ANCHOR`` bytes
    are the first digit. Neighbouring strings mostly share it, so one row per
    distinct anchor and block of documents is shuffled, not one per byte.
-2. For anchors found in several blocks, the bytes around each block's first
-   occurrence are gathered by anchor and sorted eight bytes a pass.
+2. For anchors found in several blocks, the bytes around them in each block's
+   first document are gathered by anchor and sorted eight bytes a pass.
 3. Strings that repeat within a block are found by the same passes there.
 
 A passage in a third of all documents costs one row per block. Later copies of a
@@ -122,24 +122,30 @@ def _anchor_keys(length: int):
 
 def _first_strings(length: int):
     def strings(docs: pa.Table, told: pa.Table) -> pa.Table:
-        out = {"anchor": [], "doc_id": [], "start": [], "piece": []}
+        out = {"anchor": [], "doc_id": [], "starts": [], "piece": []}
         shared = np.sort(told["anchor"].drop_null().to_numpy().view(np.uint64))
         if docs.num_rows and len(shared):
             ids, text = _rows(_without(docs, told["copy"].drop_null().to_numpy()))
-            seen: set[tuple[int, bytes]] = set()
+            # Each piece goes out once, with all its places in the first document that
+            # holds it; the block itself shows its places in later ones.
+            seen: dict[bytes, int] = {}
             for row, data, bounds in text_chunks(text):
                 anchor, first, last, own = _anchored(data, bounds, length)
                 at = np.minimum(np.searchsorted(shared, anchor), len(shared) - 1)
                 raw = data.tobytes()
                 for i in np.flatnonzero(shared[at] == anchor).tolist():
                     piece = raw[first[i] : last[i] + length]
-                    if piece not in seen:
-                        seen.add(piece)
+                    doc, start = int(ids[row + own[i]]), int(first[i] - bounds[own[i]])
+                    known = seen.setdefault(piece, len(seen))
+                    if known == len(out["piece"]):
                         out["anchor"].append(int(anchor[i].view(np.int64)))
-                        out["doc_id"].append(int(ids[row + own[i]]))
-                        out["start"].append(int(first[i] - bounds[own[i]]))
+                        out["doc_id"].append(doc)
+                        out["starts"].append([start])
                         out["piece"].append(piece)
-        return pa.table({k: pa.array(v, pa.binary() if k == "piece" else pa.int64()) for k, v in out.items()})
+                    elif out["doc_id"][known] == doc:
+                        out["starts"][known].append(start)
+        kinds = {"anchor": pa.int64(), "doc_id": pa.int64(), "starts": pa.list_(pa.int64()), "piece": pa.binary()}
+        return pa.table({k: pa.array(v, kinds[k]) for k, v in out.items()})
 
     return strings
 
@@ -148,7 +154,9 @@ def _across_blocks(length: int):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, ["anchor"], 4 << 20):
             pieces = joined(table["piece"])
-            anchor, doc, start = (table[k].to_numpy() for k in ("anchor", "doc_id", "start"))
+            anchor, doc = (table[k].to_numpy() for k in ("anchor", "doc_id"))
+            starts = joined(table["starts"])
+            ends = np.cumsum(starts.value_lengths().to_numpy())
             _, data, bounds = next(text_chunks(pieces, 1 << 62))
             at, piece = _spread(bounds[:-1], bounds[1:] - length)
             hit = np.sort(_repeated(data, at, doc[piece], anchor[piece], length))
@@ -158,8 +166,9 @@ def _across_blocks(length: int):
             head = np.flatnonzero(new)
             sizes = np.diff(np.append(head, len(at)))
             at, piece = at[head], piece[head]
-            begin = start[piece] + at - bounds[piece]
-            yield pa.RecordBatch.from_pydict({"doc_id": doc[piece], "start": begin, "stop": begin + sizes - 1 + length})
+            place, span = _spread(np.append(0, ends)[piece], ends[piece] - 1)
+            begin = starts.flatten().to_numpy()[place] + (at - bounds[piece])[span]
+            yield pa.RecordBatch.from_pydict({"doc_id": doc[piece[span]], "start": begin, "stop": begin + sizes[span] - 1 + length})
 
     return compare
 
@@ -254,7 +263,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, whole_characters: bool = F
     )
     told = shared.unionByName(copy, allowMissingColumns=True)
     strings = by_block.cogroup(told.groupBy("block")).applyInArrow(
-        _first_strings(length), "anchor long, doc_id long, start long, piece binary"
+        _first_strings(length), "anchor long, doc_id long, starts array<long>, piece binary"
     )
     found = (
         strings.repartition("anchor")

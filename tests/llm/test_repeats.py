@@ -56,5 +56,17 @@ def test_blocks_and_whole_characters(spark, monkeypatch):
         assert len(r.kept.decode("utf-8").encode()) >= len(want[r.doc_id])
 
 
+def test_passage_twice_in_a_later_document_of_another_block(spark, monkeypatch):
+    monkeypatch.setattr("cohortml.llm.repeats.BLOCK_BYTES", 1000)
+    rng = random.Random(3)
+    prose = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    passage = prose(400)
+    docs = [(i, prose(300)) for i in range(20)] + [(20, prose(90) + passage)]
+    docs += [(i, prose(70) + passage + prose(80) + passage + prose(60)) for i in range(21, 27)]
+    got = {r.doc_id: bytes(r.kept) for r in remove_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert got == brute_force(docs, 50)
+    assert all(len(got[i]) < 230 for i in range(21, 27))
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
