@@ -37,10 +37,6 @@ SENTENCES = {
     "BSDNames": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
     "promote products derived from this software without specific prior written permission",
     "GPL3Work": "This work is licensed under the GNU General Public License, version 3",
-    "GPLRedistribute": "you can redistribute it and/or modify it under the terms of the GNU General Public License as "
-    "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
-    "GPL2Redistribute": "you can redistribute it and/or modify it under the terms of the GNU General Public License as "
-    "published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version",
     "GPLWarranty": "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY",
     "CCBY": "Licensed under CC BY 4.0",
     "CCBYSA": "Licensed under CC BY-SA 4.0",
@@ -49,9 +45,53 @@ SENTENCES = {
     "CCBYSAWork": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
     "CCBYNCWork": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
     "MPL2": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "CC0Dedicated": "To the extent possible under law, the author(s) have dedicated all copyright and related and "
+    "neighboring rights to this software to the public domain worldwide",
+    "CC0Copy": "You should have received a copy of the CC0 Public Domain Dedication along with this software",
+    "CC0Work": "This work is licensed under CC0 1.0",
+    "CC0Marked": "This work is marked with CC0 1.0 Universal",
+    "UnlicenseReleased": "This is free and unencumbered software released into the public domain",
 }
 
-# Licence, then the identifiers in the order in which they must appear.
+# GNU licences: short name, full name and versions.
+GNU = (
+    ("GPL", "GNU General Public License", ("1", "2", "3")),
+    ("LGPL", "GNU Library General Public License", ("2",)),
+    ("LGPL", "GNU Lesser General Public License", ("2.1", "3")),
+    ("AGPL", "GNU Affero General Public License", ("3",)),
+)
+
+
+def _gnu_notices() -> tuple[dict[str, str], list[tuple[str, str]]]:
+    """Sentences and rules of the GNU notices.
+
+    The version follows "Free Software Foundation" after a comma or, as a sentence
+    of its own, after a semicolon; or it follows the licence's name.
+    """
+    sentences, rules = {}, []
+    for short, name, versions in GNU:
+        key = name.replace(" ", "")
+        terms = f"you can redistribute it and/or modify it under the terms of the {name}"
+        published = "as published by the Free Software Foundation"
+        sentences[key] = f"{terms} {published}"
+        for version in versions:
+            spdx = f"{short}-{version if '.' in version else version + '.0'}"
+            later, only = f"version {version} of the License, or (at your option) any later version", f"version {version} of the License"
+            for end, ways in (("or-later", {"Either": f"either {later}", "Later": later}), ("only", {"Only": only, "JustOnly": f"only {only}"})):
+                for way, said in ways.items():
+                    sentences[f"Version{version}{way}"] = said
+                    sentences[f"{key}{version}{way}"] = f"{terms} {published}, {said}"
+                    rules += [(f"{spdx}-{end}", f"{key}+Version{version}{way}"), (f"{spdx}-{end}", f"{key}{version}{way}")]
+            sentences[f"{key}{version}Named"] = f"{terms} version {version} {published}"
+            rules.append((f"{spdx}-only", f"{key}{version}Named"))
+    return sentences, rules
+
+
+_GNU_SENTENCES, _GNU_RULES = _gnu_notices()
+SENTENCES |= _GNU_SENTENCES
+
+# Licence, then the identifiers in the order in which they must appear; a plus
+# joins those with no other known sentence between them.
 RULES = (
     ("Apache-2.0", "ApacheUnder"),
     ("Apache-2.0", "ApacheYou ApacheComply"),
@@ -62,8 +102,7 @@ RULES = (
     ("BSD-3-Clause", "BSDGrant BSDSource BSDBinary BSDNames"),
     ("BSD-2-Clause", "BSDGrant BSDSource BSDBinary"),
     ("GPL-3.0-only", "GPL3Work"),
-    ("GPL-3.0-or-later", "GPLRedistribute"),
-    ("GPL-2.0-or-later", "GPL2Redistribute"),
+    *_GNU_RULES,
     ("CC-BY-4.0", "CCBY"),
     ("CC-BY-4.0", "CCBYWork"),
     ("CC-BY-SA-4.0", "CCBYSA"),
@@ -71,11 +110,20 @@ RULES = (
     ("CC-BY-NC-4.0", "CCBYNC"),
     ("CC-BY-NC-4.0", "CCBYNCWork"),
     ("MPL-2.0", "MPL2"),
+    ("CC0-1.0", "CC0Dedicated CC0Copy"),
+    ("CC0-1.0", "CC0Work"),
+    ("CC0-1.0", "CC0Marked"),
+    ("Unlicense", "UnlicenseReleased"),
 )
 # A licence whose rule begins another's gives way to that one.
 SUPERSEDED = {"BSD-2-Clause": "BSD-3-Clause"}
 # Every known sentence holds one of these; other text need not be normalised.
-KEYWORDS = ("licen", "permi", "warrant", "redistribut", "copyright", "contributors")
+KEYWORDS = ("licen", "permi", "warrant", "redistribut", "copyright", "contributors", "public domain", "cc0")
+
+# Lines without letters or digits part paragraphs, such as a copyright line and a notice.
+PARAGRAPH = r"\n[^\p{L}\p{N}\n]*(?=\n)"
+# The point of "v. 2.0" ends no sentence.
+SENTENCE_END = r"(?<=[.:;!?])(?<! v\.) |\x00"
 
 
 def normalized(sentence: Column) -> Column:
@@ -90,6 +138,10 @@ def _known(pieces: Column) -> Column:
     return F.filter(F.transform(likely, lambda p: F.element_at(table, normalized(p))), lambda i: i.isNotNull())
 
 
+def _pattern(rule: str) -> str:
+    return ".*".join(f" {part.replace('.', '[.]').replace('+', '  ')} " for part in rule.split())
+
+
 def find_licences(docs: DataFrame) -> DataFrame:
     """Licences that texts declare: ``doc_id``, ``sentences`` and ``licences``.
 
@@ -99,15 +151,15 @@ def find_licences(docs: DataFrame) -> DataFrame:
     no rule applies. A null text counts as empty.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    running = F.regexp_replace(text, r"[\s*#/]+", " ")
+    running = F.regexp_replace(F.regexp_replace(text, PARAGRAPH, "\0"), r"[\s*#/]+", " ")
     found = docs.select(
         "doc_id",
-        _known(F.split(running, r"(?<=[.:;!?]) ")).alias("sentences"),
+        _known(F.split(running, SENTENCE_END)).alias("sentences"),
         _known(F.split(text, "\n")).alias("lines"),
     )
     # Rules are matched within a row of this text: one for sentences, one for lines.
     order = F.concat_ws("\n", *(F.concat(F.lit(" "), F.array_join(c, "  "), F.lit(" ")) for c in ("sentences", "lines")))
-    names = F.array(*(F.when(F.col("order").rlike(".*".join(f" {i} " for i in rule.split())), F.lit(name)) for name, rule in RULES))
+    names = F.array(*(F.when(F.col("order").rlike(_pattern(rule)), F.lit(name)) for name, rule in RULES))
     licences = F.array_sort(F.array_distinct(F.filter(names, lambda n: n.isNotNull())))
     for general, special in SUPERSEDED.items():
         licences = F.when(F.array_contains(licences, special), F.array_remove(licences, general)).otherwise(licences)

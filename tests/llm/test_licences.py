@@ -5,7 +5,7 @@ from cohortml.llm.licences import KEYWORDS, RULES, SENTENCES, find_licences
 
 def test_rules_and_keywords_are_consistent():
     assert all(any(k in s.lower() for k in KEYWORDS) for s in SENTENCES.values())
-    assert {i for _, rule in RULES for i in rule.split()} <= set(SENTENCES)
+    assert {i for _, rule in RULES for i in rule.replace("+", " ").split()} <= set(SENTENCES)
 
 
 def test_notices(spark):
@@ -29,5 +29,52 @@ def test_notices(spark):
     assert got == dict(enumerate(cases.values()))
 
 
+def gnu(name, version, mark=";"):
+    return (
+        f"Copyright (C) 2020 A. Author\n\nThis program is free software{mark} you can redistribute it and/or\nmodify it under the terms of the "
+        f"{name}\nas published by the Free Software Foundation{mark.replace(':', ',')} {version}.\n\nThis program is distributed in the hope"
+    )
+
+
+def test_published_headers(spark):
+    later = "either version {} of the\nLicense, or (at your option) any later version".format
+    said = SENTENCES
+    bsd = f"Copyright (c) 2020, A. Author\n\n{said['BSDGrant']}:\n\n1. {said['BSDSource']}.\n2. {said['BSDBinary']}.\n"
+    cases = {
+        gnu("GNU General Public License", later("2")): ["GPL-2.0-or-later"],
+        gnu("GNU General Public License", "version 2 of the License"): ["GPL-2.0-only"],
+        gnu("GNU General Public License version 2", "x"): ["GPL-2.0-only"],
+        gnu("GNU General Public License", later("3"), ":"): ["GPL-3.0-or-later"],
+        gnu("GNU Library General Public License", later("2")): ["LGPL-2.0-or-later"],
+        gnu("GNU Lesser General Public License", later("2.1")): ["LGPL-2.1-or-later"],
+        gnu("GNU Lesser General Public License", later("3"), ":"): ["LGPL-3.0-or-later"],
+        gnu("GNU Affero General Public License", later("3"), ":"): ["AGPL-3.0-or-later"],
+        gnu("GNU General Public License", later("2")) + ".\n" + gnu("GNU Lesser General Public License", later("3")): ["GPL-2.0-or-later", "LGPL-3.0-or-later"],
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed with this\n"
+        "file, You can obtain one at https://mozilla.org/MPL/2.0/.": ["MPL-2.0"],
+        "Written in 2020 by A. Author\n\nTo the extent possible under law, the author(s) have dedicated all copyright\nand related and neighboring rights "
+        "to this software to the public domain\nworldwide. This software is distributed without any warranty.\n\nYou should have received a copy of the "
+        "CC0 Public Domain Dedication along with\nthis software. If not, see <http://creativecommons.org/publicdomain/zero/1.0/>.": ["CC0-1.0"],
+        "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy": ["Unlicense"],
+        'Copyright 2020 A. Author\n\nLicensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file except in compliance '
+        "with the License.\nYou may obtain a copy of the License at\n\n    http://www.apache.org/licenses/LICENSE-2.0": ["Apache-2.0"],
+        f"MIT License\n\nCopyright (c) 2020 A. Author\n\n{said['MITGrant']}:\n\n{said['MITNotice']}.\n\n{said['AsIs']}.": ["MIT"],
+        f"Copyright (c) 2020 A. Author\n\n{said['ISCGrant']}.": ["ISC"],
+        bsd: ["BSD-2-Clause"],
+        f"{bsd}3. {said['BSDNames']}.": ["BSD-3-Clause"],
+    }
+    # As plain text, and as a comment.
+    texts = [(2 * i + k, t if k == 0 else "/*\n * " + t.replace("\n", "\n * ") + "\n */") for i, t in enumerate(cases) for k in (0, 1)]
+    got = {r.doc_id: r.licences for r in find_licences(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    for i, (text, licences) in enumerate(cases.items()):
+        assert got[2 * i] == got[2 * i + 1] == licences, text
+
+
+def test_every_sentence_is_found_alone(spark):
+    rows = [(i, f"Some words.\n{s}.\nMore words.") for i, s in enumerate(SENTENCES.values())]
+    got = {r.doc_id: r.sentences for r in find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: [name] for i, name in enumerate(SENTENCES)}
+
+
 def test_empty_table(spark):
     assert find_licences(spark.createDataFrame([], "doc_id long, text string")).collect() == []
