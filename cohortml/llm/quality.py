@@ -32,7 +32,8 @@ MEASURES = {
     "capitals": ("n_capitals", "word_chars", 0.04),
     "word_length": ("word_chars", "n_words", 0.5),
     "repeated_lines": ("n_dup_lines", "n_lines", 0.06),
-    "repeated_words": ("n_repeat_words", "n_words", 0.05),
+    # Narrow enough for a limit below MAX_REPEATED_PERCENT.
+    "repeated_words": ("n_repeat_words", "n_words", 0.03),
     "echoed_words": ("n_echoes", "n_words", 0.05),
 }
 

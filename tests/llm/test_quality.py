@@ -43,5 +43,16 @@ def test_counts_and_limits(spark):
     assert all(got[500 + i].kept for i in range(250))
 
 
+def test_repeated_words_below_the_fixed_limit(spark):
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(rng.randint(2, 9)))
+    prose = lambda n: " ".join(word() for _ in range(n))
+    phrase = prose(8)
+    rows = [(i, prose(64), "en", "a", 0) for i in range(300)] + [(900, f"{phrase} {prose(24)} {phrase} {prose(24)}", "en", "a", 0)]
+    got = {r.doc_id: r for r in judge_quality(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got[900].n_repeat_words == 16 and not got[900].base_failed and not got[900].kept
+    assert all(got[i].kept for i in range(300))
+
+
 def test_empty_table(spark):
     assert judge_quality(spark.createDataFrame([], SCHEMA)).collect() == []
