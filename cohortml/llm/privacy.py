@@ -1,9 +1,9 @@
 """Personal data in texts, and the words that give it away.
 
-Four kinds of values are found by their form. Around each stands a context whose
-words may reveal the value even after it is gone. How strongly follows from the
-corpus: the pointwise mutual information of word and value, as a share of the
-information that the value itself carries. Words above a limit are spans, too.
+Four kinds of values are found by their form. Other words of the same documents may
+reveal a value even after it is gone. How strongly follows from the corpus: the
+pointwise mutual information of word and value, as a share of the information that
+the value itself carries. Words above a limit are spans wherever they stand.
 """
 
 from __future__ import annotations
@@ -24,6 +24,9 @@ CONTEXT_CHARS = 80
 # A word must accompany a value in this many different contexts.
 MIN_CONTEXTS = 3
 MAX_DISCLOSURE = 0.8
+FILTER_BITS = 1 << 23
+# So few terms are sent to every task.
+FEW_TERMS = 500_000
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _NOT_LOCAL = re.compile(r"[^A-Za-z0-9._%+-]")
@@ -32,7 +35,7 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("stop", pa.int32())])
-_WORD = pa.struct([("value", pa.int64()), ("term", pa.int64()), ("context", pa.int64()), ("start", pa.int32()), ("stop", pa.int32())])
+_VALUE = pa.struct([("value", pa.int64()), ("context", pa.int64())])
 
 
 def _passes_luhn(digits: str) -> bool:
@@ -74,32 +77,100 @@ def _code(data: bytes) -> int:
     return int(mix(mix(array + places).sum(keepdims=True)).view(np.int64)[0])
 
 
-def _context(text: str, spans: list[tuple[str, int, int]], span: tuple[str, int, int]) -> Iterator[dict]:
-    """The words beside a value, whole and outside all values."""
-    kind, start, stop = span
-    value = text[start:stop].lower() if kind in ("email", "ip") else re.sub("[^0-9]", "", text[start:stop])
-    left, right = max(0, start - CONTEXT_CHARS), min(len(text), stop + CONTEXT_CHARS)
-    near = text[left:right]
-    around = _code((text[left:start] + "\0" + text[stop:right]).encode())
-    data = np.frombuffer(near.encode(), np.uint8)
-    codes, begins, ends, _ = words(data, np.array([0, len(data)]), fold=True)
-    chars = np.append(0, np.cumsum((data & 0xC0) != 0x80))
-    key = _code(value.encode())
-    for term, a, b in zip(codes.view(np.int64).tolist(), (chars[begins] + left).tolist(), (chars[ends] + left).tolist()):
-        cut = (a == left and a > 0 and not text[a - 1].isspace()) or (b == right and b < len(text) and not text[b].isspace())
-        if not cut and not any(a < e and b > s for _, s, e in spans):
-            yield {"value": key, "term": term, "context": around, "start": a, "stop": b}
+def _held(text: str, spans: list[tuple[str, int, int]]) -> dict[int, int]:
+    """A text's distinct values, each with a code of one context around it."""
+    out: dict[int, int] = {}
+    for kind, start, stop in spans:
+        value = text[start:stop].lower() if kind in ("email", "ip") else re.sub("[^0-9]", "", text[start:stop])
+        around = text[max(0, start - CONTEXT_CHARS) : start] + "\0" + text[stop : stop + CONTEXT_CHARS]
+        key, context = _code(value.encode()), _code(around.encode())
+        out[key] = min(out.get(key, context), context)
+    return out
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found, near = [], []
+        found, held = [], []
         for text in batch["text"]:
             text = text.as_py() or ""
             spans = find_values(text)
             found.append([{"kind": k, "start": a, "stop": b} for k, a, b in spans])
-            near.append([w for span in spans for w in _context(text, spans, span)])
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.list_(_SPAN)), pa.array(near, pa.list_(_WORD))], ["doc_id", "spans", "near"])
+            held.append([{"value": v, "context": c} for v, c in _held(text, spans).items()])
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.list_(_SPAN)), pa.array(held, pa.list_(_VALUE))], ["doc_id", "spans", "held"])
+
+
+def _filter(codes: DataFrame) -> np.ndarray:
+    """Flags by remainder: a code whose flag is not set is not among ``codes``."""
+
+    def flags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out = np.zeros(FILTER_BITS, bool)
+        for batch in batches:
+            out[batch.column(0).to_numpy() % FILTER_BITS] = True
+        yield pa.RecordBatch.from_pydict({"flags": [np.packbits(out).tobytes()]})
+
+    total = np.zeros(FILTER_BITS // 8, np.uint8)
+    for row in codes.coalesce(16).mapInArrow(flags, "flags binary").toLocalIterator():
+        total |= np.frombuffer(row[0], np.uint8)
+    return total
+
+
+def _passes(flags: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    at = codes % FILTER_BITS
+    return (flags[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 > 0
+
+
+def _outside(begins: np.ndarray, ends: np.ndarray, spans: list[tuple[str, int, int]]) -> np.ndarray:
+    """Which words touch none of the spans."""
+    free = np.ones(len(begins), bool)
+    for _, start, stop in spans:
+        free[np.searchsorted(ends, start, "right") : np.searchsorted(begins, stop, "left")] = False
+    return free
+
+
+def _words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A text's words: codes, starts and ends in code points."""
+    data = np.frombuffer(text.encode(), np.uint8)
+    codes, begins, ends, _ = words(data, np.array([0, len(data)]), fold=True)
+    chars = np.append(0, np.cumsum((data & 0xC0) != 0x80))
+    return codes.view(np.int64), chars[begins], chars[ends]
+
+
+def _companions(values: np.ndarray):
+    """The words of every document that holds one of the values, with the value's context."""
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text in batch["text"]:
+                text = text.as_py() or ""
+                spans = find_values(text)
+                held = [x for x in _held(text, spans).items() if _passes(values, np.array(x[:1]))[0]] if spans else []
+                if held:
+                    codes, begins, ends = _words(text)
+                    terms = np.unique(codes[_outside(begins, ends, spans)])
+                    for value, context in held:
+                        yield pa.RecordBatch.from_pydict({"value": np.full(len(terms), value), "term": terms, "context": np.full(len(terms), context)})
+
+    return pairs
+
+
+def _places(terms: np.ndarray):
+    """All places of words that may be among the terms, outside values."""
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, data, bounds in text_chunks(batch["text"]):
+                codes, _, _, first = words(data, bounds, fold=True)
+                hits = np.flatnonzero(_passes(terms, codes.view(np.int64)))
+                for i in np.unique(np.searchsorted(first, hits, "right") - 1).tolist():
+                    text = batch["text"][row + i].as_py()
+                    own, begins, ends = _words(text)
+                    at = np.flatnonzero(_passes(terms, own) & _outside(begins, ends, find_values(text)))
+                    doc = np.full(len(at), batch["doc_id"][row + i].as_py(), np.int64)
+                    yield pa.RecordBatch.from_pydict(
+                        {"doc_id": doc, "term": own[at], "start": begins[at].astype(np.int32), "stop": ends[at].astype(np.int32)}
+                    )
+
+    return places
 
 
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,12 +190,14 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def revealing_terms(docs: DataFrame, scanned: DataFrame) -> DataFrame:
     """Pairs of ``value`` and ``term`` whose disclosure exceeds the limit.
 
-    Disclosure is log(p(v,t) / (p(v) p(t))) / -log p(v): 1 for a word found only
-    with the value, 0 for an independent one. Repeated contexts count once.
+    Disclosure is log(p(v,t) / (p(v) p(t))) / -log p(v): 1 for a word found only in
+    documents with the value, 0 for an independent one. Documents that hold the value
+    in the same context, such as copies, count once.
     """
-    near = scanned.select(F.explode("near").alias("n")).select("n.value", "n.term", "n.context").distinct()
-    together = near.groupBy("value", "term").agg(F.count("*").alias("both")).where(F.col("both") >= MIN_CONTEXTS)
-    values = near.select("value", "context").distinct().groupBy("value").agg(F.count("*").alias("times"))
+    held = scanned.select(F.explode("held").alias("h")).select("h.*").distinct()
+    values = materialize(held.groupBy("value").agg(F.count("*").alias("times")).where(F.col("times") >= MIN_CONTEXTS))
+    pairs = docs.select("text").mapInArrow(_companions(_filter(values.select("value"))), "value long, term long, context long").distinct()
+    together = pairs.groupBy("value", "term").agg(F.count("*").alias("both")).where(F.col("both") >= MIN_CONTEXTS)
     counts = docs.select("text").mapInArrow(_document_counts, "term long, docs long")
     corpus = counts.groupBy("term").agg(F.sum("docs").alias("docs"))
     n = float(scanned.count())
@@ -139,15 +212,18 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     ignored. A null text counts as empty. A span has ``kind``, ``start`` and
     ``stop`` in code points, the end exclusive, and spans are ordered by kind as in
     ``KINDS``, then start. Revealing words have the kind ``term``; they are marked
-    beside the value that they reveal. Every document has a row.
+    at all their places, also where the value is absent. Every document has a row.
     """
     docs = docs.select("doc_id", "text")
     kinds = "array<struct<kind:string,start:int,stop:int>>"
-    near = "array<struct<value:long,term:long,context:long,start:int,stop:int>>"
-    scanned = materialize(docs.mapInArrow(_scan, f"doc_id long, spans {kinds}, near {near}"))
-    beside = scanned.select("doc_id", F.explode("near").alias("n")).select("doc_id", "n.value", "n.term", "n.start", "n.stop")
+    held = "array<struct<value:long,context:long>>"
+    scanned = materialize(docs.mapInArrow(_scan, f"doc_id long, spans {kinds}, held {held}"))
+    revealing = materialize(revealing_terms(docs, scanned).select("term").distinct())
+    flags = _filter(revealing)
+    places = docs.mapInArrow(_places(flags), "doc_id long, term long, start int, stop int")
+    few = int(np.unpackbits(flags).sum()) < FEW_TERMS
     span = F.struct(F.lit("term").alias("kind"), "start", "stop")
-    terms = beside.join(revealing_terms(docs, scanned), ["value", "term"]).groupBy("doc_id").agg(F.collect_set(span).alias("terms"))
+    terms = places.join(F.broadcast(revealing) if few else revealing, "term").groupBy("doc_id").agg(F.collect_set(span).alias("terms"))
     more = F.coalesce(F.array_sort("terms"), F.array().cast(kinds))
     return scanned.join(terms, "doc_id", "left").select("doc_id", F.concat("spans", more).alias("spans"))
 

@@ -53,5 +53,18 @@ def test_revealing_terms_and_replacement(spark):
     assert clean[10] == rows[6][1] and clean[900] is None and clean[901] == "" and clean[902] == "[ip]"
 
 
+def test_revealing_terms_far_from_the_value(spark):
+    rng = random.Random(10)
+    filler = lambda n: " ".join(rng.choice(["the", "a", "of", "river", "stone", "green", "walks"]) for _ in range(n))
+    # Made up: the nickname stands far from the address, and once without it.
+    rows = [(i, f"é {filler(9)} kim@mail.example.com {filler(60)} Zorblax {filler(5)} zorblax") for i in range(8)]
+    rows += [(10, f"{filler(20)} Zorblax {filler(4)}")] + [(20 + i, "é " + filler(30)) for i in range(300)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in remove_personal_data(df).collect()}
+    assert not any("zorblax" in t.lower() for t in clean.values())
+    assert all(clean[i].count("[term]") == 2 for i in range(8)) and clean[10] == rows[8][1].replace("Zorblax", "[term]")
+    assert all(clean[i] == t for i, t in rows[9:])
+
+
 def test_empty_table(spark):
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).collect() == []
