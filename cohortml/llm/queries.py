@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortml.llm.bpe import decode, encode, read_ranks
+from cohortml.llm.common_lines import drop_common_lines
+from cohortml.llm.lexical_search import search_documents
 from cohortml.llm.licences import find_licences
 from cohortml.llm.near_copies import near_copies
 from cohortml.llm.packing import pack
@@ -84,3 +86,15 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def declared_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licences that every document declares."""
     return find_licences(read_table(spark, tables_dir, "documents"))
+
+
+def unshared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many lines of each document go because many documents share them, and a digest of the rest."""
+    return drop_common_lines(read_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match the words of every benchmark item best."""
+    return search_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))

@@ -25,15 +25,15 @@ NODE_ROWS = 64
 QUERY_BLOCK = 1024
 
 
-def scaled_vectors(vectors: DataFrame, scale: int = 256) -> DataFrame:
-    """``vec_id`` and ``v``, the components as floor(scale * x).
+def scaled_vectors(vectors: DataFrame, scale: int = 256, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``vec_id``, the columns in ``keep`` and ``v``, the components as floor(scale * x).
 
     Leaves out vectors that are null or hold a null or non-finite component.
     """
     x = F.transform("embedding", lambda c: c.cast("double"))
     finite = F.forall("x", lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")))
-    return vectors.select("vec_id", x.alias("x")).where(F.col("x").isNotNull() & finite).select(
-        "vec_id", F.transform("x", lambda c: F.floor(c * F.lit(float(scale)))).alias("v")
+    return vectors.select("vec_id", *keep, x.alias("x")).where(F.col("x").isNotNull() & finite).select(
+        "vec_id", *keep, F.transform("x", lambda c: F.floor(c * F.lit(float(scale)))).alias("v")
     )
 
 
