@@ -10,10 +10,11 @@ from cohortml.functions.parsing import (
     strict_decimal,
     text_or_empty,
 )
-from cohortml.functions.vectors import dot, literal_array
+from cohortml.functions.vectors import array_dot, dot, literal_array, standardized
 
 __all__ = [
     "MISSING_SCORE",
+    "array_dot",
     "decimal_or_marker",
     "dot",
     "draw_number",
@@ -22,6 +23,7 @@ __all__ = [
     "lenient_stay_time",
     "literal_array",
     "outcome_label",
+    "standardized",
     "strict_decimal",
     "text_or_empty",
     "unit_interval_hash",

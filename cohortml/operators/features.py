@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortml.functions.encoding import gender_code, outcome_label
@@ -36,12 +36,15 @@ def _feature_column(source: str):
     return gender_code(source) if source == "gender" else F.col(source).cast("double")
 
 
-def cohort_vectors(cohort: DataFrame) -> DataFrame:
-    """Cohort stays to ``(patient_id, label, features)``, features unscaled."""
+def stay_features() -> Column:
+    """A typed stay's eight features, unscaled."""
+    return F.array(*[_feature_column(src) for _, src in COHORT_FEATURES])
+
+
+def cohort_vectors(cohort: DataFrame, *extra: Column) -> DataFrame:
+    """Cohort stays to ``(patient_id, label, features, extra...)``, features unscaled."""
     return cohort.select(
-        F.col("patient_id"),
-        outcome_label("expire_flag").alias("label"),
-        F.array(*[_feature_column(src) for _, src in COHORT_FEATURES]).alias("features"),
+        F.col("patient_id"), outcome_label("expire_flag").alias("label"), stay_features().alias("features"), *extra
     )
 
 
@@ -144,6 +147,36 @@ def scaler_transform(vectors: DataFrame, stats: ScalerStats, features: str = "fe
     return vectors.withColumn(features, out)
 
 
+def standard_score(x: Column) -> Column:
+    """``x`` standardized by the columns ``mean`` and ``std``; 0.0 where std is 0 or NULL."""
+    return F.when(F.col("std") != 0.0, (x - F.col("mean")) / F.col("std")).otherwise(F.lit(0.0))
+
+
+def sparse_moments(entries: DataFrame, positions: DataFrame, rows: int) -> DataFrame:
+    """Statistics of every position of sparse vectors, absent values counting as zeros.
+
+    ``entries`` has a row ``(position, x)`` for each non-zero value of ``rows`` vectors.
+    Returns ``position``, ``filled`` (its entries), ``mean``, ``std`` (sample deviation,
+    NULL for a single vector) and ``zero``, what 0 becomes when standardized. Means and
+    squared deviations of the entries are merged with those of the zeros, so neither
+    precision nor the plan depends on how many positions there are.
+    """
+    filled, mean, squares = F.coalesce("k", F.lit(0)), F.coalesce("m", F.lit(0.0)), F.coalesce("q", F.lit(0.0))
+    own = entries.groupBy("position").agg(
+        F.count("x").alias("k"), F.avg("x").alias("m"), F.var_pop("x").alias("v"), (F.min("x") == F.max("x")).alias("same")
+    )
+    # Merged partial sums leave equal values a tiny deviation; they have none.
+    own = own.select("position", "k", "m", F.when(F.col("same"), 0.0).otherwise(F.col("v") * F.col("k")).alias("q"))
+    total = squares + mean * mean * filled * (F.lit(rows) - filled) / float(max(rows, 1))
+    merged = positions.join(own, "position", "left").select(
+        "position",
+        filled.alias("filled"),
+        (mean * filled / float(max(rows, 1))).alias("mean"),
+        (F.sqrt(total / float(rows - 1)) if rows > 1 else F.lit(None).cast("double")).alias("std"),
+    )
+    return merged.withColumn("zero", standard_score(F.lit(0.0)))
+
+
 def scaler_stats_frame(spark, stats: ScalerStats, names=None) -> DataFrame:
     """The statistics as a table ``(position, feature, mean, std)``."""
     return spark.createDataFrame(

@@ -41,17 +41,24 @@ def terms_of(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(TERM_PATTERN), 0)
 
 
+def term_rows(docs: DataFrame, *columns: str) -> DataFrame:
+    """``(columns..., pos, term)``: one row per term occurrence, ``pos`` 0-based.
+
+    A plain ``explode`` also filters out empty arrays first, which would split every
+    text twice; here rows without a term are dropped afterwards.
+    """
+    rows = docs.select(*columns, F.posexplode_outer(terms_of(F.col("text"))).alias("pos", "term"))
+    return rows.where(F.col("term").isNotNull())
+
+
 def tokenize(docs: DataFrame) -> DataFrame:
     """``(doc_id, pos, term)``: one row per term occurrence, ``pos`` 0-based."""
-    return docs.select(
-        "doc_id", F.posexplode(terms_of(F.col("text"))).alias("pos", "term")
-    ).select("doc_id", F.col("pos").cast("int").alias("pos"), "term")
+    return term_rows(docs, "doc_id").select("doc_id", F.col("pos").cast("int").alias("pos"), "term")
 
 
 def document_term_counts(docs: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """``(doc_id, extra..., term, cnt)``: occurrences of each term in each document."""
-    tokens = docs.select("doc_id", *extra, F.explode(terms_of(F.col("text"))).alias("term"))
-    return tokens.groupBy("doc_id", *extra, "term").agg(F.count(F.lit(1)).alias("cnt"))
+    return term_rows(docs, "doc_id", *extra).groupBy("doc_id", *extra, "term").agg(F.count(F.lit(1)).alias("cnt"))
 
 
 def term_frequencies(doc_terms: DataFrame) -> DataFrame:
@@ -71,19 +78,26 @@ def term_index(frequencies: DataFrame) -> DataFrame:
     )
 
 
+def join_terms(rows: DataFrame, terms: DataFrame, key: str = "term", rows_of: str = "documents") -> DataFrame:
+    """Inner join of ``rows`` with a table that has one row per ``key``.
+
+    Common terms would fill single join partitions, so they are joined by broadcast
+    and the others by shuffle. ``rows_of`` says how many rows a term has, at least in
+    proportion.
+    """
+    total = terms.agg(F.sum(rows_of)).first()[0] or 0
+    is_common = F.col(rows_of) > total / COMMON_PART
+    common = F.broadcast(terms.where(is_common))
+    rest = rows.join(common.select(key), key, "left_anti").join(terms.where(~is_common), key)
+    return rows.join(common, key).unionByName(rest)
+
+
 def indexed_counts(doc_terms: DataFrame, index: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """``(doc_id, extra..., term_index, cnt)`` with ``cnt`` a double.
 
-    ``extra`` may name columns of either input. Common terms would fill single
-    join partitions, so they are joined by broadcast and the others by shuffle.
+    ``extra`` may name columns of either input.
     """
-    rows = index.agg(F.sum("documents")).first()[0] or 0
-    is_common = F.col("documents") > rows / COMMON_PART
-    common = F.broadcast(index.where(is_common))
-    rest = doc_terms.join(common.select("term"), "term", "left_anti").join(index.where(~is_common), "term")
-    return doc_terms.join(common, "term").unionByName(rest).select(
-        "doc_id", *extra, "term_index", F.col("cnt").cast("double").alias("cnt")
-    )
+    return join_terms(doc_terms, index).select("doc_id", *extra, "term_index", F.col("cnt").cast("double").alias("cnt"))
 
 
 def vocabulary_stats(doc_terms: DataFrame) -> tuple[int, int]:

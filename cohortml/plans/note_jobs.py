@@ -59,10 +59,10 @@ def term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct terms and documents with at least one term."""
-    notes = kept_notes(raw_notes(spark, tables_dir)).select(F.col("note_id").alias("doc_id"), text.terms_of(F.col("text")).alias("terms"))
+    notes = kept_notes(raw_notes(spark, tables_dir)).select("note_id", "text")
     # Repeated rows change neither count, so no text is shuffled to remove them.
-    documents = notes.where(F.size("terms") > 0).select("doc_id").distinct().count()
-    terms = notes.select(F.explode("terms").alias("term")).distinct().count()
+    documents = notes.where(F.col("text").rlike(text.TERM_PATTERN)).select("note_id").distinct().count()
+    terms = text.term_rows(notes).select("term").distinct().count()
     return spark.createDataFrame([(int(terms), int(documents))], "terms int, documents bigint")
 
 

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortml.sources.tables import table_path
+from cohortml.operators.cohort import cohort
+from cohortml.operators.risk import fit_risk_model, save_risk_model
+from cohortml.session import scratch_path
+from cohortml.sources.tables import raw_stays, table_path
 from cohortml.streaming import jobs
 
 
@@ -28,3 +31,10 @@ def stream_note_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_notes_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed notes appended exactly once from a stream of raw notes."""
     return jobs.stream_notes_typed(spark, table_path(tables_dir, "note_events"))
+
+
+def stream_mortality_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stay's risk of death, by a model fitted on the cohort and saved first."""
+    model = scratch_path(spark, "risk_model")
+    save_risk_model(spark, fit_risk_model(cohort(raw_stays(spark, tables_dir))), model)
+    return jobs.stream_mortality_risk(spark, table_path(tables_dir, "icu_stays"), model)

@@ -16,12 +16,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortml.functions.vectors import literal_array
+from cohortml.functions.hashing import unit_interval_hash
+from cohortml.functions.vectors import array_dot, literal_array, standardized
 from cohortml.operators import features as feat
 from cohortml.operators import forest as rf
 from cohortml.operators import sampling
 from cohortml.operators.cohort import cohort
-from cohortml.operators.linear import ITERATIONS, LOGISTIC, SVM, fit_linear, linear_score
+from cohortml.operators.linear import ITERATIONS, LOGISTIC, SVM, fit_linear, fit_linear_folds, linear_score
 from cohortml.operators.metrics import curve_areas
 from cohortml.plans._io import write_table
 from cohortml.session import materialize
@@ -256,3 +257,32 @@ def cohort_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame
             (regime, k, name, float(importances[k])) for k, name in enumerate(feat.FEATURE_NAMES)
         ]
     return spark.createDataFrame(rows, "regime string, position int, feature string, importance double")
+
+
+def linear_cross_validation(
+    spark: SparkSession, tables_dir: str, folds: int = 5, iterations: tuple[int, ...] = (25, 50, 100, 200)
+) -> DataFrame:
+    """Cross-validated AUROC and AUPR of the linear models after each number of iterations.
+
+    ``(model, iterations, folds, auroc_mean, auroc_std, aupr_mean, aupr_std)``, means and
+    sample deviations over the folds that hold both classes. A patient's fold follows
+    from a seeded hash; each fold is scored by models that saw only the others, with
+    features standardized on those rows. All models train in one descent, so the
+    greatest number of iterations is also the number of passes.
+    """
+    fold = F.floor(F.lit(float(folds)) * unit_interval_hash(F.col("patient_id"), sampling.SEED)).cast("int")
+    rows = materialize(feat.cohort_vectors(cohort(raw_stays(spark, tables_dir)), fold.alias("fold")))
+    scaling = [feat.scaler_fit(rows.where(F.col("fold") != f), size=SIZE) for f in range(folds)]
+    weights = fit_linear_folds(rows, scaling, LINEAR_MODELS, iterations)
+    fitted = spark.createDataFrame(
+        [(f, kind, t, w, list(scaling[f].means), list(scaling[f].stds)) for (f, kind, t), w in weights.items()],
+        "fold int, model string, iterations int, weights array<double>, means array<double>, stds array<double>",
+    )
+    margin = array_dot(standardized(F.col("features"), F.col("means"), F.col("stds")), F.col("weights"))
+    # One row for each fold, model and number of iterations.
+    scores = rows.join(F.broadcast(fitted), "fold").select("model", "iterations", "fold", "label", margin.alias("margin"))
+    score = F.when(F.col("model") == SVM.kind, F.col("margin")).otherwise(1.0 / (1.0 + F.exp(-F.col("margin"))))
+    areas = curve_areas(scores.withColumn("score", score), by=("model", "iterations", "fold")).where("auroc IS NOT NULL")
+    spread = [f(c).alias(f"{c}_{name}") for c in ("auroc", "aupr") for name, f in (("mean", F.avg), ("std", F.stddev_samp))]
+    report = fitted.select("model", "iterations").distinct().join(areas, ["model", "iterations"], "left")
+    return report.groupBy("model", "iterations").agg(F.count("fold").cast("int").alias("folds"), *spread)

@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 
 from cohortml.operators.cleaning import filter_scored_stays, kept_notes, typed_notes, typed_stays
 from cohortml.operators.cohort import latest_stay
+from cohortml.operators.risk import death_risk, load_risk_model
 from cohortml.operators.text import terms_of
 from cohortml.session import scratch_path
 
@@ -218,3 +219,25 @@ def stream_note_term_counts(
     _run(writer, paths.checkpoint)
     log = _read_changelog(spark, paths.output, "term string, occurrences long, documents long, batch int")
     return log.groupBy("term").agg(F.max("occurrences").alias("occurrences"), F.max("documents").alias("documents"))
+
+
+def stream_mortality_risk(
+    spark: SparkSession,
+    stays_path: str,
+    model_path: str,
+    output: str | None = None,
+    checkpoint: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Append the risk of death of every scored stay to a table as stays stream in.
+
+    The model is one that ``save_risk_model`` wrote. A stay is scored once: its id stays
+    in the checkpointed state, so a row that comes again, however late, adds nothing,
+    and the file sink's log keeps retried batches out. An unreadable age or time stops
+    the stream with an error naming the column.
+    """
+    paths = StreamPaths(spark, "stream_mortality_risk", output, checkpoint)
+    stays = filter_scored_stays(typed_stays(stream_source(spark, stays_path, max_files_per_trigger)))
+    risks = death_risk(stays, load_risk_model(spark, model_path)).dropDuplicates(["stay_id"])
+    _run(risks.writeStream.format("parquet").outputMode("append").option("path", paths.output), paths.checkpoint)
+    return _read_changelog(spark, paths.output, "stay_id string, patient_id string, risk double")

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import math
 import os
 import tempfile
 import time
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
+from cohortml.operators.cleaning import filter_scored_stays, typed_stays
 from cohortml.operators.cohort import cohort
+from cohortml.operators.features import cohort_vectors, scaler_transform
+from cohortml.operators.risk import death_risk, fit_risk_model, load_risk_model, save_risk_model
 from cohortml.plans import cohort_jobs
 from cohortml.sources.tables import raw_stays
 from cohortml.streaming import jobs
@@ -101,3 +107,35 @@ def test_merge_rewrites_only_the_patients_buckets(spark, sf001):
     assert rows_of(merge_delivery(spark, table, raw.where(raw.subject_id == patient)).collect()) == before
     (new,) = set(os.listdir(table)) - folders
     assert sum(name.startswith("bucket=") for name in os.listdir(os.path.join(table, new))) == 1
+
+
+def test_risk_stream_scores_every_stay_once(spark, sf001):
+    raw = raw_stays(spark, sf001)
+    model = fit_risk_model(cohort(raw), iterations=3)
+    out = tempfile.mkdtemp()
+    path, table, ckpt = (os.path.join(out, name) for name in ("model", "table", "ckpt"))
+    save_risk_model(spark, model, path)
+    assert load_risk_model(spark, path) == model
+    chunks = _split(os.path.join(sf001, "icu_stays.parquet"), 4)
+    src = tempfile.mkdtemp()
+    _write_chunks(src, chunks[:2])
+    jobs.stream_mortality_risk(spark, src, path, table, ckpt, max_files_per_trigger=1)
+    # After a restart, an old delivery comes again beside the new ones.
+    _write_chunks(src, [chunks[0], *chunks[2:]], start=2)
+    streamed = jobs.stream_mortality_risk(spark, src, path, table, ckpt)
+    batch = death_risk(filter_scored_stays(typed_stays(raw)), model).distinct()
+    assert rows_of(streamed.collect()) == rows_of(batch.collect())
+    x = {r.patient_id: r for r in scaler_transform(cohort_vectors(cohort(raw)), model.scaling).collect()}
+    latest = {r.stay_id: r.patient_id for r in cohort(raw).collect()}
+    for r in batch.where(batch.stay_id.isin(list(latest)[:20])).collect():
+        margin = sum(a * b for a, b in zip(x[latest[r.stay_id]].features, model.weights))
+        assert abs(r.risk - 1 / (1 + math.exp(-margin))) < 1e-9
+
+
+def test_risk_stream_stops_on_an_unreadable_age(spark, sf001):
+    raw = raw_stays(spark, sf001)
+    out = tempfile.mkdtemp()
+    save_risk_model(spark, fit_risk_model(cohort(raw), iterations=1), f"{out}/model")
+    raw.limit(5).withColumn("icustay_admit_age", F.lit("unknown")).write.parquet(f"{out}/stays")
+    with pytest.raises(Exception, match="icustay_admit_age"):
+        jobs.stream_mortality_risk(spark, f"{out}/stays", f"{out}/model").collect()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pytest
 
@@ -71,3 +73,32 @@ def test_feature_importance_sums_to_one_per_regime(spark, sf001):
         assert len(values) == 8
         assert all(v >= 0.0 for v in values)
         assert sum(values) == pytest.approx(1.0)
+
+
+def _area(scores, labels):
+    """Share of (death, survivor) pairs in the right order, ties counting half."""
+    dead, alive = scores[labels == 1.0][:, None], scores[labels == 0.0][None, :]
+    return ((dead > alive) + 0.5 * (dead == alive)).mean()
+
+
+def test_cross_validation_trains_on_the_other_folds(spark, sf001):
+    rows = features.cohort_vectors(cohort(raw_stays(spark, sf001))).collect()
+    x, y = np.array([r.features for r in rows]), np.array([r.label for r in rows])
+    fold = np.array([int(3 * int(hashlib.md5(f"11:{r.patient_id}".encode()).hexdigest()[:8], 16) / 2**32) for r in rows])
+    areas = {t: [] for t in (2, 5)}
+    for f in range(3):
+        own = x[fold != f]
+        scale = lambda v: (v - own.mean(0)) / own.std(0, ddof=1)
+        w = np.zeros(8)
+        for t in range(1, 6):
+            g = (1 / (1 + np.exp(-scale(own) @ w)) - y[fold != f]) @ scale(own) / len(own)
+            w = w - g / np.sqrt(t)
+            if t in areas:
+                areas[t].append(_area(scale(x[fold == f]) @ w, y[fold == f]))
+    got = study.linear_cross_validation(spark, sf001, folds=3, iterations=(2, 5)).collect()
+    assert {(r.model, r.iterations) for r in got} == {(m, t) for m in ("svm", "logistic") for t in (2, 5)}
+    for r in got:
+        if r.model == "logistic":
+            known = [a for a in areas[r.iterations] if not np.isnan(a)]
+            assert r.folds == len(known)
+            assert (r.auroc_mean, r.auroc_std) == pytest.approx((np.mean(known), np.std(known, ddof=1)), abs=1e-6)
