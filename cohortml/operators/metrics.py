@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortml.operators.ordering import running_totals
@@ -100,38 +100,51 @@ def operating_points(
     )
 
 
-# Quantiles taken from each class of a run, and how many edges are compared at once.
-CURVE_QUANTILES = 512
-_EDGE_GROUP = 32
-
-
-def _bin(edges: Column, score: Column) -> Column:
-    """How many of the sorted ``edges`` are at most ``score``."""
-    groups = F.filter(edges, lambda e, i: (i % _EDGE_GROUP == 0) & (e <= score))
-    start = F.greatest(F.size(groups) - 1, F.lit(0)) * _EDGE_GROUP
-    return start + F.size(F.filter(F.slice(edges, start + 1, _EDGE_GROUP), lambda e: e <= score))
+# Quantiles that stand for each class of a run; a multiple of 1 to 10, so that classes of
+# so few rows are exact. With the sketches' size parameter, ranks are within about 0.1 %.
+CURVE_QUANTILES = 2520
+SKETCH_SIZE = 4096
 
 
 def approx_curve_areas(
     scores: DataFrame, by: Sequence[str] = ("run_id",), score: str = "score", label: str = "label"
 ) -> DataFrame:
-    """Approximate ``(by..., auroc, aupr)`` from a histogram with bins of its own for each run.
+    """Approximate ``(by..., auroc, aupr)`` from one pass over the scores.
 
-    The bins' edges are quantiles of the run's positive and of its negative
-    scores, from sketches of bounded size, so no bin between two edges holds
-    more than a small share of either class, whatever the scores' scale. Exact
-    for runs with a single distinct score; NULL exactly where the exact value is.
+    Each class of a run is kept as a quantile sketch of bounded size. Evenly spaced
+    quantiles then stand for equal parts of the class, and the areas are exact for them.
+    Exact for runs with a single distinct score; NULL exactly where the exact value is.
     """
     by = list(by)
     value, y = F.col(score).cast("double"), F.col(label).cast("double")
-    points = [i / CURVE_QUANTILES for i in range(CURVE_QUANTILES + 1)]
-    none = F.array().cast("array<double>")
-    quantiles = [
-        F.coalesce(F.percentile_approx(F.when(c, value), points, 20 * CURVE_QUANTILES), none) for c in (y == 1.0, y != 1.0)
-    ]
-    edges = scores.groupBy(*by).agg(F.array_sort(F.array_distinct(F.concat(*quantiles))).alias("_edges"))
-    binned = scores.join(edges, by).select(*by, _bin(F.col("_edges"), value).cast("double").alias("_bin"), F.col(label))
-    return areas_from_counts(score_counts(binned, by, F.col("_bin"), label), by)
+    classes = {"p": y == 1.0, "n": y == 0.0}
+    sketches = scores.groupBy(*by).agg(
+        *[F.count_if(c).cast("double").alias(name) for name, c in classes.items()],
+        *[F.kll_sketch_agg_double(F.when(c, value), F.lit(SKETCH_SIZE)).alias(f"s{name}") for name, c in classes.items()],
+    )
+    middles = F.array(*[F.lit((i + 0.5) / CURVE_QUANTILES) for i in range(CURVE_QUANTILES)])
+    zero, none = F.lit(0.0), F.array().cast("array<struct<score:double,p:double,n:double>>")
+
+    def parts(name: str) -> Column:
+        part = F.col(name) / float(CURVE_QUANTILES)
+        own = lambda s: F.struct(s.alias("score"), *[(part if c == name else zero).alias(c) for c in classes])
+        # An empty sketch has no quantiles.
+        return F.when(F.col(name) > 0, F.transform(F.kll_sketch_get_quantile_double(f"s{name}", middles), own)).otherwise(none)
+
+    points = sketches.select(*by, F.explode_outer(F.concat(parts("p"), parts("n"))).alias("e"))
+    points = points.groupBy(*by, "e.score").agg(*[F.coalesce(F.sum(f"e.{c}"), zero).alias(c) for c in classes])
+    # A run has at most 2 * CURVE_QUANTILES points.
+    upto = Window.partitionBy(*by).orderBy(F.desc("score"))
+    points = points.select("*", F.sum("p").over(upto).alias("tp"), F.sum("n").over(upto).alias("fp"))
+    precision = lambda tp, fp: F.when(tp + fp > 1e-9, tp / (tp + fp)).otherwise(F.lit(1.0))
+    p, n, tp, fp = map(F.col, ("p", "n", "tp", "fp"))
+    total = points.groupBy(*by).agg(
+        F.sum("p").alias("P"),
+        F.sum("n").alias("N"),
+        F.sum(n * (tp - p / 2.0)).alias("roc"),
+        F.sum(p * (precision(tp, fp) + precision(tp - p, fp - n)) / 2.0).alias("pr"),
+    )
+    return total.select(*by, F.try_divide("roc", F.col("P") * F.col("N")).alias("auroc"), F.try_divide("pr", "P").alias("aupr"))
 
 
 def score_deciles(
