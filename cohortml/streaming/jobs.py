@@ -6,13 +6,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from cohortml.operators.cleaning import filter_scored_stays, kept_notes, typed_notes, typed_stays
 from cohortml.operators.cohort import latest_stay
 from cohortml.operators.risk import death_risk, load_risk_model
 from cohortml.operators.text import terms_of
 from cohortml.session import scratch_path
+from cohortml.streaming.changes import ChangeTable
 
 
 def stream_source(
@@ -34,30 +34,25 @@ def stream_source(
     return reader.parquet(source_path)
 
 
-def _changelog_writer(path: str):
-    # A retried batch adds its rows again, which changes no reader's result.
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(f"{path}/batch={batch_id}")
-
-    return write
-
-
 def _run(query_writer, checkpoint: str, available_now: bool = True):
     writer = query_writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     q = writer.start()
     q.awaitTermination()
-    return q
 
 
-def _read_changelog(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        # No batch has produced a change yet.
-        return spark.createDataFrame([], schema)
+def _run_into(table: ChangeTable, changes: DataFrame, checkpoint: str, fold_every: int | None = None) -> None:
+    """Add a stream's changes to a table; with ``fold_every``, fold it as well at the end."""
+    last = []
+    write = table.writer(fold_every)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        write(batch, batch_id)
+        last[:] = [batch_id]
+
+    _run(changes.writeStream.outputMode("update").foreachBatch(add), checkpoint)
+    if fold_every and last:
+        table.fold(last[0])
 
 
 class StreamPaths:
@@ -95,8 +90,18 @@ _COHORT_SCHEMA = (
 )
 
 
+def cohort_table(spark: SparkSession, path: str) -> ChangeTable:
+    """The streamed cohort: each patient's latest scored stay."""
+    return ChangeTable(spark, path, _COHORT_SCHEMA, latest_stay)
+
+
 def run_cohort_stream(
-    spark: SparkSession, stays_path: str, changelog: str, checkpoint: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    stays_path: str,
+    table: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    fold_every: int | None = None,
 ) -> None:
     """Maintain each patient's latest scored stay as stays stream in.
 
@@ -105,15 +110,7 @@ def run_cohort_stream(
     filtered before it can replace anything.
     """
     stays = stream_source(spark, stays_path, max_files_per_trigger)
-    cohort = latest_stay(filter_scored_stays(typed_stays(stays)))
-    writer = cohort.writeStream.outputMode("update").foreachBatch(_changelog_writer(changelog))
-    _run(writer, checkpoint)
-
-
-def current_cohort(spark: SparkSession, changelog: str) -> DataFrame:
-    """The cohort table as of the last committed batch."""
-    log = _read_changelog(spark, changelog, _COHORT_SCHEMA + ", batch int").drop("batch")
-    return latest_stay(log)
+    _run_into(cohort_table(spark, table), latest_stay(filter_scored_stays(typed_stays(stays))), checkpoint, fold_every)
 
 
 def stream_latest_scored_stay(
@@ -122,18 +119,27 @@ def stream_latest_scored_stay(
     output: str | None = None,
     checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
+    fold_every: int | None = None,
 ) -> DataFrame:
-    """Stream stays into the cohort table and return its current state."""
+    """Stream stays into the cohort table and return its current state.
+
+    ``fold_every`` folds the table's stored batches after so many of them and at the end.
+    """
     paths = StreamPaths(spark, "stream_latest_scored_stay", output, checkpoint)
-    run_cohort_stream(spark, stays_path, paths.output, paths.checkpoint, max_files_per_trigger)
-    return current_cohort(spark, paths.output).select(
+    run_cohort_stream(spark, stays_path, paths.output, paths.checkpoint, max_files_per_trigger, fold_every)
+    return cohort_table(spark, paths.output).read().select(
         "stay_id", "patient_id", "gender", "expire_flag", "intime", "outtime", "age",
         "sapsi_first", "sapsi_min", "sapsi_max", "sofa_first", "sofa_min", "sofa_max",
     )
 
 
+def _patient_notes(spark: SparkSession, path: str) -> ChangeTable:
+    most = lambda rows: rows.groupBy("patient_id").agg(F.max("notes").alias("notes"))
+    return ChangeTable(spark, path, "patient_id string, notes long", most)
+
+
 def run_note_patient_stream(
-    spark: SparkSession, notes_path: str, changelog: str, checkpoint: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, notes_path: str, table: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> None:
     """Keep the number of kept notes of every patient current.
 
@@ -141,8 +147,7 @@ def run_note_patient_stream(
     """
     notes = typed_notes(stream_source(spark, notes_path, max_files_per_trigger))
     per_patient = notes.groupBy("patient_id").agg(F.count("charttime").alias("notes"))
-    writer = per_patient.writeStream.outputMode("update").foreachBatch(_changelog_writer(changelog))
-    _run(writer, checkpoint)
+    _run_into(_patient_notes(spark, table), per_patient, checkpoint)
 
 
 def stream_cohort_counts(
@@ -162,15 +167,11 @@ def stream_cohort_counts(
         spark, notes_path, f"{paths.output}/note_patients", f"{paths.checkpoint}/notes", max_files_per_trigger
     )
     run_cohort_stream(spark, stays_path, f"{paths.output}/cohort", f"{paths.checkpoint}/stays", max_files_per_trigger)
-    notes_log = _read_changelog(
-        spark, f"{paths.output}/note_patients", "patient_id string, notes long, batch int"
-    )
-    per_patient = notes_log.groupBy("patient_id").agg(F.max("notes").alias("notes"))
-    notes = per_patient.agg(
+    notes = _patient_notes(spark, f"{paths.output}/note_patients").read().agg(
         F.coalesce(F.sum("notes"), F.lit(0)).cast("long").alias("notes"),
         F.count(F.lit(1)).alias("note_patients"),
     )
-    stays = current_cohort(spark, f"{paths.output}/cohort").agg(
+    stays = cohort_table(spark, f"{paths.output}/cohort").read().agg(
         F.count(F.lit(1)).alias("stays"), F.count_distinct("patient_id").alias("stay_patients")
     )
     both = notes.select("notes", "note_patients", F.lit(None).cast("long").alias("stays"),
@@ -183,19 +184,27 @@ def stream_cohort_counts(
     return spark.read.parquet(f"{paths.output}/counts").orderBy(F.desc("counted_at")).limit(1).select(*names)
 
 
+def term_count_table(spark: SparkSession, path: str) -> ChangeTable:
+    """The streamed term counts, which only grow."""
+    most = [F.max(c).alias(c) for c in ("occurrences", "documents")]
+    return ChangeTable(spark, path, "term string, occurrences long, documents long", lambda rows: rows.groupBy("term").agg(*most))
+
+
 def stream_note_term_counts(
     spark: SparkSession,
     notes_path: str,
     output: str | None = None,
     checkpoint: str | None = None,
     max_files_per_trigger: int | None = None,
+    fold_every: int | None = None,
 ) -> DataFrame:
     """Per-term occurrences and document counts over a note stream.
 
     Note ids already seen are dropped by streaming deduplication (its state
     holds the ids). Each note's terms are sorted so that the first occurrence
     of every term is flagged in one pass; one streaming aggregation by term
-    then sums occurrences and first occurrences (= documents).
+    then sums occurrences and first occurrences (= documents). ``fold_every`` folds
+    the table's stored batches after so many of them and at the end.
     """
     paths = StreamPaths(spark, "stream_note_term_counts", output, checkpoint)
     notes = kept_notes(stream_source(spark, notes_path, max_files_per_trigger)).select("note_id", "text")
@@ -215,10 +224,9 @@ def stream_note_term_counts(
     counts = flagged.groupBy(F.col("e.term").alias("term")).agg(
         F.count(F.lit(1)).alias("occurrences"), F.sum(F.col("e.first")).cast("long").alias("documents")
     )
-    writer = counts.writeStream.outputMode("update").foreachBatch(_changelog_writer(paths.output))
-    _run(writer, paths.checkpoint)
-    log = _read_changelog(spark, paths.output, "term string, occurrences long, documents long, batch int")
-    return log.groupBy("term").agg(F.max("occurrences").alias("occurrences"), F.max("documents").alias("documents"))
+    table = term_count_table(spark, paths.output)
+    _run_into(table, counts, paths.checkpoint, fold_every)
+    return table.read()
 
 
 def stream_mortality_risk(
@@ -240,4 +248,4 @@ def stream_mortality_risk(
     stays = filter_scored_stays(typed_stays(stream_source(spark, stays_path, max_files_per_trigger)))
     risks = death_risk(stays, load_risk_model(spark, model_path)).dropDuplicates(["stay_id"])
     _run(risks.writeStream.format("parquet").outputMode("append").option("path", paths.output), paths.checkpoint)
-    return _read_changelog(spark, paths.output, "stay_id string, patient_id string, risk double")
+    return spark.read.schema("stay_id string, patient_id string, risk double").parquet(paths.output)

@@ -139,3 +139,47 @@ def test_risk_stream_stops_on_an_unreadable_age(spark, sf001):
     raw.limit(5).withColumn("icustay_admit_age", F.lit("unknown")).write.parquet(f"{out}/stays")
     with pytest.raises(Exception, match="icustay_admit_age"):
         jobs.stream_mortality_risk(spark, f"{out}/stays", f"{out}/model").collect()
+
+
+def test_folding_keeps_tables_whole_and_small(spark, sf001, monkeypatch):
+    chunks = _split(os.path.join(sf001, "icu_stays.parquet"), 5)
+    src, out = tempfile.mkdtemp(), tempfile.mkdtemp()
+    ckpt, path = os.path.join(out, "ckpt"), os.path.join(out, "table")
+    _write_chunks(src, chunks[:3])
+    jobs.stream_latest_scored_stay(spark, src, path, ckpt, max_files_per_trigger=1, fold_every=2)
+    table = jobs.cohort_table(spark, path)
+    before = rows_of(table.read().collect())
+    assert table.stored_rows().count() == len(before)
+    table.fold(2)  # again: nothing changes
+    assert rows_of(table.read().collect()) == before
+
+    # The next fold stops after its base is written; the stream goes on without it.
+    with monkeypatch.context() as m:
+        m.setattr("cohortml.streaming.changes.ChangeTable.fold", lambda self, last: None)
+        _write_chunks(src, chunks[3:4], start=3)
+        jobs.stream_latest_scored_stay(spark, src, path, ckpt, fold_every=1)
+    table.read().write.parquet(f"{path}/bases/unfinished")
+    assert table.stored_rows().count() > table.read().count()
+    _write_chunks(src, chunks[4:], start=4)
+    streamed = jobs.stream_latest_scored_stay(spark, src, path, ckpt)
+    expected = rows_of(cohort(raw_stays(spark, sf001)).select(*streamed.columns).collect())
+    assert rows_of(streamed.collect()) == expected
+    table.fold(4)
+    assert table.stored_rows().count() == len(expected)
+    assert rows_of(table.read().select(*streamed.columns).collect()) == expected
+
+
+def test_late_batch_of_an_earlier_fold_counts(spark):
+    table = jobs.term_count_table(spark, os.path.join(tempfile.mkdtemp(), "t"))
+    write = table.writer()
+    rows = lambda n: spark.createDataFrame([("a", n, 1), (f"b{n}", n, 1)], "term string, occurrences long, documents long")
+    assert table.read().collect() == []
+    for i in range(3):
+        write(rows(i + 1), i)
+    table.fold(1)  # batch 2 was written beside the folded ones
+    assert {r.term: r.occurrences for r in table.read().collect()} == {"a": 3, "b1": 1, "b2": 2, "b3": 3}
+    write(rows(4), 3)
+    write(rows(4), 3)  # retried
+    table.fold(3)
+    write(rows(5), 4)
+    assert {r.term: r.occurrences for r in table.read().collect()} == {"a": 5, **{f"b{n}": n for n in range(1, 6)}}
