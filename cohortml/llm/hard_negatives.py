@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortml.llm.arrays import joined
+from cohortml.llm.vector_search import matrix
 from cohortml.session import materialize
 
 # Anchors sent to every task at once, and scores held at once.
@@ -98,21 +100,13 @@ class _Best:
         self.scores[touched], self.ids[touched] = scores[picked], ids[picked]
 
 
-def _matrix(column: pa.Array, width: int) -> np.ndarray:
-    """Vectors as rows of whole numbers; shorter ones are filled with zeros."""
-    sizes = column.value_lengths().to_numpy()
-    out = np.zeros((len(column), width), np.int64)
-    out[np.arange(width) < sizes[:, None]] = column.flatten().to_numpy()
-    return out
-
-
 def _scan(anchors: pa.Table, width: int, primes: list[int], choose: Callable):
     """Score a task's rows against all anchors of a block and keep what ``choose`` picks.
 
     ``choose`` makes a function that takes scores, which pairs share a label, and ids;
     its attribute ``found`` lists (anchor, positive, row, score) columns at the end.
     """
-    own = residues(_matrix(anchors["v"].combine_chunks(), width), primes)
+    own = residues(matrix(joined(anchors["v"]), width), primes)
     own_ids, own_labels = (anchors[c].to_numpy()[:, None] for c in ("vec_id", "label"))
     step = max(1, CHUNK_SCORES // len(own_ids))
 
@@ -122,7 +116,7 @@ def _scan(anchors: pa.Table, width: int, primes: list[int], choose: Callable):
             for at in range(0, batch.num_rows, step):
                 part = batch.slice(at, step)
                 ids = part["vec_id"].to_numpy()
-                scores = exact_products(own, residues(_matrix(part["v"], width), primes), primes)
+                scores = exact_products(own, residues(matrix(part["v"], width), primes), primes)
                 scores[own_ids == ids] = _NONE
                 pick(scores, own_labels == part["label"].to_numpy(), ids)
         columns = result()

@@ -9,7 +9,6 @@ entries' distances to the router, from which most products need not be computed.
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,12 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortml.llm.arrays import joined
 from cohortml.session import materialize
 
 PIVOTS = 64
 PAGE_ROWS = 4096
 NODE_ROWS = 64
 QUERY_BLOCK = 1024
+_NONE = -(1 << 62)
 
 
 def scaled_vectors(vectors: DataFrame, scale: int = 256, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -37,12 +38,10 @@ def scaled_vectors(vectors: DataFrame, scale: int = 256, keep: tuple[str, ...] =
     )
 
 
-def _matrix(column, width: int) -> np.ndarray:
+def matrix(column: pa.Array, width: int) -> np.ndarray:
     """Vectors as rows of whole numbers; shorter ones are filled with zeros."""
     out = np.zeros((len(column), width), np.int64)
-    for i, v in enumerate(column):
-        v = v.values.to_numpy()
-        out[i, : len(v)] = v
+    out[np.arange(width) < column.value_lengths().to_numpy()[:, None]] = column.flatten().to_numpy()
     return out
 
 
@@ -64,7 +63,7 @@ def _page(width: int, largest: float):
     def build(table: pa.Table) -> pa.Table:
         ids = table["vec_id"].to_numpy()
         order = np.argsort(ids)
-        m = _matrix([table["v"][int(i)] for i in order], width)
+        m = matrix(joined(table["v"]), width)[order]
         ids, lifted = ids[order], _lifted(m, largest)
         routers = lifted[:: max(NODE_ROWS, 1)]
         far = _distances(lifted, routers)
@@ -85,47 +84,54 @@ def _page(width: int, largest: float):
     return build
 
 
+def _ceiling(square: np.ndarray, distance: np.ndarray, largest: float) -> np.ndarray:
+    """The highest product that a vector at this distance or more can have."""
+    top = (square + largest**2 - np.maximum(distance, 0) ** 2) / 2
+    return top + 1 + 1e-9 * (square + largest**2)
+
+
 def _search(width: int, largest: float, k: int):
-    """Best-first search of a page for every query of a block."""
+    """Best-first search of a page for every query of a block.
 
-    def ceiling(square: np.ndarray, distance: np.ndarray) -> np.ndarray:
-        """The highest product that a vector at this distance or more can have."""
-        top = (square + largest**2 - np.maximum(distance, 0) ** 2) / 2
-        return top + 1 + 1e-9 * (square + largest**2)
+    In each step every query visits its next best node, unless that node's bound is too
+    low; queries that meet in a node are multiplied together.
+    """
+    # Sums below 2^53 are exact in floats, whose products are much faster.
+    exact = np.float64 if largest**2 < 2**53 else np.int64
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 get = lambda name, kind=np.float64: np.frombuffer(row[name], kind)
                 ids, heads = get("ids", np.int64), get("heads", np.int64)
-                entries, to_router, radii = get("entries", np.int64).reshape(-1, width), get("to_router"), get("radii")
-                routers = get("routers").reshape(-1, width + 1)
-                query_ids, floors = get("query_ids", np.int64), get("floors", np.int64)
-                queries = get("queries", np.int64).reshape(-1, width)
+                entries, to_router, radii = get("entries", np.int64).reshape(-1, width).astype(exact), get("to_router"), get("radii")
+                query_ids, floors = get("query_ids", np.int64), get("floors", np.int64).copy()
+                queries = get("queries", np.int64).reshape(-1, width).astype(exact)
                 flat = np.column_stack([queries.astype(np.float64), np.zeros(len(queries))])
                 squares = (flat * flat).sum(1)
-                away = _distances(flat, routers)
-                tops = ceiling(squares[:, None], away - radii)
+                away = _distances(flat, get("routers").reshape(-1, width + 1))
+                tops = _ceiling(squares[:, None], away - radii, largest)
                 stops = np.append(heads[1:], len(ids))
-                out = []
-                for q in range(len(queries)):
-                    best: list[tuple[int, int]] = []  # a heap of (score, -vec_id), the worst kept one first
-                    for node in np.argsort(-tops[q], kind="stable"):
-                        least = max(floors[q], best[0][0]) if len(best) == k else floors[q]
-                        if tops[q, node] < least:
-                            break
-                        part = slice(heads[node], stops[node])
-                        near = np.abs(away[q, node] - to_router[part])
-                        pick = np.flatnonzero(ceiling(squares[q], near) >= least) + heads[node]
-                        for score, vec in zip((entries[pick] @ queries[q]).tolist(), ids[pick].tolist()):
-                            if vec != query_ids[q] and score >= floors[q]:
-                                if len(best) < k:
-                                    heapq.heappush(best, (score, -vec))
-                                elif (score, -vec) > best[0]:
-                                    heapq.heapreplace(best, (score, -vec))
-                    out += [(int(query_ids[q]), -vec, score) for score, vec in best]
-                a = np.array(out, np.int64).reshape(-1, 3)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in a.T.copy()], ["query_id", "vec_id", "score"])
+                best, best_ids = np.full((len(queries), k), _NONE), np.zeros((len(queries), k), np.int64)
+                for nodes in np.argsort(-tops, axis=1, kind="stable").T:
+                    active = np.flatnonzero(tops[np.arange(len(queries)), nodes] >= floors)
+                    if not len(active):
+                        break
+                    for node in np.unique(nodes[active]).tolist():
+                        q = active[nodes[active] == node]
+                        part = np.arange(heads[node], stops[node])
+                        near = np.abs(away[q, node][:, None] - to_router[part])
+                        part = part[(_ceiling(squares[q][:, None], near, largest) >= floors[q][:, None]).any(0)]
+                        scores = (queries[q] @ entries[part].T).astype(np.int64)
+                        scores[(query_ids[q][:, None] == ids[part]) | (scores < floors[q][:, None])] = _NONE
+                        scores = np.concatenate([best[q], scores], axis=1)
+                        owners = np.concatenate([best_ids[q], np.broadcast_to(ids[part], (len(q), len(part)))], axis=1)
+                        first = np.lexsort((owners, -scores), axis=-1)[:, :k]
+                        best[q], best_ids[q] = np.take_along_axis(scores, first, 1), np.take_along_axis(owners, first, 1)
+                        floors[q] = np.maximum(floors[q], best[q, -1])
+                query, place = np.nonzero(best > _NONE)
+                columns = query_ids[query], best_ids[query, place], best[query, place]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_id", "vec_id", "score"])
 
     return search
 
@@ -139,8 +145,10 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFram
     returned, and vectors of unequal length count as filled up with zeros.
 
     The first ``PIVOTS * 16`` rows by hashed id serve as pivots and give each query
-    a score that its results must reach; all rows are indexed and none is skipped
-    but by its bound. Returns ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
+    a score that its results must reach. A query goes only to pages that can hold such
+    a score by their distance; all rows are indexed and none is skipped but by a bound.
+    The driver and every task hold two numbers for each page of up to ``PAGE_ROWS``
+    rows. Returns ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
     """
     spark = vectors.sparkSession
     vectors = vectors.select("vec_id", "v")
@@ -150,40 +158,50 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFram
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     width, largest = max(width, 1), float(np.sqrt(longest))
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS * 16).toArrow()
-    sample_ids, sample_rows = sample["vec_id"].to_numpy(), _matrix(sample["v"], width)
+    sample_ids, sample_rows = sample["vec_id"].to_numpy(), matrix(joined(sample["v"]), width)
     pivots = _lifted(sample_rows[:PIVOTS], largest)
 
     def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                far = _distances(_lifted(_matrix(batch["v"], width), largest), pivots)
-                yield batch.append_column("pivot", pa.array(far.argmin(1).astype(np.int64)))
+                far = _distances(_lifted(matrix(batch["v"], width), largest), pivots)
+                pivot = pa.array(far.argmin(1).astype(np.int64))
+                yield batch.append_column("pivot", pivot).append_column("away", pa.array(far.min(1)))
 
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, QUERY_BLOCK):
-                part = batch.slice(at, QUERY_BLOCK)
-                ids, m = part["vec_id"].to_numpy(), _matrix(part["v"], width)
-                scores = m @ sample_rows.T
-                scores[ids[:, None] == sample_ids[None, :]] = np.iinfo(np.int64).min
-                enough = scores.shape[1] > k
-                floors = np.sort(scores, axis=1)[:, -k] if enough else np.full(len(ids), np.iinfo(np.int64).min)
-                row = [pa.array([x.tobytes()], pa.binary()) for x in (ids, m, floors)]
-                yield pa.RecordBatch.from_arrays(row, ["query_ids", "queries", "floors"])
-
-    dealt = materialize(vectors.mapInArrow(nearest, "vec_id long, v array<long>, pivot long"))
+    dealt = materialize(vectors.mapInArrow(nearest, "vec_id long, v array<long>, pivot long, away double"))
     # At most PIVOTS rows: how many pages each pivot's vectors fill.
     pages = {r.pivot: -(-r["count"] // PAGE_ROWS) for r in dealt.groupBy("pivot").count().collect()}
     first = np.cumsum([0, *[pages.get(p, 0) for p in range(PIVOTS)]]).tolist()
     begin = F.element_at(F.array(*map(F.lit, first)), (F.col("pivot") + 1).cast("int"))
     count = F.element_at(F.array(*[F.lit(pages.get(p, 1)) for p in range(PIVOTS)]), (F.col("pivot") + 1).cast("int"))
     page = (begin + F.pmod(F.xxhash64("vec_id"), count)).cast("long")
-    tree = dealt.select(page.alias("page"), "vec_id", "v").groupBy("page").applyInArrow(
+    dealt = dealt.select(page.alias("page"), "pivot", "away", "vec_id", "v")
+    reach = dealt.groupBy("page", "pivot").agg(F.max("away").alias("away")).toArrow()
+    page_ids, page_pivots, page_radii = (reach[c].to_numpy() for c in ("page", "pivot", "away"))
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Queries with their least scores, for every page that may hold a higher one."""
+        for batch in batches:
+            for at in range(0, batch.num_rows, QUERY_BLOCK):
+                part = batch.slice(at, QUERY_BLOCK)
+                ids, m = part["vec_id"].to_numpy(), matrix(part["v"], width)
+                scores = m @ sample_rows.T
+                scores[ids[:, None] == sample_ids] = np.iinfo(np.int64).min
+                enough = scores.shape[1] > k
+                floors = np.sort(scores, axis=1)[:, -k] if enough else np.full(len(ids), _NONE)
+                flat = np.column_stack([m.astype(np.float64), np.zeros(len(m))])
+                squares, far = (flat * flat).sum(1), _distances(flat, pivots)
+                for page, pivot, radius in zip(page_ids.tolist(), page_pivots, page_radii):
+                    asks = _ceiling(squares, far[:, pivot] - radius, largest) >= floors
+                    if asks.any():
+                        row = [pa.array([x[asks].tobytes()], pa.binary()) for x in (ids, m, floors)]
+                        yield pa.RecordBatch.from_arrays([pa.array([page]), *row], ["page", "query_ids", "queries", "floors"])
+
+    tree = dealt.select("page", "vec_id", "v").groupBy("page").applyInArrow(
         _page(width, largest),
         "page long, ids binary, entries binary, to_router binary, heads binary, routers binary, radii binary",
     )
-    asked = queries.select("vec_id", "v").mapInArrow(blocks, "query_ids binary, queries binary, floors binary")
-    everywhere = asked.withColumn("page", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(first[-1] - 1).cast("long"))))
-    found = tree.join(everywhere, "page").mapInArrow(_search(width, largest, k), "query_id long, vec_id long, score long")
+    asked = queries.select("vec_id", "v").mapInArrow(blocks, "page long, query_ids binary, queries binary, floors binary")
+    found = tree.join(asked, "page").mapInArrow(_search(width, largest, k), "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
