@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 SENTENCES = {
     "ApacheUnder": "Licensed under the Apache License, Version 2.0",
     "ApacheYou": 'Licensed under the Apache License, Version 2.0 (the "License")',
+    "ApacheASF": 'The ASF licenses this file to You under the Apache License, Version 2.0 (the "License")',
+    "ApacheASFOnly": "The ASF licenses this file to You under the Apache License, Version 2.0",
     "ApacheComply": "you may not use this file except in compliance with the License",
     "ApacheCopy": "You may obtain a copy of the License at",
     "MITReleased": "Released under the MIT License",
@@ -36,6 +38,15 @@ SENTENCES = {
     "the following disclaimer in the documentation and/or other materials provided with the distribution",
     "BSDNames": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
     "promote products derived from this software without specific prior written permission",
+    "ZlibAsIs": "This software is provided 'as-is', without any express or implied warranty",
+    "ZlibGrant": "Permission is granted to anyone to use this software for any purpose, including commercial applications, "
+    "and to alter it and redistribute it freely, subject to the following restrictions",
+    "BoostUnder": "Distributed under the Boost Software License, Version 1.0",
+    "BoostUse": "Use, modification and distribution are subject to the Boost Software License, Version 1.0",
+    "BoostGrant": "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the "
+    'software and accompanying documentation covered by this license (the "Software") to use, reproduce, display, '
+    "distribute, execute, and transmit the Software, and to prepare derivative works of the Software, and to permit "
+    "third-parties to whom the Software is furnished to do so, all subject to the following",
     "GPL3Work": "This work is licensed under the GNU General Public License, version 3",
     "GPLWarranty": "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY",
     "CCBY": "Licensed under CC BY 4.0",
@@ -95,12 +106,18 @@ SENTENCES |= _GNU_SENTENCES
 RULES = (
     ("Apache-2.0", "ApacheUnder"),
     ("Apache-2.0", "ApacheYou ApacheComply"),
+    ("Apache-2.0", "ApacheASF ApacheComply"),
+    ("Apache-2.0", "ApacheASFOnly"),
     ("MIT", "MITReleased"),
     ("MIT", "MITUnder"),
     ("MIT", "MITGrant MITNotice AsIs"),
     ("ISC", "ISCGrant"),
     ("BSD-3-Clause", "BSDGrant BSDSource BSDBinary BSDNames"),
     ("BSD-2-Clause", "BSDGrant BSDSource BSDBinary"),
+    ("Zlib", "ZlibAsIs ZlibGrant"),
+    ("BSL-1.0", "BoostUnder"),
+    ("BSL-1.0", "BoostUse"),
+    ("BSL-1.0", "BoostGrant"),
     ("GPL-3.0-only", "GPL3Work"),
     *_GNU_RULES,
     ("CC-BY-4.0", "CCBY"),
@@ -120,6 +137,14 @@ SUPERSEDED = {"BSD-2-Clause": "BSD-3-Clause"}
 # Every known sentence holds one of these; other text need not be normalised.
 KEYWORDS = ("licen", "permi", "warrant", "redistribut", "copyright", "contributors", "public domain", "cc0")
 
+# The words around a holder's name, which may hold points, and what the known sentence has there.
+HOLDER = (
+    r"(?i)neither the names? of [^;:]{1,200}? nor the names of (?:its|their|any|the) contributors",
+    "neither the name of the copyright holder nor the names of its contributors",
+)
+# A line that names licences by their identifiers, alone or in an expression.
+DECLARED = "SPDX-License-Identifier:"
+
 # Lines without letters or digits part paragraphs, such as a copyright line and a notice.
 PARAGRAPH = r"\n[^\p{L}\p{N}\n]*(?=\n)"
 # The point of "v. 2.0" ends no sentence.
@@ -138,6 +163,18 @@ def _known(pieces: Column) -> Column:
     return F.filter(F.transform(likely, lambda p: F.element_at(table, normalized(p))), lambda i: i.isNotNull())
 
 
+def _declared(text: Column) -> Column:
+    """Licences that identifier lines name; GPL-2.0 stands for GPL-2.0-only and GPL-2.0+ for GPL-2.0-or-later."""
+    names = {name.lower(): name for name, _ in RULES}
+    names |= {name.lower().removesuffix("-only"): name for name in names.values() if name.endswith("-only")}
+    names |= {name.lower().replace("-or-later", "+"): name for name in names.values() if name.endswith("-or-later")}
+    table = F.create_map(*(F.lit(x) for pair in names.items() for x in pair))
+    said = F.array_join(F.regexp_extract_all(text, F.lit(f"{DECLARED}([^\n]*)"), 1), " ")
+    words = F.when(F.contains(text, F.lit(DECLARED)), F.regexp_extract_all(F.lower(said), F.lit("[a-z0-9.+-]+"), 0))
+    found = F.transform(F.coalesce(words, F.array().cast("array<string>")), lambda w: F.element_at(table, w))
+    return F.filter(found, lambda n: n.isNotNull())
+
+
 def _pattern(rule: str) -> str:
     return ".*".join(f" {part.replace('.', '[.]').replace('+', '  ')} " for part in rule.split())
 
@@ -147,20 +184,22 @@ def find_licences(docs: DataFrame) -> DataFrame:
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. ``sentences``
     holds the identifiers found in whole sentences, across line breaks and comment
-    marks, ``lines`` those of single lines; ``licences`` is sorted, and empty where
-    no rule applies. A null text counts as empty.
+    marks, ``lines`` those of single lines. ``licences`` also holds those that an
+    identifier line names; it is sorted, and empty where no rule applies. A null text counts as empty.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     running = F.regexp_replace(F.regexp_replace(text, PARAGRAPH, "\0"), r"[\s*#/]+", " ")
+    running = F.when(F.contains(running, F.lit("contributors")), F.regexp_replace(running, *HOLDER)).otherwise(running)
     found = docs.select(
         "doc_id",
         _known(F.split(running, SENTENCE_END)).alias("sentences"),
         _known(F.split(text, "\n")).alias("lines"),
+        _declared(text).alias("declared"),
     )
     # Rules are matched within a row of this text: one for sentences, one for lines.
     order = F.concat_ws("\n", *(F.concat(F.lit(" "), F.array_join(c, "  "), F.lit(" ")) for c in ("sentences", "lines")))
     names = F.array(*(F.when(F.col("order").rlike(_pattern(rule)), F.lit(name)) for name, rule in RULES))
-    licences = F.array_sort(F.array_distinct(F.filter(names, lambda n: n.isNotNull())))
+    licences = F.array_sort(F.array_distinct(F.concat("declared", F.filter(names, lambda n: n.isNotNull()))))
     for general, special in SUPERSEDED.items():
         licences = F.when(F.array_contains(licences, special), F.array_remove(licences, general)).otherwise(licences)
     return found.withColumn("order", order).select("doc_id", "sentences", "lines", licences.alias("licences"))

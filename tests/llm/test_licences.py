@@ -62,6 +62,22 @@ def test_published_headers(spark):
         f"Copyright (c) 2020 A. Author\n\n{said['ISCGrant']}.": ["ISC"],
         bsd: ["BSD-2-Clause"],
         f"{bsd}3. {said['BSDNames']}.": ["BSD-3-Clause"],
+        f"{bsd}3. {said['BSDNames'].replace('the copyright holder', 'the University')}.": ["BSD-3-Clause"],
+        f"{bsd}* {said['BSDNames'].replace('the copyright holder', 'A. Author, Inc.')}.": ["BSD-3-Clause"],
+        "Licensed to the Apache Software Foundation (ASF) under one or more\ncontributor license agreements. See the NOTICE file distributed with\n"
+        "this work for additional information regarding copyright ownership.\nThe ASF licenses this file to You under the Apache License, Version 2.0\n"
+        '(the "License"); you may not use this file except in compliance with\nthe License. You may obtain a copy of the License at': ["Apache-2.0"],
+        "The ASF licenses this file to You under the Apache License, Version 2.0": ["Apache-2.0"],
+        "Copyright (c) 2020 A. Author\n\nThis software is provided 'as-is', without any express or implied\nwarranty. In no event will the authors be "
+        "held liable for any damages\narising from the use of this software.\n\nPermission is granted to anyone to use this software for any purpose,\n"
+        "including commercial applications, and to alter it and redistribute it\nfreely, subject to the following restrictions:\n\n1. The origin": ["Zlib"],
+        "Distributed under the Boost Software License, Version 1.0.\n(See accompanying file LICENSE_1_0.txt or copy at\n"
+        "https://www.boost.org/LICENSE_1_0.txt)": ["BSL-1.0"],
+        f"Boost Software License - Version 1.0 - August 17th, 2003\n\n{said['BoostGrant']}:\n\nThe copyright notices": ["BSL-1.0"],
+        "SPDX-License-Identifier: MIT": ["MIT"],
+        "SPDX-License-Identifier: (GPL-2.0+ OR BSD-2-Clause)\nint x;": ["BSD-2-Clause", "GPL-2.0-or-later"],
+        "SPDX-License-Identifier: GPL-2.0 WITH Linux-syscall-note": ["GPL-2.0-only"],
+        "Every file has an SPDX-License-Identifier: line.": [],
     }
     # As plain text, and as a comment.
     texts = [(2 * i + k, t if k == 0 else "/*\n * " + t.replace("\n", "\n * ") + "\n */") for i, t in enumerate(cases) for k in (0, 1)]
