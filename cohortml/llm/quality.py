@@ -22,8 +22,9 @@ MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 # A bin's values differ by at most 2 %.
 BIN_RATIO = 1.02
-# Groups with fewer documents use the sketch of their language, or of all texts.
-MIN_GROUP = 200
+# A group's quartiles count as its documents, its language's as so many more; a
+# language's are weighted in the same way against those of all texts.
+WIDER_WEIGHT = 20
 # How many times the middle half's width a measure may lie beyond it, and the
 # least width assumed, so that a measure that hardly varies rejects nothing.
 FENCE = 6.0
@@ -140,15 +141,21 @@ def thresholds(measured: DataFrame) -> DataFrame:
         .groupBy("g", "measure")
         .agg(_quantile(0.25).alias("q1"), _quantile(0.75).alias("q3"), F.max("total").alias("docs"))
     )
-    width = F.lit(0.0)
+    by_level = groups.select("lang", "source", F.explode(levels).alias("g")).join(quartiles, "g")
+    own = lambda level: F.max(F.when(F.col("g.level") == level, F.struct("q1", "q3", "docs"))).alias(f"level{level}")
+    choice = by_level.groupBy("lang", "source", "measure").agg(own(0), own(1), own(2))
+    width, blended = F.lit(0.0), []
     for name, (_, _, least) in MEASURES.items():
         width = F.when(F.col("measure") == name, F.lit(least)).otherwise(width)
-    width = F.lit(FENCE) * F.greatest(F.col("q3") - F.col("q1"), width)
-    fences = quartiles.select("g", "measure", "docs", (F.col("q1") - width).alias("low"), (F.col("q3") + width).alias("high"))
-    choice = groups.select("lang", "source", F.explode(levels).alias("g")).join(fences, "g")
-    usable = F.when((F.col("docs") >= MIN_GROUP) | (F.col("g.level") == 0), F.struct("g.level", "low", "high"))
-    best = choice.groupBy("lang", "source", "measure").agg(F.max(usable).alias("best"))
-    return best.select("lang", "source", "measure", "best.low", "best.high")
+    for q in ("q1", "q3"):
+        value = F.col(f"level0.{q}")
+        for level in ("level1", "level2"):
+            docs = F.col(f"{level}.docs")
+            value = (F.col(f"{level}.{q}") * docs + value * WIDER_WEIGHT) / (docs + WIDER_WEIGHT)
+        blended.append(value.alias(q))
+    limits = choice.select("lang", "source", "measure", *blended)
+    reach = F.lit(FENCE) * F.greatest(F.col("q3") - F.col("q1"), width)
+    return limits.select("lang", "source", "measure", (F.col("q1") - reach).alias("low"), (F.col("q3") + reach).alias("high"))
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
@@ -158,7 +165,8 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     ignored. A null text has no words; a null language or source is a group of its
     own. ``base_failed`` marks texts under 20 words or with over 30 % of their words
     in repeated windows; they fail, and they do not shape the limits. The rest is
-    ``kept`` if every measure lies within its group's limits.
+    ``kept`` if every measure lies within its group's limits. Small groups lean on their
+    language and on all texts (see ``WIDER_WEIGHT``), less with every document.
     """
     docs = docs.select("doc_id", "text", *(F.coalesce(F.col(c).cast("string"), F.lit("?")).alias(c) for c in ("lang", "source")))
     counts = docs.mapInArrow(_measure, "doc_id long, lang string, source string, " + ", ".join(f"{c} long" for c in _COUNTS))
