@@ -16,6 +16,7 @@ GROUP_BYTES = 32 << 20
 _FACTOR = 0x9E3779B97F4A7C15
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+_PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _BYTE_CODES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)
 _FOLDED_CODES = _BYTE_CODES.copy()
 _FOLDED_CODES[65:91] = _BYTE_CODES[97:123]
@@ -68,11 +69,19 @@ def text_chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[in
         row = end
 
 
-def words(data: np.ndarray, bounds: np.ndarray, fold: bool = False):
+def _trimmed(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Words without ASCII punctuation at both ends; those of nothing else stay."""
+    core = np.append(np.flatnonzero(~_PUNCTUATION[data]), len(data))
+    first, last = np.searchsorted(core, starts), np.searchsorted(core, ends) - 1
+    some = first <= last
+    return np.where(some, core[first], starts), np.where(some, core[last] + 1, ends)
+
+
+def words(data: np.ndarray, bounds: np.ndarray, fold: bool = False, trim: bool = False):
     """Words of every row: 64-bit codes, byte starts, byte ends, first word per row.
 
-    Words are the runs between ASCII white space; ``fold`` reads A-Z as a-z.
-    Equal words have equal codes.
+    Words are the runs between ASCII white space; ``fold`` reads A-Z as a-z, ``trim``
+    leaves out ASCII punctuation at both ends. Equal words have equal codes.
     """
     n = len(data)
     if n == 0:
@@ -85,11 +94,14 @@ def words(data: np.ndarray, bounds: np.ndarray, fold: bool = False):
     begins[1:] &= ~inside[:-1] | cut[1:n]
     stops[:-1] &= ~inside[1:] | cut[1:n]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
+    first = np.searchsorted(starts, bounds)
+    if trim:
+        starts, ends = _trimmed(data, starts, ends)
     up, down = _power_table(n + 1)
     total = np.zeros(n + 1, np.uint64)
     np.cumsum((_FOLDED_CODES if fold else _BYTE_CODES)[data] * up[:n], out=total[1:])
     codes = mix((total[ends] - total[starts]) * down[starts])
-    return codes, starts, ends, np.searchsorted(starts, bounds)
+    return codes, starts, ends, first
 
 
 def word_runs(codes: np.ndarray, length: int) -> np.ndarray:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from cohortml.session import materialize
 
 KINDS = ("email", "ip", "card", "phone", "term")
 CONTEXT_CHARS = 80
-# A word must accompany a value in this many different contexts.
+# A word must accompany a value in this many different contexts; 1 takes every word.
 MIN_CONTEXTS = 3
 MAX_DISCLOSURE = 0.8
 FILTER_BITS = 1 << 23
@@ -88,15 +89,21 @@ def _held(text: str, spans: list[tuple[str, int, int]]) -> dict[int, int]:
     return out
 
 
+def _text_code(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), "big", signed=True)
+
+
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found, held = [], []
+        found, held, codes = [], [], []
         for text in batch["text"]:
             text = text.as_py() or ""
             spans = find_values(text)
             found.append([{"kind": k, "start": a, "stop": b} for k, a, b in spans])
             held.append([{"value": v, "context": c} for v, c in _held(text, spans).items()])
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.list_(_SPAN)), pa.array(held, pa.list_(_VALUE))], ["doc_id", "spans", "held"])
+            codes.append(_text_code(text))
+        columns = [batch["doc_id"], pa.array(found, pa.list_(_SPAN)), pa.array(held, pa.list_(_VALUE)), pa.array(codes, pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "spans", "held", "text_code"])
 
 
 def _filter(codes: DataFrame) -> np.ndarray:
@@ -130,7 +137,7 @@ def _outside(begins: np.ndarray, ends: np.ndarray, spans: list[tuple[str, int, i
 def _words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A text's words: codes, starts and ends in code points."""
     data = np.frombuffer(text.encode(), np.uint8)
-    codes, begins, ends, _ = words(data, np.array([0, len(data)]), fold=True)
+    codes, begins, ends, _ = words(data, np.array([0, len(data)]), fold=True, trim=True)
     chars = np.append(0, np.cumsum((data & 0xC0) != 0x80))
     return codes.view(np.int64), chars[begins], chars[ends]
 
@@ -159,7 +166,7 @@ def _places(terms: np.ndarray):
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, bounds in text_chunks(batch["text"]):
-                codes, _, _, first = words(data, bounds, fold=True)
+                codes, _, _, first = words(data, bounds, fold=True, trim=True)
                 hits = np.flatnonzero(_passes(terms, codes.view(np.int64)))
                 for i in np.unique(np.searchsorted(first, hits, "right") - 1).tolist():
                     text = batch["text"][row + i].as_py()
@@ -173,52 +180,80 @@ def _places(terms: np.ndarray):
     return places
 
 
-def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many of a chunk's texts each word stands."""
-    for batch in batches:
-        for _, data, bounds in text_chunks(batch["text"], 4 << 20):
-            codes, _, _, first = words(data, bounds, fold=True)
-            row = np.repeat(np.arange(len(bounds) - 1, dtype=np.uint64), np.diff(first))
-            order = np.lexsort((row, codes))
-            codes, row = codes[order], row[order]
-            new = np.ones(len(codes), bool)
-            new[1:] = (codes[1:] != codes[:-1]) | (row[1:] != row[:-1])
-            terms, docs = np.unique(codes[new], return_counts=True)
-            yield pa.RecordBatch.from_pydict({"term": terms.view(np.int64), "docs": docs.astype(np.int64)})
-
-
-def revealing_terms(docs: DataFrame, scanned: DataFrame) -> DataFrame:
+def _text_counts(copied: np.ndarray):
+    """In how many of a chunk's texts each word stands.
+
+    Texts that may have copies are counted by their code, so that all copies count once.
+    """
+
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            own = np.array([_text_code(t.as_py() or "") for t in batch["text"]], np.int64)
+            apart = _passes(copied, own)
+            new = np.zeros(len(own), bool)
+            for i in np.flatnonzero(apart).tolist():
+                new[i] = own[i] not in seen
+                seen.add(int(own[i]))
+            texts = batch["text"].filter(pa.array(~apart | new))
+            own, apart = own[~apart | new], apart[~apart | new]
+            for first_row, data, bounds in text_chunks(texts, 4 << 20):
+                codes, _, _, first = words(data, bounds, fold=True, trim=True)
+                row = first_row + np.repeat(np.arange(len(bounds) - 1), np.diff(first))
+                # Other texts share the code 0.
+                text = np.where(apart[row], own[row], 0)
+                order = np.lexsort((row, codes))
+                codes, row, text = codes[order], row[order], text[order]
+                each = np.ones(len(codes), bool)
+                each[1:] = (codes[1:] != codes[:-1]) | (row[1:] != row[:-1])
+                codes, text = codes[each].view(np.int64), text[each]
+                terms, docs = np.unique(codes[text == 0], return_counts=True)
+                alone = np.flatnonzero(text)
+                columns = np.concatenate([terms, codes[alone]]), np.concatenate([0 * terms, text[alone]]), np.concatenate([docs, np.ones(len(alone), np.int64)])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["term", "text_code", "docs"])
+
+    return counts
+
+
+def revealing_terms(
+    docs: DataFrame, scanned: DataFrame, min_contexts: int = MIN_CONTEXTS, max_disclosure: float = MAX_DISCLOSURE
+) -> DataFrame:
     """Pairs of ``value`` and ``term`` whose disclosure exceeds the limit.
 
     Disclosure is log(p(v,t) / (p(v) p(t))) / -log p(v): 1 for a word found only in
-    documents with the value, 0 for an independent one. Documents that hold the value
-    in the same context, such as copies, count once.
+    documents with the value, 0 for an independent one. Copies of a text count once, and
+    so do documents that hold the value in the same context.
     """
     held = scanned.select(F.explode("held").alias("h")).select("h.*").distinct()
-    values = materialize(held.groupBy("value").agg(F.count("*").alias("times")).where(F.col("times") >= MIN_CONTEXTS))
+    values = materialize(held.groupBy("value").agg(F.count("*").alias("times")).where(F.col("times") >= min_contexts))
     pairs = docs.select("text").mapInArrow(_companions(_filter(values.select("value"))), "value long, term long, context long").distinct()
-    together = pairs.groupBy("value", "term").agg(F.count("*").alias("both")).where(F.col("both") >= MIN_CONTEXTS)
-    counts = docs.select("text").mapInArrow(_document_counts, "term long, docs long")
-    corpus = counts.groupBy("term").agg(F.sum("docs").alias("docs"))
-    n = float(scanned.count())
+    together = pairs.groupBy("value", "term").agg(F.count("*").alias("both")).where(F.col("both") >= min_contexts)
+    texts = materialize(scanned.groupBy("text_code").agg(F.count("*").alias("copies")))
+    copied = _filter(texts.where("copies > 1").select("text_code"))
+    counts = docs.select("text").mapInArrow(_text_counts(copied), "term long, text_code long, docs long")
+    once = counts.groupBy("term", "text_code").agg(F.sum("docs").alias("docs"))
+    corpus = once.groupBy("term").agg(F.sum(F.when(F.col("text_code") == 0, F.col("docs")).otherwise(F.lit(1))).alias("docs"))
+    n = float(texts.count())
     share = F.log(F.col("both") * n / (F.col("times") * F.greatest("docs", "both"))) / F.log(F.lit(n + 1) / F.col("times"))
-    return together.join(values, "value").join(corpus, "term").where(share > MAX_DISCLOSURE).select("value", "term")
+    return together.join(values, "value").join(corpus, "term").where(share > max_disclosure).select("value", "term")
 
 
-def find_personal_data(docs: DataFrame) -> DataFrame:
+def find_personal_data(docs: DataFrame, min_contexts: int = MIN_CONTEXTS, max_disclosure: float = MAX_DISCLOSURE) -> DataFrame:
     """All spans of personal data and of words that reveal it: ``doc_id``, ``spans``.
 
     ``docs`` needs ``doc_id`` (unique, not null) and ``text``; other columns are
     ignored. A null text counts as empty. A span has ``kind``, ``start`` and
     ``stop`` in code points, the end exclusive, and spans are ordered by kind as in
     ``KINDS``, then start. Revealing words have the kind ``term``; they are marked
-    at all their places, also where the value is absent. Every document has a row.
+    at all their places, also where the value is absent, without punctuation around
+    them. A word is measured if it accompanies a value in ``min_contexts`` different
+    contexts, and marked above ``max_disclosure``. Every document has a row.
     """
     docs = docs.select("doc_id", "text")
     kinds = "array<struct<kind:string,start:int,stop:int>>"
     held = "array<struct<value:long,context:long>>"
-    scanned = materialize(docs.mapInArrow(_scan, f"doc_id long, spans {kinds}, held {held}"))
-    revealing = materialize(revealing_terms(docs, scanned).select("term").distinct())
+    scanned = materialize(docs.mapInArrow(_scan, f"doc_id long, spans {kinds}, held {held}, text_code long"))
+    revealing = materialize(revealing_terms(docs, scanned, min_contexts, max_disclosure).select("term").distinct())
     flags = _filter(revealing)
     places = docs.mapInArrow(_places(flags), "doc_id long, term long, start int, stop int")
     few = int(np.unpackbits(flags).sum()) < FEW_TERMS
@@ -233,17 +268,21 @@ def span_list(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
 
 
-def remove_personal_data(docs: DataFrame) -> DataFrame:
+def remove_personal_data(docs: DataFrame, min_contexts: int = MIN_CONTEXTS, max_disclosure: float = MAX_DISCLOSURE) -> DataFrame:
     """``docs`` with every span of personal data replaced by its kind in brackets.
 
     Revealing words become ``[term]``, those with a digit ``[number]``. Texts
-    without such spans, null ones included, stay as they are.
+    without such spans, null ones included, stay as they are. The parameters are those
+    of ``find_personal_data``.
     """
+    found_spans = "found_spans"
+    while found_spans in map(str.lower, docs.columns):
+        found_spans += "_"
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for text, spans in zip(batch["text"], batch["found_spans"]):
+            for text, spans in zip(batch["text"], batch[found_spans]):
                 text, done, parts = text.as_py(), 0, []
                 for s in sorted(spans.as_py() or [], key=lambda s: (s["start"], -s["stop"])):
                     if s["stop"] > done:
@@ -255,7 +294,8 @@ def remove_personal_data(docs: DataFrame) -> DataFrame:
                         done = s["stop"]
                 out.append("".join([*parts, text[done:]]) if parts else text)
             at = batch.schema.get_field_index("text")
-            yield batch.set_column(at, "text", pa.array(out, pa.string())).drop_columns(["found_spans"])
+            yield batch.set_column(at, "text", pa.array(out, pa.string())).drop_columns([found_spans])
 
-    found = find_personal_data(docs).where(F.size("spans") > 0).select("doc_id", F.col("spans").alias("found_spans"))
-    return docs.join(found, "doc_id", "left").select(*docs.columns, "found_spans").mapInArrow(replace, docs.schema)
+    found = find_personal_data(docs, min_contexts, max_disclosure).where(F.size("spans") > 0)
+    found = found.select("doc_id", F.col("spans").alias(found_spans))
+    return docs.join(found, "doc_id", "left").select(*docs.columns, found_spans).mapInArrow(replace, docs.schema)

@@ -1,5 +1,6 @@
 """Personal data against the plain patterns, and words that reveal a value."""
 
+import math
 import random
 import re
 
@@ -66,5 +67,48 @@ def test_revealing_terms_far_from_the_value(spark):
     assert all(clean[i] == t for i, t in rows[9:])
 
 
+def test_copies_and_punctuation_hide_no_revealing_term(spark):
+    rng = random.Random(11)
+    filler = lambda n: " ".join(rng.choice(["the", "a", "of", "river", "stone", "green", "walks"]) for _ in range(n))
+    # Made up: one of the texts with the nickname has 20 copies, and marks stand around the nickname.
+    rows = [(i, f'{filler(9)} "Zorblax," kim@mail.example.com {filler(9)}', 0) for i in range(6)]
+    rows += [(100 + i, rows[0][1], 0) for i in range(20)] + [(200 + i, filler(20), 0) for i in range(600)]
+    rows += [(900, "(Zorblax)... zorblax! -- ???", 0)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, found_spans int").repartition(6)
+    clean = {r.doc_id: (r.text, r.found_spans) for r in remove_personal_data(df).collect()}
+    assert clean[900] == ("([term])... [term]! -- ???", 0)
+    assert all('"[term],"' in clean[i][0] for i in [*range(6), *range(100, 120)])
+    assert all(clean[i] == (t, 0) for i, t, _ in rows[26:626])
+
+
+def test_terms_equal_a_plain_count(spark):
+    rng = random.Random(12)
+    # Made up: some words lean towards one of the addresses, more or less.
+    texts = []
+    for _ in range(400):
+        k = rng.randrange(8)
+        words = [f"w{rng.randrange(60)}" for _ in range(12)] + [f"v{k if rng.random() < 0.9 else rng.randrange(8)}" for _ in range(2)]
+        texts.append(" ".join([*words, f"u{k}@mail.example.com"] if k < 4 else words))
+    texts += texts[:50]
+    held, words_of = {}, {}
+    for text in set(texts):
+        words_of[text] = {w for w in text.split() if "@" not in w}
+        for m in re.finditer(r"\S+@\S+", text):
+            held.setdefault(m[0], {}).setdefault(text[max(0, m.start() - 80) : m.start()], set()).add(text)
+    n, marked = len(words_of), set()
+    for contexts in held.values():
+        for word in set().union(*words_of.values()):
+            both = sum(any(word in words_of[t] for t in same) for same in contexts.values())
+            docs = sum(word in own for own in words_of.values())
+            if both >= 3 and math.log(both * n / (len(contexts) * docs)) / math.log((n + 1) / len(contexts)) > 0.8:
+                marked.add(word)
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    for r in find_personal_data(df).collect():
+        text = texts[r.doc_id]
+        want = [m.span() for m in re.finditer(r"\S+", text) if m[0] in marked]
+        assert [(s.start, s.stop) for s in r.spans if s.kind == "term"] == want
+    assert marked
+
+
 def test_empty_table(spark):
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).collect() == []
