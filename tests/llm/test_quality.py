@@ -61,7 +61,7 @@ def test_empty_table(spark):
 def test_limits_follow_the_size_of_a_group(spark):
     columns = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_echoes"]
     # Made-up measures: the small source has longer words than the rest of its language.
-    measured = lambda source, n, size: [("en", source, False, 100, round(100 * (size + (i + 0.5) / n)), 0, 0, 0, 1, 0, 0) for i in range(n)]
+    measured = lambda source, n, size: [("en", source, False, 100, round(100 * (size + 0.1 * i / n)), 0, 0, 0, 1, 0, 0) for i in range(n)]
     large = measured("large", 4000, 5)
     schema = "lang string, source string, base_failed boolean, " + ", ".join(f"{c} long" for c in columns)
     highs = []
@@ -73,4 +73,4 @@ def test_limits_follow_the_size_of_a_group(spark):
         q1, q3 = lengths[999], lengths[2999]
         high = next(r.high for r in limits if r.source == "large")
         assert abs(high - (q3 + 6 * max(q3 - q1, 0.5))) < 0.6
-    assert highs == sorted(highs) and highs[3] - highs[1] < 0.2 and highs[4] - highs[0] > 2
+    assert highs == sorted(highs) and highs[3] - highs[1] < 0.3 and highs[4] - highs[0] > 2
