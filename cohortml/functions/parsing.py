@@ -100,3 +100,28 @@ def lenient_stay_time(c: Column | str, column_name: str) -> Column:
 def lenient_chart_time(c: Column | str, column_name: str) -> Column:
     """A note chart time read leniently, seconds 0; unreadable text fails the job."""
     return _lenient_time(text_or_empty(c), CHART_TIME_PATTERN, 5, column_name)
+
+
+# Digits of a year and of any other time field that leave the time within range.
+_YEAR_DIGITS, _FIELD_DIGITS = 4, 6
+
+
+def is_decimal(c: Column | str) -> Column:
+    """Whether ``strict_decimal`` can read the value."""
+    return _trimmed(c).rlike(DECIMAL_PATTERN)
+
+
+def _is_time(c: Column | str, pattern: str) -> Column:
+    parts = F.split(F.regexp_extract(text_or_empty(c), pattern, 0), "[^0-9]+")
+    sizes = F.transform(parts, lambda p, i: F.length(F.ltrim(p, F.lit("0"))) <= F.when(i == 0, _YEAR_DIGITS).otherwise(_FIELD_DIGITS))
+    return (F.size(parts) > 1) & F.forall(sizes, lambda ok: ok)
+
+
+def is_stay_time(c: Column | str) -> Column:
+    """Whether ``lenient_stay_time`` can read the value."""
+    return _is_time(c, STAY_TIME_PATTERN)
+
+
+def is_chart_time(c: Column | str) -> Column:
+    """Whether ``lenient_chart_time`` can read the value."""
+    return _is_time(c, CHART_TIME_PATTERN)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortml.functions.encoding import gender_code, outcome_label
 from cohortml.functions.parsing import (
     MISSING_SCORE,
     decimal_or_marker,
+    is_chart_time,
+    is_decimal,
+    is_stay_time,
     lenient_chart_time,
     lenient_stay_time,
     strict_decimal,
@@ -27,7 +30,7 @@ from cohortml.operators.cleaning import (
 from cohortml.operators.cohort import cohort, latest_stay
 from cohortml.operators.metrics import curve_areas
 from cohortml.plans._io import write_table
-from cohortml.session import materialize
+from cohortml.session import materialize, scratch_path
 from cohortml.sources.tables import raw_notes, raw_stays
 
 
@@ -378,3 +381,54 @@ def stays_by_admission_year(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.coalesce("cohort_stays", F.lit(0)).alias("cohort_stays"),
         )
     )
+
+
+def _unreadable(checks: dict[str, Column]) -> Column:
+    """The names of a row's columns that fail their check."""
+    names = F.array(*[F.when(~ok, F.lit(name)) for name, ok in checks.items()])
+    return F.filter(names, lambda n: n.isNotNull()).alias("unreadable")
+
+
+def quarantine_ingest(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Type both exports, setting rows with an unreadable age or time aside instead of failing.
+
+    ``(source, rows_read, dropped, typed, set_aside)``, one row per export. Writes the
+    folders ``stays_typed``, ``notes_typed``, ``stays_set_aside`` and ``notes_set_aside``
+    under ``output``; rows set aside keep their text and name their ``unreadable``
+    columns. Notes without text are dropped first.
+    """
+    folder = output or scratch_path(spark, "quarantine_ingest")
+    stay_checks = {c: is_stay_time(c) for c in ("icustay_intime", "icustay_outtime")}
+    exports = (
+        ("icu_stays", "stays", raw_stays(spark, tables_dir), lambda raw: raw, typed_stays, stay_checks | {"icustay_admit_age": is_decimal("icustay_admit_age")}),
+        ("note_events", "notes", raw_notes(spark, tables_dir), kept_notes, typed_notes, {"charttime": is_chart_time("charttime")}),
+    )
+    rows = []
+    for source, name, raw, kept, typed, checks in exports:
+        checked = kept(raw).select("*", _unreadable(checks))
+        good = write_table(spark, typed(checked.where(F.size("unreadable") == 0)), name, f"{folder}/{name}_typed").count()
+        bad = write_table(spark, checked.where(F.size("unreadable") > 0), name, f"{folder}/{name}_set_aside").count()
+        read = raw.count()
+        rows.append((source, read, read - good - bad, good, bad))
+    return spark.createDataFrame(rows, "source string, rows_read long, dropped long, typed long, set_aside long")
+
+
+def notes_by_stay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each note with the stay that it follows: ``(note_id, patient_id, stay_id, hours, during_stay)``.
+
+    That is the patient's last stay that had begun when the note was charted; without
+    one the last three columns are NULL. A patient's stays, few and short rows, are
+    gathered and meet the notes in one join; texts are left behind before it.
+    """
+    notes = typed_notes(raw_notes(spark, tables_dir)).select("note_id", "patient_id", "charttime").dropDuplicates(["note_id"])
+    stay = F.struct("intime", "stay_id", "outtime")
+    stays = checked_stays(raw_stays(spark, tables_dir)).groupBy("patient_id").agg(F.array_sort(F.collect_set(stay)).alias("stays"))
+    begun = F.filter("stays", lambda s: s["intime"] <= F.col("charttime"))
+    linked = notes.join(stays, "patient_id", "left").withColumn("stay", F.try_element_at(begun, F.lit(-1)))
+    return linked.select(
+        "note_id",
+        "patient_id",
+        "stay.stay_id",
+        (F.timestamp_diff("SECOND", F.col("stay.intime"), F.col("charttime")) / 3600.0).alias("hours"),
+        (F.col("charttime") <= F.col("stay.outtime")).alias("during_stay"),
+    )
