@@ -11,6 +11,7 @@ leaves numbered left to right) become one lookup table.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -96,29 +97,31 @@ def score_forest(
     examples: DataFrame,
     key: str = "patient_id",
     features: str = "features",
+    sizes: Sequence[int] = (),
 ) -> DataFrame:
     """``(key, score, probability, label)``: hard majority vote and mean leaf probability.
 
-    Votes are counted by a pandas UDF over Arrow batches of leaf indices: one
-    vectorized table lookup per batch, with the leaf classes (a few values per
-    tree) shipped in the closure.
+    With ``sizes``, a further column ``scores`` holds the majority votes of the first so
+    many trees, each a forest of its own. Votes are counted by a pandas UDF over Arrow
+    batches of leaf indices: one vectorized table lookup per batch, with the leaf classes
+    (a few values per tree) shipped in the closure.
     """
     classes = leaf_classes(model)
     offsets, flat = [], []
     for tree in classes:
         offsets.append(len(flat))
         flat.extend(1.0 if c >= 0.5 else 0.0 for c in tree)
-    n_trees = len(classes)
+    counted = np.array([*sizes, len(classes)], dtype=np.int64)
     flat_arr = np.array(flat, dtype=np.float64)
     offsets_arr = np.array(offsets, dtype=np.int64)
 
-    @F.pandas_udf("double")
-    def majority_vote(leaves: pd.Series) -> pd.Series:
+    @F.pandas_udf("array<double>")
+    def majority_votes(leaves: pd.Series) -> pd.Series:
         if len(leaves) == 0:
-            return pd.Series([], dtype="float64")
+            return pd.Series([], dtype="object")
         idx = np.stack(leaves.to_numpy()).astype(np.int64) + offsets_arr[None, :]
-        votes = flat_arr[idx].sum(axis=1)
-        return pd.Series(np.where(votes * 2 > n_trees, 1.0, 0.0))
+        votes = flat_arr[idx].cumsum(axis=1)[:, counted - 1]
+        return pd.Series(list((votes * 2 > counted).astype(np.float64)))
 
     data = examples.select(
         F.col(key), F.col("label").cast("double").alias("label"), array_to_vector(F.col(features)).alias("_x")
@@ -126,10 +129,12 @@ def score_forest(
     model = model.copy()
     model.setFeaturesCol("_x").setLeafCol("_leaf").setProbabilityCol("_prob")
     model.setPredictionCol("_pred").setRawPredictionCol("_raw")
-    scored = model.transform(data)
+    scored = model.transform(data).withColumn("_votes", majority_votes(vector_to_array(F.col("_leaf"))))
+    more = [F.slice("_votes", 1, len(sizes)).alias("scores")] if sizes else []
     return scored.select(
         F.col(key),
-        majority_vote(vector_to_array(F.col("_leaf"))).alias("score"),
+        F.element_at("_votes", -1).alias("score"),
         vector_to_array(F.col("_prob"))[1].alias("probability"),
         F.col("label"),
+        *more,
     )

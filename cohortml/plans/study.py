@@ -286,3 +286,26 @@ def linear_cross_validation(
     spread = [f(c).alias(f"{c}_{name}") for c in ("auroc", "aupr") for name, f in (("mean", F.avg), ("std", F.stddev_samp))]
     report = fitted.select("model", "iterations").distinct().join(areas, ["model", "iterations"], "left")
     return report.groupBy("model", "iterations").agg(F.count("fold").cast("int").alias("folds"), *spread)
+
+
+def forest_size_report(spark: SparkSession, tables_dir: str, trees: tuple[int, ...] = (10, 100, 500)) -> DataFrame:
+    """Held-out AUROC and AUPR of the study's forest by number of trees.
+
+    ``(regime, trees, test_rows, test_deaths, auroc, aupr)``. Each regime has one forest
+    of the greatest size; a smaller one is its first trees, which were grown in the same
+    way, so no forest is fitted twice.
+    """
+    sets = materialize(study_sets(_labeled(spark, tables_dir)))
+    test = sets.where(F.col("part") == "test")
+    scores = spark.createDataFrame([], "regime string, trees int, score double, label double")
+    for regime in REGIMES:
+        train = sets.where((F.col("regime") == regime) & (F.col("part") == "train"))
+        if train.head(1):
+            scored = rf.score_forest(rf.train_forest(train, num_trees=max(trees)), test.where(F.col("regime") == regime), sizes=trees)
+            each = F.arrays_zip(F.array(*map(F.lit, trees)).alias("trees"), F.col("scores").alias("score"))
+            scores = scores.unionByName(scored.select(F.lit(regime).alias("regime"), F.explode(each).alias("s"), "label").select("regime", "s.trees", "s.score", "label"))
+    frame = spark.createDataFrame([(r, t) for r in REGIMES for t in trees], "regime string, trees int")
+    sizes = test.groupBy("regime").agg(F.count(F.lit(1)).alias("test_rows"), F.count_if(F.col("label") == 1.0).alias("test_deaths"))
+    report = frame.join(sizes, "regime", "left").join(curve_areas(scores, by=("regime", "trees")), ["regime", "trees"], "left")
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("test_rows", "test_deaths")]
+    return report.select("regime", "trees", *counts, "auroc", "aupr")

@@ -27,8 +27,10 @@ def test_votes_match_per_tree_predictions_and_quality(spark, sf01):
         t.setFeaturesCol("_x").setPredictionCol("_p")
         for r in t.transform(data).select("patient_id", "_p").collect():
             assert leaves[i][int(leaf_rows[r["patient_id"]][i])] == r["_p"]
-    scored = forest.score_forest(model, test)
+    scored = forest.score_forest(model, test, sizes=(1, 10))
     for r in scored.collect():
+        first = [sum(leaves[i][int(leaf_rows[r["patient_id"]][i])] for i in range(n)) for n in (1, 10)]
+        assert r["scores"] == [float(2 * v > n) for v, n in zip(first, (1, 10))]
         votes = sum(leaves[i][int(leaf_rows[r["patient_id"]][i])] for i in range(25))
         assert r["score"] == (1.0 if votes * 2 > 25 else 0.0)
         assert 0.0 <= r["probability"] <= 1.0

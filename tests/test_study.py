@@ -102,3 +102,12 @@ def test_cross_validation_trains_on_the_other_folds(spark, sf001):
             known = [a for a in areas[r.iterations] if not np.isnan(a)]
             assert r.folds == len(known)
             assert (r.auroc_mean, r.auroc_std) == pytest.approx((np.mean(known), np.std(known, ddof=1)), abs=1e-6)
+
+
+def test_forest_sizes_share_the_test_rows(spark, sf001):
+    rows = study.forest_size_report(spark, sf001, trees=(1, 4)).collect()
+    assert {(r.regime, r.trees) for r in rows} == {(g, t) for g in ("imbalanced", "balanced") for t in (1, 4)}
+    sizes = {r.regime: (r.rows, r.deaths) for r in study.split_sizes(spark, sf001).where("part = 'test'").collect()}
+    for r in rows:
+        assert (r.test_rows, r.test_deaths) == sizes[r.regime]
+        assert r.auroc is None or 0.0 <= r.auroc <= 1.0
