@@ -26,6 +26,8 @@ from cohortml.session import materialize
 BANDS, ROWS = 28, 5
 KEPT_BITS = 8
 CELL_BYTES = 8 << 20
+# Documents that were linked last and are tried before all others.
+CENTRES = 16
 # Standard errors by which an estimate may fall short before a pair is skipped.
 SLACK = 5.0
 
@@ -102,21 +104,37 @@ def _links_in_cells(size: int, percent: int):
         numbers = np.unique(np.concatenate(sets), return_inverse=True)[1]
         members = np.split(numbers, np.cumsum(lengths)[:-1])
         mine = np.zeros(numbers.max() + 1, bool)
+        centres: list[int] = []
+
+        def partner(i: int, others: np.ndarray) -> int | None:
+            """The first of ``others``, most similar ones first, that is linked with ``i``."""
+            small, large = np.minimum(lengths[others], lengths[i]), np.maximum(lengths[others], lengths[i])
+            others = others[(100 * small >= percent * large) & ((side[others] != side[i]) | (side[i] < 0))]
+            equal = (signatures[others] == signatures[i]).sum(1)
+            for k in np.argsort(-equal, kind="stable").tolist():
+                if equal[k] < least_equal:
+                    return None
+                j = int(others[k])
+                both = int(mine[members[j]].sum())
+                if 100 * both >= percent * (lengths[i] + lengths[j] - both):
+                    return j
+            return None
+
         for i in range(1, len(ids)):
-            small, large = np.minimum(lengths[:i], lengths[i]), np.maximum(lengths[:i], lengths[i])
-            able = np.flatnonzero((100 * small >= percent * large) & (root[:i] != root[i]) & ((side[:i] != side[i]) | (side[i] < 0)))
-            equal = (signatures[able] == signatures[i]).sum(1)
-            near = equal >= least_equal
-            able, equal = able[near], equal[near]
-            if not len(able):
-                continue
             mine[members[i]] = True
-            for j in able[np.argsort(-equal, kind="stable")].tolist():
-                if root[j] != root[i]:
-                    both = int(mine[members[j]].sum())
-                    if 100 * both >= percent * (lengths[i] + lengths[j] - both):
-                        root[root == root[i]] = root[j]
-                        yield int(ids[i]), int(ids[j])
+            # Most copies are linked with a text that many others are linked with.
+            # Once joined, a document only meets those that its group does not hold yet.
+            others = np.array(centres, np.int64)
+            while True:
+                j = partner(i, others[root[others] != root[i]])
+                if j is not None:
+                    root[root == root[i]] = root[j]
+                    centres = [j, *(c for c in centres if c != j)][:CENTRES]
+                    yield int(ids[i]), int(ids[j])
+                elif len(others) == i:
+                    break
+                else:
+                    others = np.arange(i)
             mine[members[i]] = False
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

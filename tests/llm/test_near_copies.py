@@ -2,10 +2,11 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from cohortml.llm.components import components
-from cohortml.llm.near_copies import near_copies
+from cohortml.llm.near_copies import _links_in_cells, _signatures, near_copies
 
 SPACE = " \t\n\r\x0b\x0c"
 
@@ -56,6 +57,27 @@ def test_matches_all_pairs(spark, monkeypatch, size, percent, cell_bytes):
     assert got == brute_force(docs, size, percent)
 
 
+def test_large_group_matches_all_pairs():
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(60)]
+    texts = []
+    for _ in range(250):
+        own = list(base)
+        for _ in range(rng.randint(0, 4)):
+            own[rng.randrange(60)] = f"x{rng.randrange(10**6)}"
+        texts.append(" ".join(own))
+    ids = pa.array(range(len(texts)))
+    signed = next(_signatures(3)([pa.RecordBatch.from_pydict({"doc_id": ids, "text": texts})]))
+    cell = {"cell": [1] * len(texts), "side": [-1] * len(texts), "doc_id": ids, "signature": signed["signature"], "text": texts}
+    group = {i: i for i in range(len(texts))}
+    for links in _links_in_cells(3, 85)([pa.RecordBatch.from_pydict(cell)]):
+        for a, b in zip(links["a"].to_pylist(), links["b"].to_pylist()):
+            low, high = sorted((group[a], group[b]))
+            assert low != high
+            group = {d: low if g == high else g for d, g in group.items()}
+    assert group == {d: g for d, (_, g, _) in brute_force(list(enumerate(texts)), 3, 85).items()}
+
+
 def test_empty_table(spark):
     assert near_copies(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
