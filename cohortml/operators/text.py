@@ -5,9 +5,8 @@ Terms are the maximal runs of Unicode letters and digits in the lower-cased
 text; everything else separates them. The vocabulary numbers every distinct
 term from 0 by descending total occurrences, ties by term in code-point order.
 
-Plan shape: one shuffle deduplicates documents by id; per-document term counts
-then aggregate without another shuffle (the data is already clustered by
-document). The vocabulary is a partial aggregation by term followed by a
+Plan shape: one shuffle deduplicates documents by id, in tasks of bounded size;
+each document's terms are then counted within its row. The vocabulary is a partial aggregation by term followed by a
 distributed rank; indices and weights are attached in one equi-join on term,
 with the few common terms, of which every document has a row, broadcast.
 """
@@ -18,12 +17,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortml.operators.cleaning import kept_notes
-from cohortml.operators.ordering import global_rank
+from cohortml.operators.ordering import global_rank, partition_count
 
 # Maximal runs of Unicode letters and digits.
 TERM_PATTERN = r"[\p{L}\p{N}]+"
 # A term with over one part in this many of all rows is common; there are fewer of them than this.
 COMMON_PART = 5000
+# Text that one task sorts to find repeated notes.
+TASK_BYTES = 64 << 20
+
+
+def distinct_notes(notes: DataFrame, key: str = "note_id") -> DataFrame:
+    """One row per note id.
+
+    The number of tasks follows the amount of text, so that none has to sort more as
+    the table grows.
+    """
+    size = notes.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return notes.repartition(size // TASK_BYTES + partition_count(notes), key).dropDuplicates([key])
 
 
 def note_documents(raw_notes: DataFrame) -> DataFrame:
@@ -33,7 +44,7 @@ def note_documents(raw_notes: DataFrame) -> DataFrame:
         F.coalesce(F.col("subject_id"), F.lit("")).alias("patient_id"),
         F.col("text"),
     )
-    return docs.dropDuplicates(["doc_id"])
+    return distinct_notes(docs, "doc_id")
 
 
 def terms_of(text: Column) -> Column:
@@ -57,8 +68,18 @@ def tokenize(docs: DataFrame) -> DataFrame:
 
 
 def document_term_counts(docs: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """``(doc_id, extra..., term, cnt)``: occurrences of each term in each document."""
-    return term_rows(docs, "doc_id", *extra).groupBy("doc_id", *extra, "term").agg(F.count(F.lit(1)).alias("cnt"))
+    """``(doc_id, extra..., term, cnt)``: occurrences of each term in each document.
+
+    ``docs`` has one row per document. Its sorted terms form runs of equal ones, which
+    are counted without grouping rows.
+    """
+    rows = docs.select("doc_id", *extra, F.sort_array(terms_of(F.col("text"))).alias("t"))
+    begins = lambda i: (i == 0) | (i == F.size("t")) | (F.get("t", i) != F.get("t", i - 1))
+    # The last entry is the end of the last run.
+    rows = rows.select("*", F.filter(F.sequence(F.lit(0), F.size("t")), begins).alias("runs"))
+    count = lambda at, i: F.struct(F.get("t", at).alias("term"), (F.get("runs", i + 1) - at).cast("long").alias("cnt"))
+    counts = F.transform(F.slice("runs", F.lit(1), F.size("runs") - 1), count)
+    return rows.select("doc_id", *extra, F.explode_outer(counts).alias("e")).select("doc_id", *extra, "e.*").where(F.col("term").isNotNull())
 
 
 def term_frequencies(doc_terms: DataFrame) -> DataFrame:

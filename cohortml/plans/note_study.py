@@ -44,7 +44,7 @@ def early_terms(spark: SparkSession, tables_dir: str) -> EarlyTerms:
     patients = materialize(feat.cohort_vectors(stays, until))
     # The filter reads every note's chart time, also where there is no term to count.
     notes = typed_notes(raw_notes(spark, tables_dir)).where(F.col("charttime").isNotNull())
-    docs = notes.dropDuplicates(["note_id"]).withColumnRenamed("note_id", "doc_id")
+    docs = text.distinct_notes(notes).withColumnRenamed("note_id", "doc_id")
     doc_terms = materialize(text.document_term_counts(docs, ("patient_id", "charttime")))
     # Notes, not their terms, meet the patients, so a patient with very many notes fills no task.
     dated = doc_terms.select("doc_id", "patient_id", "charttime").distinct()

@@ -67,3 +67,20 @@ def test_unreadable_chart_time_of_a_note_without_terms_fails(spark, sf001, tmp_p
     notes.write.parquet(f"{tmp_path}/note_events.parquet")
     with pytest.raises(Exception, match="charttime"):
         job(spark, str(tmp_path)).collect()
+
+
+def test_tasks_sort_no_more_text_as_notes_grow(spark, monkeypatch):
+    monkeypatch.setattr(text, "TASK_BYTES", 1000)
+    few, many = (spark.createDataFrame([(i % n, "a b " * 50) for i in range(2 * n)], "doc_id long, text string") for n in (10, 100))
+    parts = [text.distinct_notes(df, "doc_id").rdd.getNumPartitions() for df in (few, many)]
+    assert parts[1] - parts[0] == 36
+    assert text.distinct_notes(many, "doc_id").count() == 100
+
+
+def test_terms_are_counted_within_their_row(spark):
+    notes = {1: "b a B c a b", 2: "x", 3: ". ,", 4: "", 5: "é e É", 6: None}
+    df = spark.createDataFrame(list(notes.items()), "doc_id long, text string")
+    counts = text.document_term_counts(df)
+    assert "Aggregate" not in counts._jdf.queryExecution().executedPlan().toString()
+    got = {(r.doc_id, r.term): r.cnt for r in counts.collect()}
+    assert got == {(1, "a"): 2, (1, "b"): 3, (1, "c"): 1, (2, "x"): 1, (5, "e"): 1, (5, "é"): 2}
