@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortml.operators.cleaning import filter_scored_stays, kept_notes, typed_notes, typed_stays
 from cohortml.operators.cohort import latest_stay
 from cohortml.operators.risk import death_risk, load_risk_model
-from cohortml.operators.text import terms_of
+from cohortml.operators.text import document_term_counts, term_frequencies
 from cohortml.session import scratch_path
 from cohortml.streaming.changes import ChangeTable
 
@@ -201,29 +201,13 @@ def stream_note_term_counts(
     """Per-term occurrences and document counts over a note stream.
 
     Note ids already seen are dropped by streaming deduplication (its state
-    holds the ids). Each note's terms are sorted so that the first occurrence
-    of every term is flagged in one pass; one streaming aggregation by term
-    then sums occurrences and first occurrences (= documents). ``fold_every`` folds
-    the table's stored batches after so many of them and at the end.
+    holds the ids). Terms are counted within each note, so one streaming aggregation
+    by term takes a row per note and distinct term. ``fold_every`` folds the table's
+    stored batches after so many of them and at the end.
     """
     paths = StreamPaths(spark, "stream_note_term_counts", output, checkpoint)
-    notes = kept_notes(stream_source(spark, notes_path, max_files_per_trigger)).select("note_id", "text")
-    docs = notes.dropDuplicates(["note_id"])
-    sorted_terms = docs.select(F.array_sort(terms_of(F.col("text"))).alias("t"))
-    flagged = sorted_terms.select(
-        F.explode(
-            F.transform(
-                "t",
-                lambda term, i: F.struct(
-                    term.alias("term"),
-                    F.when((i == 0) | (term != F.col("t")[i - 1]), F.lit(1)).otherwise(F.lit(0)).alias("first"),
-                ),
-            )
-        ).alias("e")
-    )
-    counts = flagged.groupBy(F.col("e.term").alias("term")).agg(
-        F.count(F.lit(1)).alias("occurrences"), F.sum(F.col("e.first")).cast("long").alias("documents")
-    )
+    notes = kept_notes(stream_source(spark, notes_path, max_files_per_trigger)).select(F.col("note_id").alias("doc_id"), "text")
+    counts = term_frequencies(document_term_counts(notes.dropDuplicates(["doc_id"])))
     table = term_count_table(spark, paths.output)
     _run_into(table, counts, paths.checkpoint, fold_every)
     return table.read()
