@@ -25,6 +25,17 @@ TERM_PATTERN = r"[\p{L}\p{N}]+"
 COMMON_PART = 5000
 # Text that one task sorts to find repeated notes.
 TASK_BYTES = 64 << 20
+# Rows of term counts that one task joins or groups.
+TASK_ROWS = 2_000_000
+
+
+def spread(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """``df`` of about ``rows`` rows, dealt by ``keys`` so that no task gets more as the table grows.
+
+    Where the session's partitions are small enough already, ``df`` is left as it is.
+    """
+    tasks = rows // TASK_ROWS
+    return df.repartition(tasks, *keys) if tasks > partition_count(df) else df
 
 
 def distinct_notes(notes: DataFrame, key: str = "note_id") -> DataFrame:
@@ -109,7 +120,7 @@ def join_terms(rows: DataFrame, terms: DataFrame, key: str = "term", rows_of: st
     total = terms.agg(F.sum(rows_of)).first()[0] or 0
     is_common = F.col(rows_of) > total / COMMON_PART
     common = F.broadcast(terms.where(is_common))
-    rest = rows.join(common.select(key), key, "left_anti").join(terms.where(~is_common), key)
+    rest = spread(rows.join(common.select(key), key, "left_anti"), total, key).join(terms.where(~is_common), key)
     return rows.join(common, key).unionByName(rest)
 
 
@@ -131,12 +142,14 @@ def idf(documents: int) -> Column:
     return F.log((F.lit(float(documents)) + 1.0) / (F.col("documents").cast("double") + 1.0))
 
 
-def sparse_vectors(entries: DataFrame, key: str, size: int, value: str = "cnt") -> DataFrame:
+def sparse_vectors(entries: DataFrame, key: str, size: int, value: str = "cnt", rows: int = 0) -> DataFrame:
     """``(key, size, indices, values)``: one sparse vector per key, indices ascending.
 
-    Collects the key's (index, value) pairs, bounded by the vocabulary size.
+    Collects the key's (index, value) pairs, bounded by the vocabulary size. ``rows``
+    tells about how many entries there are, if they may be too many for the session's
+    partitions.
     """
-    grouped = entries.groupBy(key).agg(
+    grouped = spread(entries, rows, key).groupBy(key).agg(
         F.sort_array(F.collect_list(F.struct(F.col("term_index"), F.col(value).alias("v")))).alias("e")
     )
     return grouped.select(

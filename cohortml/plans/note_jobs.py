@@ -41,6 +41,10 @@ class _Corpus:
     def sizes(self) -> tuple[int, int]:
         return text.vocabulary_stats(self.doc_terms)
 
+    @cached_property
+    def rows(self) -> int:
+        return self.doc_terms.count()
+
 
 def tokenize_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per term occurrence: (doc_id, pos, term)."""
@@ -81,7 +85,7 @@ def note_term_vectors(spark: SparkSession, tables_dir: str, output: str | None =
     """A sparse term-count vector per note, written as a table."""
     corpus = _Corpus(spark, tables_dir)
     terms, _ = corpus.sizes
-    vectors = text.sparse_vectors(corpus.counts(), "doc_id", terms)
+    vectors = text.sparse_vectors(corpus.counts(), "doc_id", terms, rows=corpus.rows)
     return write_table(spark, vectors, "note_term_vectors", output)
 
 
@@ -89,7 +93,7 @@ def note_tfidf_vectors(spark: SparkSession, tables_dir: str, output: str | None
     """A sparse TF-IDF vector per note, written as a table."""
     corpus = _Corpus(spark, tables_dir)
     terms, _ = corpus.sizes
-    vectors = text.sparse_vectors(_tfidf(corpus), "doc_id", terms, value="weight")
+    vectors = text.sparse_vectors(_tfidf(corpus), "doc_id", terms, value="weight", rows=corpus.rows)
     return write_table(spark, vectors, "note_tfidf_vectors", output)
 
 
@@ -102,8 +106,9 @@ def patient_note_term_vectors(spark: SparkSession, tables_dir: str) -> DataFrame
     """
     corpus = _Corpus(spark, tables_dir, by_patient=True)
     terms, _ = corpus.sizes
-    per_patient = corpus.counts().groupBy("patient_id", "term_index").agg(F.sum("cnt").alias("cnt"))
-    return text.sparse_vectors(per_patient, "patient_id", terms)
+    counts = text.spread(corpus.counts(), corpus.rows, "patient_id", "term_index")
+    per_patient = counts.groupBy("patient_id", "term_index").agg(F.sum("cnt").alias("cnt"))
+    return text.sparse_vectors(per_patient, "patient_id", terms, rows=corpus.rows)
 
 
 def note_length_by_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -49,7 +49,9 @@ def early_terms(spark: SparkSession, tables_dir: str) -> EarlyTerms:
     # Notes, not their terms, meet the patients, so a patient with very many notes fills no task.
     dated = doc_terms.select("doc_id", "patient_id", "charttime").distinct()
     early = dated.join(patients, "patient_id").where("charttime <= until").select("doc_id")
-    counts = doc_terms.join(early, "doc_id").groupBy("patient_id", "term").agg(F.sum("cnt").cast("double").alias("cnt"))
+    rows = doc_terms.count()
+    counts = text.spread(text.spread(doc_terms, rows, "doc_id").join(early, "doc_id"), rows, "patient_id", "term")
+    counts = counts.groupBy("patient_id", "term").agg(F.sum("cnt").cast("double").alias("cnt"))
     index = text.term_index(text.term_frequencies(doc_terms))
     _, documents = text.vocabulary_stats(doc_terms)
     return EarlyTerms(patients, materialize(counts), index, documents)
@@ -70,7 +72,7 @@ def patient_text_vectors(early: EarlyTerms) -> DataFrame:
     """
     weighted = text.join_terms(early.counts, early.index.withColumn("idf", text.idf(early.documents)))
     weighted = weighted.select("patient_id", (F.col("term_index") + SCORES).alias("term_index"), (F.col("cnt") * F.col("idf")).alias("cnt"))
-    notes = text.sparse_vectors(weighted, "patient_id", 0).withColumn("values", _scaled_to_one("values"))
+    notes = text.sparse_vectors(weighted, "patient_id", 0, rows=early.counts.count()).withColumn("values", _scaled_to_one("values"))
     scaled = feat.scaler_transform(early.patients, feat.scaler_fit(early.patients, size=SCORES))
     places = F.array(*[F.lit(i) for i in range(SCORES)])
     return scaled.join(notes, "patient_id").select(
@@ -127,7 +129,7 @@ def combined_patient_vectors(
     scaled = text.join_terms(entries, stats, "position", "filled").select(
         "patient_id", F.col("position").alias("term_index"), feat.standard_score(F.col("x")).alias("v")
     )
-    vectors = text.sparse_vectors(scaled, "patient_id", positions.count(), value="v")
+    vectors = text.sparse_vectors(scaled, "patient_id", positions.count(), value="v", rows=entries.count())
     none = lambda kind: F.array().cast(f"array<{kind}>")
     whole = early.patients.join(vectors, "patient_id", "left").select(
         "patient_id",

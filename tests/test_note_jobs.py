@@ -84,3 +84,17 @@ def test_terms_are_counted_within_their_row(spark):
     assert "Aggregate" not in counts._jdf.queryExecution().executedPlan().toString()
     got = {(r.doc_id, r.term): r.cnt for r in counts.collect()}
     assert got == {(1, "a"): 2, (1, "b"): 3, (1, "c"): 1, (2, "x"): 1, (5, "e"): 1, (5, "é"): 2}
+
+
+def test_tasks_group_no_more_terms_as_notes_grow(spark, monkeypatch):
+    monkeypatch.setattr(text, "TASK_ROWS", 100)
+    entries = spark.range(4000).selectExpr("id % 500 AS doc_id", "cast(id AS int) AS term_index", "1d AS cnt")
+    vectors = text.sparse_vectors(entries, "doc_id", 4000, rows=4000)
+    assert vectors.rdd.getNumPartitions() == 40
+    assert vectors.count() == 500
+
+
+@pytest.mark.parametrize("name,job,query", [c for c in CASES if c[0] in ("tfidf_weights", "patient_note_term_vectors")])
+def test_spread_terms_match_expected_sql(spark, sf001, monkeypatch, name, job, query):
+    monkeypatch.setattr(text, "TASK_ROWS", 300)
+    assert_same(job(spark, sf001), duckdb_rows(sf001, query))
