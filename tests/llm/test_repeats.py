@@ -1,8 +1,11 @@
 """Removal of repeated strings against a comparison of every string of every document."""
 
 import random
+import tracemalloc
 
-from cohortml.llm.repeats import remove_repeats
+import numpy as np
+
+from cohortml.llm.repeats import _within_block, remove_repeats
 
 
 def brute_force(docs, length):
@@ -68,5 +71,24 @@ def test_passage_twice_in_a_later_document_of_another_block(spark, monkeypatch):
     assert all(len(got[i]) < 230 for i in range(21, 27))
 
 
+def test_strings_sorted_some_groups_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr("cohortml.llm.repeats.SORTED_STRINGS", 100)
+    docs = made_up_documents()
+    got = {r.doc_id: bytes(r.kept) for r in remove_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert got == brute_force(docs, 50)
+
+
+def test_memory_of_a_block_of_near_copies():
+    # 2000 texts of 1000 bytes that differ from each other in one place only.
+    texts = np.tile(np.random.default_rng(1).integers(97, 123, 1000, dtype=np.uint8), (2000, 1))
+    texts[np.arange(2000), np.arange(2000) % 1000] = 65
+    tracemalloc.start()
+    begins, stops = _within_block(texts.reshape(-1), np.arange(2001) * 1000, 50)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert begins.min() >= 1000 and (stops - begins).min() >= 50
+    assert peak < 40 * texts.size
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
