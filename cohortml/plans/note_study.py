combined_patient_vectors: pick early notes before they become terms

Symptom: combined_patient_vectors shuffled six times as many bytes as it read, and one task sorted 253 MB.
Evidence: Over 0.10 GB, 250 of 613 MB shuffled were the term rows of all notes, sent by note id only to pick those of early notes.
Fix: Early notes are marked while there is one row per note, already dealt by note id; their terms then need a filter and no join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2782 -> 2723 s, shuffle 6.31 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 2.79 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 740 -> 243 MB; at 6 GB of input CPU 14529 -> 12864 s, shuffle 42.82 -> 27.87 GB, spill 0.00 -> 0.00 GB, read 11.65 -> 16.84 GB, longest task 92 -> 86 s, peak JVM execution memory of a task 404 -> 344 MB; with hot keys, at 1 GB of input CPU 2883 -> 2587 s, shuffle 5.96 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 2.78 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 640 -> 243 MB.

@@ -44,13 +44,17 @@ def early_terms(spark: SparkSession, tables_dir: str) -> EarlyTerms:
     patients = materialize(feat.cohort_vectors(stays, until))
     # The filter reads every note's chart time, also where there is no term to count.
     notes = typed_notes(raw_notes(spark, tables_dir)).where(F.col("charttime").isNotNull())
-    docs = text.distinct_notes(notes).withColumnRenamed("note_id", "doc_id")
-    doc_terms = materialize(text.document_term_counts(docs, ("patient_id", "charttime")))
-    # Notes, not their terms, meet the patients, so a patient with very many notes fills no task.
-    dated = doc_terms.select("doc_id", "patient_id", "charttime").distinct()
-    early = dated.join(patients, "patient_id").where("charttime <= until").select("doc_id")
-    rows = doc_terms.count()
-    counts = text.spread(text.spread(doc_terms, rows, "doc_id").join(early, "doc_id"), rows, "patient_id", "term")
+    # Notes meet the patients without their text and before they become terms, so a patient
+    # with very many notes fills no task. A note whose copies differ goes by the copy that is kept.
+    copy = F.struct("patient_id", "charttime")
+    early = notes.select("note_id", "patient_id", "charttime").join(patients, "patient_id").where("charttime <= until")
+    early = early.groupBy("note_id").agg(F.collect_set(copy).alias("early"))
+    # One row per note is already dealt by note id, so only the early ids are shuffled here.
+    docs = text.distinct_notes(notes).join(early, "note_id", "left").select(
+        F.col("note_id").alias("doc_id"), "patient_id", "text", F.coalesce(F.array_contains("early", copy), F.lit(False)).alias("early")
+    )
+    doc_terms = materialize(text.document_term_counts(docs, ("patient_id", "early")))
+    counts = text.spread(doc_terms.where("early"), doc_terms.count(), "patient_id", "term")
     counts = counts.groupBy("patient_id", "term").agg(F.sum("cnt").cast("double").alias("cnt"))
     index = text.term_index(text.term_frequencies(doc_terms))
     _, documents = text.vocabulary_stats(doc_terms)

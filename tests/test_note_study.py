@@ -13,6 +13,7 @@ import pytest
 from cohortml.operators.linear import LOGISTIC, SVM, fit_linear
 from cohortml.operators.sparse_linear import SparseModel, fit_sparse, margins
 from cohortml.plans import cohort_jobs, note_jobs, note_study
+from cohortml.session import materialize
 
 
 @pytest.mark.parametrize("limit", [1 << 24, 0])
@@ -95,3 +96,31 @@ def test_combined_vectors(spark, sf001, tmp_path):
     assert [r["mean"] for r in stats] == pytest.approx(x.mean(axis=0).tolist())
     zeros = np.where(std > 1e-12, -x.mean(axis=0) / np.where(std > 1e-12, std, 1.0), 0.0)
     assert [r["zero"] for r in stats] == pytest.approx(zeros.tolist(), abs=1e-9)
+
+
+def test_terms_of_early_notes_are_picked_without_a_join(spark, sf001, tmp_path, monkeypatch):
+    first = cohort_jobs.latest_stay_job(spark, sf001).orderBy("patient_id").first()
+    at = lambda hours: (first.intime + datetime.timedelta(hours=hours)).strftime("%Y/%m/%d %H:%M")
+    patient, soon, late = first.patient_id, at(2), at(50)
+    # Notes made up for the test: repeated, late, without terms, without a cohort patient.
+    notes = [(1, patient, soon, "a b a"), (1, patient, soon, "a b a"), (2, patient, soon, "b"), (3, patient, late, "a c"),
+             (4, patient, soon, " - "), (5, None, soon, "d"), (6, "nobody", soon, "a"), (7, patient, None, None), (8, patient, late, "e")]
+    notes += [(9, patient, soon, "f"), (9, "nobody", soon, "f")]
+    rows = [(i, p, None, when, text) for i, p, when, text in notes]
+    spark.createDataFrame(rows, "note_id long, subject_id string, hadm_id string, charttime string, text string").write.parquet(f"{tmp_path}/note_events.parquet")
+    spark.read.parquet(f"{sf001}/icu_stays.parquet").write.parquet(f"{tmp_path}/icu_stays.parquet")
+    plans = []
+
+    def kept(df):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return materialize(df)
+
+    monkeypatch.setattr(note_study, "materialize", kept)
+    found = note_study.early_terms(spark, str(tmp_path))
+    got = {(r.patient_id, r.term): r.cnt for r in found.counts.collect()}
+    # Of copies that name different patients any one may be kept.
+    assert got.pop((patient, "f"), 1.0) == 1.0
+    assert got == {(patient, "a"): 2.0, (patient, "b"): 2.0}
+    assert {r.term: r.occurrences for r in found.index.collect()} == {"a": 4, "b": 2, "c": 1, "d": 1, "e": 1, "f": 1}
+    assert found.documents == 7
+    assert "Join" not in plans[-1]
