mortality_terms: choose early notes before counting terms, in bounded tasks

Symptom: mortality_terms spills once a task's terms outgrow its memory, as every task kept all pairs of patient and term of its notes.
Evidence: Over 0.10 GB one task held 185 MB of pairs, also of late notes and of patients outside the cohort, and grew with the files. Nothing spilled at this size, before or after.
Fix: Patient and chart time tell which notes are early before texts are split. Texts and terms are then dealt to a number of tasks that follows their amount.
Effect: at 1 GB of input CPU 1489 -> 1435 s, shuffle 2.47 -> 3.22 GB, spill 1.48 -> 0.00 GB, read 0.91 -> 1.76 GB, longest task 68 -> 26 s, peak JVM execution memory of a task 885 -> 243 MB; at 6 GB of input CPU 7310 -> 6495 s, shuffle 25.58 -> 21.20 GB, spill 10.09 -> 0.00 GB, read 5.49 -> 10.62 GB, longest task 78 -> 85 s, peak JVM execution memory of a task 940 -> 487 MB; with hot keys, at 1 GB of input CPU 1183 -> 1253 s, shuffle 2.20 -> 3.02 GB, spill 0.23 -> 0.00 GB, read 0.91 -> 1.76 GB, longest task 54 -> 20 s, peak JVM execution memory of a task 885 -> 243 MB.

@@ -11,6 +11,7 @@ from cohortml.functions.encoding import outcome_label
 from cohortml.operators import text
 from cohortml.operators.cleaning import kept_notes, typed_notes
 from cohortml.operators.cohort import cohort
+from cohortml.operators.ordering import partition_count
 from cohortml.plans._io import write_table
 from cohortml.session import materialize
 from cohortml.sources.csv import read_csv_text
@@ -164,17 +165,24 @@ def mortality_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     odds ratio (0.5 added to each count) and the ratio over its standard error.
     """
     notes = typed_notes(raw_notes(spark, tables_dir))
-    # A patient's first use of a term decides, so repeated notes need no removal and
-    # a patient with very many notes is aggregated across tasks. Notes without terms
-    # stay in, as their chart times are checked too.
-    terms = notes.select("patient_id", "charttime", F.explode_outer(F.array_distinct(text.terms_of(F.col("text")))).alias("term"))
-    first_use = materialize(terms.groupBy("patient_id", "term").agg(F.min("charttime").alias("first")))
+    # Patient and chart time tell whether a note is early, before its text becomes terms.
+    # All notes take part, as their chart times are checked too.
+    times = materialize(notes.groupBy("patient_id", "charttime").agg(F.sum(F.octet_length("text")).alias("size")))
     patients = cohort(raw_stays(spark, tables_dir)).select(
         "patient_id", outcome_label("expire_flag").alias("label"), (F.col("intime") + F.make_dt_interval(hours=F.lit(EARLY_HOURS))).alias("until")
     )
-    early = materialize(
-        first_use.where("term IS NOT NULL").join(patients, "patient_id").where("first <= until").select("patient_id", "label", "term")
+    early_times = times.join(patients, "patient_id").where("charttime <= until").select("patient_id", "charttime", "label")
+    # Dealt by time as well, a patient with very many notes fills no task. Counts of tasks are
+    # given, so that none gets more as the notes grow and small ones are not put together.
+    size = times.agg(F.sum("size")).first()[0] or 0
+    texts = notes.select("patient_id", "charttime", "text")
+    texts = texts.repartition(size // text.TASK_BYTES + partition_count(notes), "patient_id", "charttime")
+    terms = texts.join(early_times, ["patient_id", "charttime"]).select(
+        "patient_id", "label", F.explode_outer(F.array_distinct(text.terms_of(F.col("text")))).alias("term")
     )
+    terms = materialize(terms.where("term IS NOT NULL"))
+    terms = terms.repartition(terms.count() // text.TASK_ROWS + partition_count(terms), "patient_id", "term")
+    early = materialize(terms.distinct())
     died, lived = F.count_if(F.col("label") == 1.0), F.count_if(F.col("label") == 0.0)
     all_died, all_lived = early.select("patient_id", "label").distinct().agg(died, lived).first()
     a, b = F.col("deaths") + 0.5, F.col("survivors") + 0.5

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime
+
 import pytest
 
 from cohortml.operators import text
 from cohortml.plans import note_jobs as nj
 from cohortml.plans import note_sql as sql
+from cohortml.plans.cohort_jobs import latest_stay_job
+from cohortml.session import materialize
 from tests.conftest import assert_same, duckdb_rows
 
 CASES = [
@@ -98,3 +102,37 @@ def test_tasks_group_no_more_terms_as_notes_grow(spark, monkeypatch):
 def test_spread_terms_match_expected_sql(spark, sf001, monkeypatch, name, job, query):
     monkeypatch.setattr(text, "TASK_ROWS", 300)
     assert_same(job(spark, sf001), duckdb_rows(sf001, query))
+
+
+def test_early_terms_are_dealt_to_more_tasks_as_notes_grow(spark, sf001, monkeypatch):
+    monkeypatch.setattr(text, "TASK_ROWS", 100)
+    parts = []
+
+    def kept(df):
+        out = materialize(df)
+        parts.append(out.rdd.getNumPartitions())
+        return out
+
+    monkeypatch.setattr(nj, "materialize", kept)
+    assert_same(nj.mortality_terms(spark, sf001), duckdb_rows(sf001, sql.MORTALITY_TERMS_SQL))
+    assert parts[-1] > 100
+
+
+def test_mortality_terms_of_odd_notes(spark, sf001, tmp_path):
+    stay = latest_stay_job(spark, sf001).orderBy("patient_id").first()
+    at = lambda hours: (stay.intime + datetime.timedelta(hours=hours)).strftime("%Y/%m/%d %H:%M")
+    patient = stay.patient_id
+    # Notes made up for the test: one id for different notes, none, no text, terms or patient.
+    notes = [(1, patient, at(1), "a A b"), (1, patient, at(1), "a A b"), (1, patient, at(30), "late"), (1, patient, at(1), "c"),
+             (None, patient, at(24), "d"), (2, patient, None, None), (3, patient, at(1), "- "), (4, None, at(1), "e"), (5, "nobody", at(1), "f")]
+    rows = [(i, p, None, when, words) for i, p, when, words in notes]
+    schema = "note_id long, subject_id string, hadm_id string, charttime string, text string"
+    spark.read.parquet(f"{sf001}/icu_stays.parquet").write.parquet(f"{tmp_path}/icu_stays.parquet")
+    for name, some in (("some", rows), ("none", [])):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "icu_stays.parquet").symlink_to(tmp_path / "icu_stays.parquet")
+        spark.createDataFrame(some, schema).write.parquet(f"{tmp_path}/{name}/note_events.parquet")
+    died = int(stay.expire_flag == "Y")
+    got = {r.term: (r.deaths, r.survivors) for r in nj.mortality_terms(spark, f"{tmp_path}/some").collect()}
+    assert got == dict.fromkeys("abcd", (died, 1 - died))
+    assert nj.mortality_terms(spark, f"{tmp_path}/none").collect() == []
