@@ -54,8 +54,8 @@ class ChangeTable:
         folds = [_Fold(int(upto), int(since), f"{self.path}/bases/{base}") for upto, since, base in names]
         return max(folds, default=None)
 
-    def stored_rows(self, last: int | None = None) -> DataFrame:
-        """What a read merges: the base and all later batches, up to ``last`` if it is given."""
+    def _stored(self, last: int | None = None) -> tuple[DataFrame | None, list[DataFrame]]:
+        """The base, if there is one, and the batches after it, up to ``last`` if it is given."""
         fold = self._newest()
         upto = fold.upto if fold else -1
         # A batch that began during the last fold may stand with the batches before it.
@@ -64,14 +64,26 @@ class ChangeTable:
         later = [rows.where(F.col("batch") > upto) for rows in later if rows is not None]
         if last is not None:
             later = [rows.where(F.col("batch") <= last) for rows in later]
-        rows = self.spark.read.schema(self.schema).parquet(fold.base) if fold else self.spark.createDataFrame([], self.schema)
+        base = self.spark.read.schema(self.schema).parquet(fold.base) if fold else None
+        return base, [rows.drop("batch") for rows in later]
+
+    def _together(self, base: DataFrame | None, later: list[DataFrame]) -> DataFrame:
+        rows = self.spark.createDataFrame([], self.schema) if base is None else base
         for more in later:
-            rows = rows.unionByName(more.drop("batch"))
+            rows = rows.unionByName(more)
         return rows
 
+    def stored_rows(self, last: int | None = None) -> DataFrame:
+        """What a read merges: the base and all later batches, up to ``last`` if it is given."""
+        return self._together(*self._stored(last))
+
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
-        return self.merge(self.stored_rows())
+        base, later = self._stored()
+        # A base is merged already, so without later rows it is the table.
+        if base is not None and all(rows.isEmpty() for rows in later):
+            return base
+        return self.merge(self._together(base, later))
 
     def fold(self, last: int) -> None:
         """Make the merged rows of all batches up to ``last``, which must be finished, the new base."""

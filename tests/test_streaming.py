@@ -183,3 +183,14 @@ def test_late_batch_of_an_earlier_fold_counts(spark):
     table.fold(3)
     write(rows(5), 4)
     assert {r.term: r.occurrences for r in table.read().collect()} == {"a": 5, **{f"b{n}": n for n in range(1, 6)}}
+
+
+def test_a_folded_table_is_read_without_merging_it_again(spark):
+    table = jobs.term_count_table(spark, os.path.join(tempfile.mkdtemp(), "t"))
+    write = table.writer(fold_every=2)
+    merges = lambda: "Aggregate" in table.read()._jdf.queryExecution().optimizedPlan().toString()
+    for i in range(4):
+        write(spark.createDataFrame([("a", i, 1), (None, i, 1), (f"b{i}", i, 1)], "term string, occurrences long, documents long"), i)
+        assert merges() == (i % 2 == 0)
+        assert {r.term: r.occurrences for r in table.read().collect()} == {"a": i, None: i, **{f"b{n}": n for n in range(i + 1)}}
+    assert table.read().columns == ["term", "occurrences", "documents"]
